@@ -7,8 +7,9 @@ and return the table as read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weiscope.plans import activity
+from weiscope.plans import activity, blocks, forks, rankings, scams
 from weiscope.sources import read_table, save_result
 
 
@@ -61,3 +62,173 @@ def address_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_new_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.monthly_new_addresses(_tx(spark, tables_dir))
+
+
+# --- rankings and contracts ------------------------------------------------------
+
+
+def _contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "contracts")
+
+
+def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "blocks")
+
+
+def _scams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "scams")
+
+
+def recipient_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return save_result(rankings.recipient_value_totals(_tx(spark, tables_dir)), "recipient_value_totals")
+
+
+def top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_recipients(_tx(spark, tables_dir))
+
+
+def top_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_senders(_tx(spark, tables_dir))
+
+
+def top_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranked = rankings.top_contracts(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+    return save_result(ranked, "top_contracts", sort_by=["total_value", "address"])
+
+
+def top_contracts_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranked = rankings.top_contracts_joined(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+    return save_result(ranked, "top_contracts_joined")
+
+
+def top_contracts_by_tx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_contracts_by_tx_count(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def unpaid_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.unpaid_contracts(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def top_contracts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_contracts_by_month(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def token_contract_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.token_contract_monthly_activity(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def contract_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return save_result(rankings.contract_registry(_contracts(spark, tables_dir)), "contract_registry")
+
+
+def monthly_contract_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.monthly_contract_creations(_contracts(spark, tables_dir))
+
+
+# --- blocks and miners -------------------------------------------------------------
+
+
+def top_miners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return save_result(blocks.top_miners(_blocks(spark, tables_dir)), "top_miners")
+
+
+def miner_block_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.miner_block_counts(_blocks(spark, tables_dir))
+
+
+def miner_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.miner_monthly_share(_blocks(spark, tables_dir))
+
+
+def monthly_block_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.monthly_block_stats(_blocks(spark, tables_dir))
+
+
+def monthly_gas_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.monthly_gas_utilization(_blocks(spark, tables_dir))
+
+
+def monthly_contract_block_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stats = blocks.monthly_contract_block_stats(_blocks(spark, tables_dir), _contracts(spark, tables_dir))
+    return save_result(stats, "monthly_contract_block_stats", sort_by=["month"])
+
+
+def contract_monthly_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Difficulty totals for the three contracts that received the most value,
+    written with one output folder per address."""
+    tx, contracts = _tx(spark, tables_dir), _contracts(spark, tables_dir)
+    chosen = rankings.top_contracts(tx, contracts, k=3).select("address")
+    totals = blocks.contract_monthly_difficulty(tx, _blocks(spark, tables_dir), chosen)
+    return save_result(totals, "contract_monthly_difficulty", partition_by=["address"])
+
+
+def block_tx_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = blocks.block_tx_count_reconciliation(_blocks(spark, tables_dir), _tx(spark, tables_dir))
+    return save_result(report, "block_tx_count_reconciliation")
+
+
+def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = blocks.orphan_transactions(_tx(spark, tables_dir), _blocks(spark, tables_dir))
+    return save_result(report, "orphan_transactions")
+
+
+def block_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.block_interval_stats(_blocks(spark, tables_dir))
+
+
+def fork_daily_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.fork_daily_difficulty(_blocks(spark, tables_dir))
+
+
+# --- scams ----------------------------------------------------------------------------
+
+
+def scam_totals_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-category totals; the per-category-and-status totals are written from the same matches."""
+    by_status = save_result(
+        scams.scam_totals_by_status(_tx(spark, tables_dir), _scams(spark, tables_dir)),
+        "scam_totals_by_status",
+        sort_by=["category", "status"],
+    )
+    by_category = by_status.groupBy("category").agg(
+        F.sum("total_gas").alias("total_gas"), F.sum("total_value").alias("total_value")
+    )
+    return save_result(by_category, "scam_totals_by_category")
+
+
+def scam_totals_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    totals = scams.scam_totals_by_status(_tx(spark, tables_dir), _scams(spark, tables_dir))
+    return save_result(totals, "scam_totals_by_status", sort_by=["category", "status"])
+
+
+def scam_monthly_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scams.scam_monthly_value(_tx(spark, tables_dir), _scams(spark, tables_dir))
+
+
+def scam_top_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scams.scam_top_addresses(_tx(spark, tables_dir), _scams(spark, tables_dir))
+
+
+def scam_sender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scams.scam_sender_counts(_tx(spark, tables_dir), _scams(spark, tables_dir))
+
+
+# --- forks ------------------------------------------------------------------------------
+
+
+def fork_daily_gas_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    daily = forks.fork_daily_gas_price(_tx(spark, tables_dir))
+    return save_result(daily, "fork_daily_gas_price", sort_by=["fork_name", "day"])
+
+
+def fork_daily_gas_price_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fork gas-price job with windows bounded by midnights one hour east of UTC."""
+    return forks.fork_daily_gas_price(_tx(spark, tables_dir), window_tz="+01:00")
+
+
+def fork_daily_tx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forks.fork_daily_tx_count(_tx(spark, tables_dir))
+
+
+def fork_before_after_gas_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forks.fork_before_after_gas_price(_tx(spark, tables_dir))
