@@ -9,8 +9,8 @@ and return the table as read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weiscope.plans import activity, blocks, forks, rankings, scams
-from weiscope.sources import read_table, save_result
+from weiscope.plans import activity, blocks, forks, maintenance, rankings, scams
+from weiscope.sources import export_lines, new_result_path, read_table, save_result
 
 
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,3 +232,76 @@ def fork_daily_tx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fork_before_after_gas_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forks.fork_before_after_gas_price(_tx(spark, tables_dir))
+
+
+# --- raw export lines ---------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "export_lines")
+
+
+def _ingest(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """Parse one export kind; write accepted rows and the quarantine; return the accepted table."""
+    accepted, rejected = export_lines.ingest_lines(_lines(spark, tables_dir), kind)
+    save_result(rejected, f"quarantine_{kind}")
+    return save_result(accepted, f"ingested_{kind}")
+
+
+def ingest_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "transactions")
+
+
+def ingest_block_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "blocks")
+
+
+def ingest_contract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "contracts")
+
+
+def ingest_scam_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return save_result(export_lines.parse_scam_lines(_lines(spark, tables_dir)), "scam_list")
+
+
+def route_mixed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_lines.route_mixed_lines(_lines(spark, tables_dir))
+
+
+def line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_lines.line_rejects(_lines(spark, tables_dir))
+
+
+def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_lines.ingest_quality_report(_lines(spark, tables_dir))
+
+
+def top_contracts_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranked = export_lines.contract_ranking_from_lines(_lines(spark, tables_dir))
+    return save_result(ranked, "top_contracts_from_lines", sort_by=["total_value", "address"])
+
+
+# --- table maintenance ----------------------------------------------------------------
+
+
+def transactions_by_month_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_result_path(spark, "transactions_by_month")
+    return maintenance.write_transactions_by_month(_tx(spark, tables_dir), path)
+
+
+def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return save_result(maintenance.dedup_transactions(_tx(spark, tables_dir)), "transactions_deduplicated")
+
+
+def blocks_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create this run's blocks table from the blocks export, then merge the newly
+    landed block lines into it in place."""
+    path = new_result_path(spark, "blocks")
+    maintenance.create_blocks_table(_blocks(spark, tables_dir), path)
+    lines = _lines(spark, tables_dir)
+    classified = export_lines.classify_lines(lines, "blocks")
+    updates = classified.where(F.col("_status") == "accepted").select(
+        "path", "line_no", "landed_at", *export_lines.typed_columns("blocks")
+    )
+    maintenance.merge_blocks_into_table(spark, path, updates)
+    return maintenance.read_blocks_table(spark, path).drop("height_range")
