@@ -9,7 +9,7 @@ and return the table as read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weiscope.plans import activity, blocks, forks, maintenance, rankings, scams
+from weiscope.plans import activity, approx, blocks, forks, graphs, maintenance, rankings, scams
 from weiscope.sources import export_lines, new_result_path, read_table, save_result
 
 
@@ -305,3 +305,26 @@ def blocks_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     maintenance.merge_blocks_into_table(spark, path, updates)
     return maintenance.read_blocks_table(spark, path).drop("height_range")
+
+
+# --- graphs and approximations -----------------------------------------------------------
+
+
+def scam_fund_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.scam_fund_reach(_tx(spark, tables_dir), _scams(spark, tables_dir))
+
+
+def address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.address_components(_tx(spark, tables_dir))
+
+
+def approx_monthly_active_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_senders(_tx(spark, tables_dir))
+
+
+def approx_gas_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_gas_price_quantiles(_tx(spark, tables_dir))
+
+
+def approx_heavy_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_recipients(_tx(spark, tables_dir))
