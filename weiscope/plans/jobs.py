@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weiscope.plans import activity, approx, blocks, forks, graphs, maintenance, rankings, scams
+from weiscope import streaming
 from weiscope.sources import export_lines, new_result_path, read_table, save_result
+from weiscope.streaming.io import new_checkpoint_path
 
 
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,3 +330,52 @@ def approx_gas_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_heavy_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_heavy_recipients(_tx(spark, tables_dir))
+
+
+# --- streaming ------------------------------------------------------------------------------
+# Each job streams the stored table folder from a fresh checkpoint until all files
+# present are consumed, then returns the result table.
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    return new_result_path(spark, name), new_checkpoint_path(spark, name)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_monthly_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "stream_monthly_transaction_count")
+    _run(streaming.start_monthly_transaction_count(spark, tables_dir, output, checkpoint, "transactions.parquet"))
+    return streaming.read_monthly_transaction_count(spark, output)
+
+
+def stream_recipient_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "stream_recipient_totals")
+    _run(streaming.start_recipient_totals(spark, tables_dir, output, checkpoint, "transactions.parquet"))
+    return streaming.read_recipient_totals(spark, output)
+
+
+def stream_scam_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "stream_scam_transfers")
+    query = streaming.start_scam_transfers(
+        spark, tables_dir, _scams(spark, tables_dir), output, checkpoint, "transactions.parquet"
+    )
+    _run(query)
+    return streaming.read_scam_transfers(spark, output)
+
+
+def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed, checkpoint = _stream_paths(spark, "stream_line_ingest")
+    quarantine = new_result_path(spark, "stream_line_quarantine")
+    _run(streaming.start_line_ingest(spark, tables_dir, typed, quarantine, checkpoint, "export_lines.parquet"))
+    return streaming.read_line_ingest(spark, typed)
+
+
+def stream_daily_gas_price_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "stream_daily_gas_price_watermark")
+    _run(streaming.start_daily_gas_price_watermark(spark, tables_dir, output, checkpoint, file_glob="transactions.parquet"))
+    return streaming.read_daily_gas_price_watermark(spark, output)
