@@ -9,7 +9,7 @@ and return the table as read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weiscope.plans import activity, approx, blocks, forks, graphs, maintenance, rankings, scams
+from weiscope.plans import activity, approx, blocks, forks, graphs, maintenance, models, rankings, scams
 from weiscope import streaming
 from weiscope.sources import export_lines, new_result_path, read_table, save_result
 from weiscope.streaming.io import new_checkpoint_path
@@ -379,3 +379,15 @@ def stream_daily_gas_price_watermark(spark: SparkSession, tables_dir: str) -> Da
     output, checkpoint = _stream_paths(spark, "stream_daily_gas_price_watermark")
     _run(streaming.start_daily_gas_price_watermark(spark, tables_dir, output, checkpoint, file_glob="transactions.parquet"))
     return streaming.read_daily_gas_price_watermark(spark, output)
+
+
+# --- models ---------------------------------------------------------------------------------
+
+
+def scam_address_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scored = models.scam_address_classifier(_tx(spark, tables_dir), _scams(spark, tables_dir))
+    return save_result(scored, "scam_address_scores")
+
+
+def gas_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.gas_price_forecast(_tx(spark, tables_dir))
