@@ -3,8 +3,11 @@ inside whole-stage code generation and never cross into Python."""
 
 from weiscope.functions.calendar import (
     midnight_epoch,
+    month_label,
+    month_labelled,
     utc_day,
     utc_month,
+    utc_month_start,
 )
 from weiscope.functions.numbers import (
     exact_mean,
@@ -27,6 +30,8 @@ __all__ = [
     "exact_mean",
     "floor_div",
     "midnight_epoch",
+    "month_label",
+    "month_labelled",
     "parse_flag",
     "parse_long",
     "parse_wei",
@@ -36,5 +41,6 @@ __all__ = [
     "unquote",
     "utc_day",
     "utc_month",
+    "utc_month_start",
     "wide",
 ]

@@ -6,8 +6,9 @@ instead of raising under ANSI mode.
 """
 
 import datetime as dt
+import functools
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
@@ -34,6 +35,32 @@ def utc_month(ts) -> Column:
     return F.date_format(utc_day(ts), "yyyy-MM")
 
 
+def utc_month_start(ts) -> Column:
+    """First day of the UTC calendar month of an epoch-seconds column, as a date.
+
+    Grouping on this date and formatting the 'yyyy-MM' label after aggregation
+    is several times cheaper than formatting a string key for every row.
+    """
+    return F.trunc(utc_day(ts), "month")
+
+
+def month_label(month_start) -> Column:
+    """'yyyy-MM' label of a month-start date."""
+    return F.date_format(_col(month_start), "yyyy-MM")
+
+
+def month_labelled(plan):
+    """Decorate a plan whose `month` column holds month-start dates so that it
+    returns the 'yyyy-MM' label instead, computed after all aggregation."""
+
+    @functools.wraps(plan)
+    def labelled(*args, **kwargs) -> DataFrame:
+        df = plan(*args, **kwargs)
+        return df.withColumn("month", month_label("month"))
+
+    return labelled
+
+
 def midnight_epoch(day: dt.date, utc_offset_seconds: int = 0) -> int:
     """Epoch seconds of 00:00 local time on `day` in a fixed zone `utc_offset_seconds` east of UTC."""
     return (day - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY - utc_offset_seconds

@@ -10,7 +10,7 @@ exact DECIMAL(38,0); means divide the exact sum by the count at the end.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weiscope.functions import exact_mean, floor_div, utc_day, utc_month, wide
+from weiscope.functions import exact_mean, floor_div, month_labelled, utc_day, utc_month_start, wide
 from weiscope.operators.quantiles import nearest_rank_quantiles
 
 
@@ -19,9 +19,10 @@ def _ts():
 
 
 def _with_month(tx: DataFrame) -> DataFrame:
-    return tx.where(_ts().isNotNull()).withColumn("month", utc_month(_ts()))
+    return tx.where(_ts().isNotNull()).withColumn("month", utc_month_start(_ts()))
 
 
+@month_labelled
 def monthly_transaction_count(tx: DataFrame) -> DataFrame:
     """Transactions per UTC month; rows without a timestamp are left out, repeats count."""
     return (
@@ -37,6 +38,7 @@ FROM transactions WHERE block_timestamp IS NOT NULL GROUP BY 1
 """
 
 
+@month_labelled
 def monthly_average_value(tx: DataFrame) -> DataFrame:
     """Mean value per transaction and UTC month, zero values included."""
     return (
@@ -54,6 +56,7 @@ FROM transactions WHERE value IS NOT NULL AND block_timestamp IS NOT NULL GROUP
 """
 
 
+@month_labelled
 def monthly_total_value(tx: DataFrame) -> DataFrame:
     """Exact value moved and number of valued transactions per UTC month."""
     return (
@@ -70,6 +73,7 @@ FROM transactions WHERE value IS NOT NULL AND block_timestamp IS NOT NULL GROUP
 """
 
 
+@month_labelled
 def monthly_average_gas_price(tx: DataFrame) -> DataFrame:
     """Unweighted mean gas price per UTC month, fraction kept."""
     return (
@@ -87,6 +91,7 @@ FROM transactions WHERE gas_price IS NOT NULL AND block_timestamp IS NOT NULL GR
 """
 
 
+@month_labelled
 def monthly_overview(tx: DataFrame) -> DataFrame:
     """Count, mean value and mean gas price per UTC month in a single pass."""
     return (
@@ -150,6 +155,7 @@ FROM transactions WHERE gas_price IS NOT NULL AND block_timestamp IS NOT NULL GR
 """
 
 
+@month_labelled
 def monthly_gas_price_quantiles(tx: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of gas price per UTC month."""
     prices = _with_month(
@@ -185,6 +191,7 @@ def _address_sides(tx: DataFrame) -> DataFrame:
     ).select("block_timestamp", "side.*")
 
 
+@month_labelled
 def monthly_active_addresses(tx: DataFrame) -> DataFrame:
     """Exact distinct senders and distinct non-null recipients per UTC month.
 
@@ -195,7 +202,7 @@ def monthly_active_addresses(tx: DataFrame) -> DataFrame:
     sides = _address_sides(tx.select("from_address", "to_address", "block_timestamp").where(_ts().isNotNull()))
     return (
         sides.where(F.col("address").isNotNull())
-        .select(utc_month(_ts()).alias("month"), "address", "sent")
+        .select(utc_month_start(_ts()).alias("month"), "address", "sent")
         .distinct()
         .groupBy("month")
         .agg(
@@ -239,6 +246,7 @@ FROM s WHERE address IS NOT NULL AND address <> '' GROUP BY address
 """
 
 
+@month_labelled
 def monthly_new_addresses(tx: DataFrame) -> DataFrame:
     """Addresses seen for the first time, per UTC month of their first timestamp."""
     first = (
@@ -247,7 +255,7 @@ def monthly_new_addresses(tx: DataFrame) -> DataFrame:
         .agg(F.min("block_timestamp").alias("first_seen"))
         .where(F.col("first_seen").isNotNull())
     )
-    return first.groupBy(utc_month("first_seen").alias("month")).agg(
+    return first.groupBy(utc_month_start("first_seen").alias("month")).agg(
         F.count(F.lit(1)).alias("new_addresses")
     )
 

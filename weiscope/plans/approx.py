@@ -8,20 +8,22 @@ so memory and shuffle volume do not grow with the data.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weiscope.functions import utc_month
+from weiscope.functions import month_labelled, utc_month_start
 
 
+@month_labelled
 def approx_monthly_active_senders(tx: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct senders per UTC month (HyperLogLog++; standard error
     `relative_sd`, so 5% is five standard errors at the default)."""
     return (
         tx.select("from_address", "block_timestamp")
         .where(F.col("block_timestamp").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
+        .groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(F.approx_count_distinct("from_address", rsd=relative_sd).cast("bigint").alias("senders_estimate"))
     )
 
 
+@month_labelled
 def approx_gas_price_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Estimated median and 90th percentile of gas price per UTC month; each is a
     price that occurs in the month, with rank error about n / `accuracy`."""
@@ -29,7 +31,7 @@ def approx_gas_price_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFra
     return (
         tx.select("gas_price", "block_timestamp")
         .where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
+        .groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(q.alias("_q"))
         .select("month", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )

@@ -10,7 +10,7 @@ per block number, never raw transfer rows, so a busy recipient cannot skew them.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weiscope.functions import floor_div, utc_day, utc_month, wide
+from weiscope.functions import floor_div, month_labelled, utc_day, utc_month_start, wide
 from weiscope.operators.topk import top_k, top_k_per_group
 from weiscope.operators.windows import DEFAULT_FORKS, fork_label, in_any_window
 
@@ -43,9 +43,10 @@ SELECT miner, count(*) AS blocks FROM blocks GROUP BY miner ORDER BY blocks DESC
 """
 
 
+@month_labelled
 def miner_monthly_share(blocks: DataFrame) -> DataFrame:
     """For each UTC month, the miner with the most blocks and its share of them."""
-    per_miner = blocks.groupBy(utc_month("block_timestamp").alias("month"), "miner").agg(
+    per_miner = blocks.groupBy(utc_month_start("block_timestamp").alias("month"), "miner").agg(
         F.count(F.lit(1)).alias("blocks")
     )
     with_total = per_miner.withColumn("_month_blocks", F.sum("blocks").over(Window.partitionBy("month")))
@@ -63,12 +64,13 @@ SELECT month, miner, blocks, blocks / total AS share FROM r WHERE rn = 1
 """
 
 
+@month_labelled
 def monthly_block_stats(blocks: DataFrame) -> DataFrame:
     """Per UTC month: blocks with difficulty and gas used, and the floored mean of each."""
     return (
         blocks.select("difficulty", "gas_used", "block_timestamp")
         .where(F.col("difficulty").isNotNull() & F.col("gas_used").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
+        .groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("blocks"),
             F.sum("difficulty").alias("_difficulty"),
@@ -91,12 +93,13 @@ FROM blocks WHERE difficulty IS NOT NULL AND gas_used IS NOT NULL GROUP BY 1
 """
 
 
+@month_labelled
 def monthly_gas_utilization(blocks: DataFrame) -> DataFrame:
     """Per UTC month, gas used as a fraction of the gas limit over blocks with gas used."""
     return (
         blocks.select("gas_used", "gas_limit", "block_timestamp")
         .where(F.col("gas_used").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
+        .groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(F.sum(wide("gas_used")).alias("_used"), F.sum(wide("gas_limit")).alias("_limit"))
         .select("month", (F.col("_used").cast("double") / F.col("_limit").cast("double")).alias("utilization"))
     )
@@ -114,6 +117,7 @@ def distinct_blocks(blocks: DataFrame, *columns: str) -> DataFrame:
     return blocks.groupBy("block_number").agg(*[F.first(c).alias(c) for c in columns])
 
 
+@month_labelled
 def monthly_contract_block_stats(blocks: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per UTC month of the block, floored mean difficulty and gas used over all
     (block row, contract row) pairs with the same block number.
@@ -127,7 +131,7 @@ def monthly_contract_block_stats(blocks: DataFrame, contracts: DataFrame) -> Dat
     )
     pairs = valid.join(per_block, "block_number", "inner")
     return (
-        pairs.groupBy(utc_month("block_timestamp").alias("month"))
+        pairs.groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(
             F.sum(F.col("difficulty") * F.col("_contracts")).alias("_difficulty"),
             F.sum(wide("gas_used") * F.col("_contracts")).alias("_gas_used"),
@@ -151,6 +155,7 @@ GROUP BY 1
 """
 
 
+@month_labelled
 def contract_monthly_difficulty(tx: DataFrame, blocks: DataFrame, addresses: DataFrame) -> DataFrame:
     """For chosen recipient addresses (a one-column DataFrame `address`), the exact
     total difficulty of the blocks holding their incoming transactions, per UTC
@@ -172,7 +177,7 @@ def contract_monthly_difficulty(tx: DataFrame, blocks: DataFrame, addresses: Dat
     )
     return (
         per_block.join(valid, "block_number", "inner")
-        .groupBy(F.col("to_address").alias("address"), utc_month("block_timestamp").alias("month"))
+        .groupBy(F.col("to_address").alias("address"), utc_month_start("block_timestamp").alias("month"))
         .agg(F.sum(F.col("difficulty") * F.col("_tx")).alias("total_difficulty"))
     )
 
@@ -230,6 +235,7 @@ GROUP BY block_number
 """
 
 
+@month_labelled
 def block_interval_stats(blocks: DataFrame, heights_per_range: int = 100_000) -> DataFrame:
     """Mean seconds between consecutive exported blocks, per UTC month of the later block.
 
@@ -258,7 +264,7 @@ def block_interval_stats(blocks: DataFrame, heights_per_range: int = 100_000) ->
         )
         .where(F.col("_interval").isNotNull())
     )
-    return intervals.groupBy(utc_month("block_timestamp").alias("month")).agg(
+    return intervals.groupBy(utc_month_start("block_timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("blocks"), F.avg(F.col("_interval").cast("double")).alias("avg_interval")
     )
 

@@ -10,7 +10,7 @@ TakeOrderedAndProject; per-month top-k gets a partial per-group limit.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weiscope.functions import utc_month
+from weiscope.functions import month_labelled, utc_month_start
 from weiscope.operators.topk import top_k, top_k_per_group
 from weiscope.schemas import WEI
 
@@ -158,12 +158,13 @@ GROUP BY address
 """
 
 
+@month_labelled
 def top_contracts_by_month(tx: DataFrame, contracts: DataFrame, k: int = 3) -> DataFrame:
     """For each UTC month, the k contracts that received the most value that month."""
     monthly = (
         tx.select(F.col("to_address").alias("address"), "value", "block_timestamp")
         .where(F.col("value").isNotNull() & F.col("block_timestamp").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"), "address")
+        .groupBy(utc_month_start("block_timestamp").alias("month"), "address")
         .agg(F.sum("value").alias("total_value"))
     )
     paid = monthly.join(contract_addresses(contracts), "address", "left_semi")
@@ -183,6 +184,7 @@ SELECT month, CAST(rank AS INTEGER) AS rank, address, total_value FROM r WHERE r
 """
 
 
+@month_labelled
 def token_contract_monthly_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Monthly transactions, distinct senders and distinct tokens for transfers to
     contracts declaring the fungible-token interface."""
@@ -191,7 +193,7 @@ def token_contract_monthly_activity(tx: DataFrame, contracts: DataFrame) -> Data
         tx.select("from_address", "to_address", "block_timestamp")
         .where(F.col("block_timestamp").isNotNull())
         .join(tokens, "to_address", "left_semi")
-        .withColumn("month", utc_month("block_timestamp"))
+        .withColumn("month", utc_month_start("block_timestamp"))
     )
     return traffic.groupBy("month").agg(
         F.count(F.lit(1)).alias("tx_count"),
@@ -231,11 +233,12 @@ GROUP BY address
 """
 
 
+@month_labelled
 def monthly_contract_creations(contracts: DataFrame) -> DataFrame:
     """New contracts per UTC month, each address counted once at its earliest listing."""
     return (
         contract_registry(contracts)
-        .groupBy(utc_month("first_timestamp").alias("month"))
+        .groupBy(utc_month_start("first_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("new_contracts"))
     )
 

@@ -12,7 +12,7 @@ at most one row per recipient instead of every transfer.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weiscope.functions import utc_month, wide
+from weiscope.functions import month_labelled, utc_month_start, wide
 from weiscope.operators.joins import sized_broadcast
 from weiscope.operators.topk import top_k
 
@@ -72,12 +72,13 @@ GROUP BY 1
 """
 
 
+@month_labelled
 def scam_monthly_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Matches and exact value per UTC month and scam category."""
     per_month = (
         _nonzero_transfers(tx, "gas", "block_timestamp")
         .where(F.col("gas").isNotNull() & F.col("block_timestamp").isNotNull())
-        .groupBy("to_address", utc_month("block_timestamp").alias("month"))
+        .groupBy("to_address", utc_month_start("block_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_value"))
     )
     matched = per_month.join(sized_broadcast(_listings(scams)), "to_address", "inner")

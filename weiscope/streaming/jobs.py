@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from weiscope.functions import floor_div, utc_day, utc_month, wide
+from weiscope.functions import floor_div, month_label, utc_day, utc_month_start, wide
 from weiscope.operators.joins import sized_broadcast
 from weiscope.schemas import EXPORT_LINES, TRANSACTIONS, WEI
 from weiscope.sources import export_lines
@@ -47,12 +47,13 @@ def start_monthly_transaction_count(
     tx = stream_folder(spark, source, TRANSACTIONS, file_glob, max_files_per_trigger)
     counts = (
         tx.where(F.col("block_timestamp").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
+        .groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("tx_count"))
     )
     return _start(
         counts, checkpoint, available_now,
-        outputMode="update", foreachBatch=batch_writer((output, lambda b: b)),
+        outputMode="update",
+        foreachBatch=batch_writer((output, lambda b: b.withColumn("month", month_label("month")))),
     )
 
 
