@@ -11,6 +11,7 @@ from weiscope.functions.calendar import (
 )
 from weiscope.functions.numbers import (
     exact_mean,
+    exact_sum,
     floor_div,
     parse_flag,
     parse_long,
@@ -28,6 +29,7 @@ from weiscope.functions.lines import (
 __all__ = [
     "drop_bom",
     "exact_mean",
+    "exact_sum",
     "floor_div",
     "midnight_epoch",
     "month_label",

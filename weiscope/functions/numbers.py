@@ -47,6 +47,27 @@ def wide(c) -> Column:
     return _col(c).cast(WEI)
 
 
+# Bits per limb of `exact_sum`: each limb sum stays within a long for up to
+# 2**(63 - 21) rows per group (about 4 * 10**12).
+_LIMB_BITS = 21
+_LIMB_MASK = (1 << _LIMB_BITS) - 1
+
+
+def exact_sum(c) -> Column:
+    """Exact sum of a bigint column as DECIMAL(38,0) (null when there are no values).
+
+    The value is cut into three 21-bit limbs (the top one keeps the sign), each
+    limb is summed as a long, and the sums are recombined in decimal.  This is
+    exact for totals far beyond 64 bits and several times faster than summing a
+    DECIMAL(38,0) column, whose additions run on arbitrary-precision numbers.
+    """
+    c = _col(c)
+    top = F.sum(F.shiftright(c, 2 * _LIMB_BITS)).cast(WEI)
+    mid = F.sum(F.shiftright(c, _LIMB_BITS).bitwiseAND(F.lit(_LIMB_MASK))).cast(WEI)
+    low = F.sum(c.bitwiseAND(F.lit(_LIMB_MASK))).cast(WEI)
+    return top * F.lit(1 << (2 * _LIMB_BITS)) + mid * F.lit(1 << _LIMB_BITS) + low
+
+
 def floor_div(numerator, denominator) -> Column:
     """Exact floor(numerator / denominator) for integer or DECIMAL(38,0) operands.
 

@@ -10,7 +10,14 @@ exact DECIMAL(38,0); means divide the exact sum by the count at the end.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weiscope.functions import exact_mean, floor_div, month_labelled, utc_day, utc_month_start, wide
+from weiscope.functions import (
+    exact_mean,
+    exact_sum,
+    floor_div,
+    month_labelled,
+    utc_day,
+    utc_month_start,
+)
 from weiscope.operators.quantiles import nearest_rank_quantiles
 
 
@@ -79,7 +86,7 @@ def monthly_average_gas_price(tx: DataFrame) -> DataFrame:
     return (
         _with_month(tx.select("gas_price", "block_timestamp").where(F.col("gas_price").isNotNull()))
         .groupBy("month")
-        .agg(F.sum(wide("gas_price")).alias("_total"), F.count(F.lit(1)).alias("_n"))
+        .agg(exact_sum("gas_price").alias("_total"), F.count(F.lit(1)).alias("_n"))
         .select("month", exact_mean("_total", "_n").alias("avg_gas_price"))
     )
 
@@ -101,7 +108,7 @@ def monthly_overview(tx: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("tx_count"),
             F.sum("value").alias("_value"),
             F.count("value").alias("_nv"),
-            F.sum(wide("gas_price")).alias("_gas_price"),
+            exact_sum("gas_price").alias("_gas_price"),
             F.count("gas_price").alias("_ng"),
         )
         .select(
@@ -143,7 +150,7 @@ def daily_average_gas_price(tx: DataFrame) -> DataFrame:
         tx.select("gas_price", "block_timestamp")
         .where(_ts().isNotNull() & F.col("gas_price").isNotNull())
         .groupBy(utc_day(_ts()).alias("day"))
-        .agg(F.sum(wide("gas_price")).alias("_total"), F.count(F.lit(1)).alias("tx_count"))
+        .agg(exact_sum("gas_price").alias("_total"), F.count(F.lit(1)).alias("tx_count"))
         .select("day", floor_div("_total", "tx_count").alias("avg_gas_price"), "tx_count")
     )
 

@@ -10,7 +10,7 @@ per block number, never raw transfer rows, so a busy recipient cannot skew them.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weiscope.functions import floor_div, month_labelled, utc_day, utc_month_start, wide
+from weiscope.functions import exact_sum, floor_div, month_labelled, utc_day, utc_month_start
 from weiscope.operators.topk import top_k, top_k_per_group
 from weiscope.operators.windows import DEFAULT_FORKS, fork_label, in_any_window
 
@@ -74,7 +74,7 @@ def monthly_block_stats(blocks: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("blocks"),
             F.sum("difficulty").alias("_difficulty"),
-            F.sum(wide("gas_used")).alias("_gas_used"),
+            exact_sum("gas_used").alias("_gas_used"),
         )
         .select(
             "month",
@@ -100,7 +100,7 @@ def monthly_gas_utilization(blocks: DataFrame) -> DataFrame:
         blocks.select("gas_used", "gas_limit", "block_timestamp")
         .where(F.col("gas_used").isNotNull())
         .groupBy(utc_month_start("block_timestamp").alias("month"))
-        .agg(F.sum(wide("gas_used")).alias("_used"), F.sum(wide("gas_limit")).alias("_limit"))
+        .agg(exact_sum("gas_used").alias("_used"), exact_sum("gas_limit").alias("_limit"))
         .select("month", (F.col("_used").cast("double") / F.col("_limit").cast("double")).alias("utilization"))
     )
 
@@ -134,7 +134,7 @@ def monthly_contract_block_stats(blocks: DataFrame, contracts: DataFrame) -> Dat
         pairs.groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(
             F.sum(F.col("difficulty") * F.col("_contracts")).alias("_difficulty"),
-            F.sum(wide("gas_used") * F.col("_contracts")).alias("_gas_used"),
+            exact_sum(F.col("gas_used") * F.col("_contracts")).alias("_gas_used"),
             F.sum("_contracts").alias("_pairs"),
         )
         .select(

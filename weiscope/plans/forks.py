@@ -8,7 +8,7 @@ window; no interval join is planned.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weiscope.functions import exact_mean, floor_div, midnight_epoch, utc_day, wide
+from weiscope.functions import exact_mean, exact_sum, floor_div, midnight_epoch, utc_day
 from weiscope.operators.windows import DEFAULT_FORKS, Fork, fork_label, in_any_window
 
 SECONDS_PER_DAY = 86400
@@ -25,7 +25,7 @@ def fork_daily_gas_price(tx: DataFrame, forks=DEFAULT_FORKS, days: int = 7, wind
         tx.select("gas_price", "block_timestamp")
         .where(F.col("gas_price").isNotNull() & in_any_window(ts, forks, days, window_tz))
         .groupBy(fork_label(ts, forks, days, window_tz).alias("fork_name"), utc_day(ts).alias("day"))
-        .agg(F.sum(wide("gas_price")).alias("_total"), F.count(F.lit(1)).alias("_n"))
+        .agg(exact_sum("gas_price").alias("_total"), F.count(F.lit(1)).alias("_n"))
         .select("fork_name", "day", floor_div("_total", "_n").alias("avg_gas_price"))
         .orderBy("fork_name", "day")
     )
@@ -76,16 +76,16 @@ def fork_before_after_gas_price(tx: DataFrame, forks=DEFAULT_FORKS, days: int =
     """
     ts = F.col("block_timestamp")
     forks = [f if isinstance(f, Fork) else Fork(*f) for f in forks]
-    price = wide("gas_price")
+    price = F.col("gas_price")
     aggs, rows = [], []
     for i, fork in enumerate(forks):
         m = midnight_epoch(fork.date)
         before = (ts > m - days * SECONDS_PER_DAY) & (ts < m)
         after = (ts >= m) & (ts < m + days * SECONDS_PER_DAY)
         aggs += [
-            F.sum(F.when(before, price)).alias(f"_sb{i}"),
+            exact_sum(F.when(before, price)).alias(f"_sb{i}"),
             F.count(F.when(before, 1)).alias(f"_nb{i}"),
-            F.sum(F.when(after, price)).alias(f"_sa{i}"),
+            exact_sum(F.when(after, price)).alias(f"_sa{i}"),
             F.count(F.when(after, 1)).alias(f"_na{i}"),
         ]
         rows.append(

@@ -12,7 +12,7 @@ at most one row per recipient instead of every transfer.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weiscope.functions import month_labelled, utc_month_start, wide
+from weiscope.functions import exact_sum, month_labelled, utc_month_start
 from weiscope.operators.joins import sized_broadcast
 from weiscope.operators.topk import top_k
 
@@ -32,7 +32,7 @@ def _per_recipient(tx: DataFrame) -> DataFrame:
         _nonzero_transfers(tx, "gas")
         .where(F.col("gas").isNotNull())
         .groupBy("to_address")
-        .agg(F.sum(wide("gas")).alias("_gas"), F.sum("value").alias("_value"))
+        .agg(exact_sum("gas").alias("_gas"), F.sum("value").alias("_value"))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from weiscope.functions import floor_div, month_label, utc_day, utc_month_start, wide
+from weiscope.functions import exact_sum, floor_div, month_label, utc_day, utc_month_start
 from weiscope.operators.joins import sized_broadcast
 from weiscope.schemas import EXPORT_LINES, TRANSACTIONS, WEI
 from weiscope.sources import export_lines
@@ -149,7 +149,7 @@ def start_daily_gas_price_watermark(
         .withColumn("event_time", F.timestamp_seconds("block_timestamp"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day"))
-        .agg(F.sum(wide("gas_price")).alias("_total"), F.count(F.lit(1)).alias("tx_count"))
+        .agg(exact_sum("gas_price").alias("_total"), F.count(F.lit(1)).alias("tx_count"))
         .select(
             utc_day(F.unix_seconds(F.col("window.start"))).alias("day"),
             floor_div("_total", "tx_count").alias("avg_gas_price"),
