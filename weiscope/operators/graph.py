@@ -21,9 +21,12 @@ def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> Da
     `edges` has columns `src`, `dst`; `sources` has a column `address`.  A
     breadth-first search: each round joins the newest frontier to the edges and
     keeps the addresses not reached before.  Duplicate edges are removed once
-    up front, so repeated transfers change nothing.
+    up front, so repeated transfers change nothing.  Small frontiers are
+    broadcast to the edge partitions by adaptive execution.
     """
-    links = edges.select("src", "dst").distinct().persist()
+    # Partition the edges by sender once and keep them: every round then shuffles
+    # only the frontier to meet its out-edges, never the edge table again.
+    links = edges.select("src", "dst").repartition("src").distinct().persist()
     try:
         reached = _checkpointed(sources.select("address").distinct().withColumn("hops", F.lit(0)))
         frontier = reached

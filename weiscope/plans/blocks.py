@@ -201,7 +201,15 @@ def block_tx_count_reconciliation(blocks: DataFrame, tx: DataFrame) -> DataFrame
     """Blocks whose recorded transaction count differs from the number of distinct
     exported transaction rows pointing at them (0 included)."""
     recorded = distinct_blocks(blocks, "transaction_count")
-    found = tx.distinct().groupBy("block_number").agg(F.count(F.lit(1)).alias("found"))
+    # Copies of a row share its block number, so hashing rows by block number
+    # alone lets one shuffle serve the de-duplication, the count per block and
+    # the join with the blocks (a block holds at most a few thousand rows).
+    found = (
+        tx.repartition("block_number")
+        .distinct()
+        .groupBy("block_number")
+        .agg(F.count(F.lit(1)).alias("found"))
+    )
     return (
         recorded.join(found, "block_number", "left")
         .select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.functions import month_labelled, utc_month_start
+from weiscope.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from weiscope.operators.topk import top_k, top_k_per_group
 from weiscope.schemas import WEI
 
@@ -147,7 +148,9 @@ ORDER BY tx_count DESC, c.address LIMIT 10
 def unpaid_contracts(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contracts that never appear as a recipient, with their first listed block."""
     listed = contracts.groupBy("address").agg(F.min("block_number").alias("first_block"))
-    recipients = tx.select(F.col("to_address").alias("address")).where(F.col("address").isNotNull())
+    # Distinct recipients first: partial aggregation collapses a busy recipient
+    # inside each task, so the anti-join never shuffles raw transfers.
+    recipients = tx.select(F.col("to_address").alias("address")).where(F.col("address").isNotNull()).distinct()
     return listed.join(recipients, "address", "left_anti")
 
 
@@ -185,18 +188,30 @@ SELECT month, CAST(rank AS INTEGER) AS rank, address, total_value FROM r WHERE r
 
 
 @month_labelled
-def token_contract_monthly_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+def token_contract_monthly_activity(
+    tx: DataFrame, contracts: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Monthly transactions, distinct senders and distinct tokens for transfers to
-    contracts declaring the fungible-token interface."""
+    contracts declaring the fungible-token interface.
+
+    A token list small enough to broadcast filters the transfers where they are
+    read.  A larger one is joined after counting per (month, token, sender),
+    which spreads a busy token over its many senders before the join.
+    """
     tokens = contracts.where(F.col("is_erc20")).select(F.col("address").alias("to_address")).distinct()
-    traffic = (
-        tx.select("from_address", "to_address", "block_timestamp")
-        .where(F.col("block_timestamp").isNotNull())
-        .join(tokens, "to_address", "left_semi")
-        .withColumn("month", utc_month_start("block_timestamp"))
-    )
+    timed = tx.select("from_address", "to_address", "block_timestamp").where(F.col("block_timestamp").isNotNull())
+    if fits_broadcast(tokens, broadcast_rows):
+        traffic = timed.join(F.broadcast(tokens), "to_address", "left_semi").select(
+            utc_month_start("block_timestamp").alias("month"), "to_address", "from_address", F.lit(1).alias("_n")
+        )
+    else:
+        traffic = (
+            timed.groupBy(utc_month_start("block_timestamp").alias("month"), "to_address", "from_address")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .join(tokens, "to_address", "left_semi")
+        )
     return traffic.groupBy("month").agg(
-        F.count(F.lit(1)).alias("tx_count"),
+        F.sum("_n").cast("bigint").alias("tx_count"),
         F.countDistinct("from_address").alias("senders"),
         F.countDistinct("to_address").alias("tokens"),
     )

@@ -2,44 +2,50 @@
 
 A match is a (transaction, scam listing) pair with the recipient equal to the
 listed address verbatim and a non-zero value; an address listed twice matches
-twice.  Sums over matches are computed by first aggregating transactions per
-recipient (and month, where needed) and only then joining the scam list, which
-multiplies each partial sum by the number of listings.  This is exact, touches
-each transfer once, and keeps skewed recipients out of the join: the join sees
-at most one row per recipient instead of every transfer.
+twice.  Transfers are first cut down to listed recipients with a broadcast
+semi-join (the list is small, and its size is checked), so no shuffle carries
+transfers to anyone else.  Sums over matches are then computed per recipient
+(and month, where needed) and only then joined with the listings, which
+multiplies each partial sum by the number of listings: exact, each transfer
+touched once, and a busy recipient never meets the join row by row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.functions import exact_sum, month_labelled, utc_month_start
-from weiscope.operators.joins import sized_broadcast
+from weiscope.operators.joins import DEFAULT_BROADCAST_ROWS, keep_keys_in, sized_broadcast
 from weiscope.operators.topk import top_k
 
 
-def _nonzero_transfers(tx: DataFrame, *extra: str) -> DataFrame:
-    return tx.select("to_address", "value", *extra).where(
+def _nonzero_transfers(tx: DataFrame, scams: DataFrame, *extra: str, broadcast_rows: int) -> DataFrame:
+    """Non-zero transfers to listed addresses (when the list is small enough to
+    broadcast; otherwise all non-zero transfers, filtered by the later join)."""
+    transfers = tx.select("to_address", "value", *extra).where(
         F.col("value").isNotNull() & (F.col("value") != 0) & F.col("to_address").isNotNull()
     )
+    return keep_keys_in(transfers, "to_address", scams, "address", broadcast_rows)
 
 
 def _listings(scams: DataFrame) -> DataFrame:
     return scams.select(F.col("address").alias("to_address"), "category", "status")
 
 
-def _per_recipient(tx: DataFrame) -> DataFrame:
+def _per_recipient(tx: DataFrame, scams: DataFrame, broadcast_rows: int) -> DataFrame:
     return (
-        _nonzero_transfers(tx, "gas")
+        _nonzero_transfers(tx, scams, "gas", broadcast_rows=broadcast_rows)
         .where(F.col("gas").isNotNull())
         .groupBy("to_address")
         .agg(exact_sum("gas").alias("_gas"), F.sum("value").alias("_value"))
     )
 
 
-def scam_totals_by_status(tx: DataFrame, scams: DataFrame) -> DataFrame:
+def scam_totals_by_status(tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Gas and exact value of non-zero transfers to listed addresses, per category
     and listing status, sorted by both (null status first)."""
-    matched = _per_recipient(tx).join(sized_broadcast(_listings(scams)), "to_address", "inner")
+    matched = _per_recipient(tx, scams, broadcast_rows).join(
+        sized_broadcast(_listings(scams), broadcast_rows), "to_address", "inner"
+    )
     return (
         matched.groupBy("category", "status")
         .agg(F.sum("_gas").cast("bigint").alias("total_gas"), F.sum("_value").alias("total_value"))
@@ -55,10 +61,10 @@ GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 """
 
 
-def scam_totals_by_category(tx: DataFrame, scams: DataFrame) -> DataFrame:
+def scam_totals_by_category(tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Gas and exact value of non-zero transfers to listed addresses, per category."""
     return (
-        scam_totals_by_status(tx, scams)
+        scam_totals_by_status(tx, scams, broadcast_rows)
         .groupBy("category")
         .agg(F.sum("total_gas").alias("total_gas"), F.sum("total_value").alias("total_value"))
     )
@@ -73,15 +79,15 @@ GROUP BY 1
 
 
 @month_labelled
-def scam_monthly_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
+def scam_monthly_value(tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Matches and exact value per UTC month and scam category."""
     per_month = (
-        _nonzero_transfers(tx, "gas", "block_timestamp")
+        _nonzero_transfers(tx, scams, "gas", "block_timestamp", broadcast_rows=broadcast_rows)
         .where(F.col("gas").isNotNull() & F.col("block_timestamp").isNotNull())
         .groupBy("to_address", utc_month_start("block_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_value"))
     )
-    matched = per_month.join(sized_broadcast(_listings(scams)), "to_address", "inner")
+    matched = per_month.join(sized_broadcast(_listings(scams), broadcast_rows), "to_address", "inner")
     return matched.groupBy("month", "category").agg(
         F.sum("_n").alias("matches"), F.sum("_value").alias("total_value")
     )
@@ -96,14 +102,16 @@ GROUP BY 1, 2
 """
 
 
-def scam_top_addresses(tx: DataFrame, scams: DataFrame, k: int = 10) -> DataFrame:
+def scam_top_addresses(
+    tx: DataFrame, scams: DataFrame, k: int = 10, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """The k listed addresses (each once) that received the most non-zero value."""
     listed = scams.select(F.col("address").alias("to_address")).distinct()
     per_address = (
-        _nonzero_transfers(tx)
-        .join(sized_broadcast(listed), "to_address", "left_semi")
+        _nonzero_transfers(tx, scams, broadcast_rows=broadcast_rows)
         .groupBy("to_address")
         .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("value").alias("total_value"))
+        .join(sized_broadcast(listed, broadcast_rows), "to_address", "left_semi")
         .select(F.col("to_address").alias("address"), "tx_count", "total_value")
     )
     return top_k(per_address, "total_value", ["address"], k)
@@ -117,12 +125,16 @@ GROUP BY 1 ORDER BY total_value DESC, address LIMIT 10
 """
 
 
-def scam_sender_counts(tx: DataFrame, scams: DataFrame) -> DataFrame:
+def scam_sender_counts(tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Distinct senders of non-zero value to listed addresses, per scam category."""
     categories = scams.select(F.col("address").alias("to_address"), "category").distinct()
-    pairs = _nonzero_transfers(tx, "from_address").select("to_address", "from_address").distinct()
+    pairs = (
+        _nonzero_transfers(tx, scams, "from_address", broadcast_rows=broadcast_rows)
+        .select("to_address", "from_address")
+        .distinct()
+    )
     return (
-        pairs.join(sized_broadcast(categories), "to_address", "inner")
+        pairs.join(sized_broadcast(categories, broadcast_rows), "to_address", "inner")
         .select("category", "from_address")
         .distinct()
         .groupBy("category")
