@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck
-from weiscope.plans import blocks, forks, jobs, rankings, scams
+from weiscope.plans import activity, blocks, forks, jobs, rankings, scams
 
 CASES = [
     ("recipient_value_totals", rankings.RECIPIENT_VALUE_TOTALS_SQL),
@@ -38,6 +38,9 @@ CASES = [
     ("fork_daily_gas_price_offset", forks.FORK_DAILY_GAS_PRICE_OFFSET_SQL),
     ("fork_daily_tx_count", forks.FORK_DAILY_TX_COUNT_SQL),
     ("fork_before_after_gas_price", forks.FORK_BEFORE_AFTER_GAS_PRICE_SQL),
+    ("monthly_fee_ceiling", activity.MONTHLY_FEE_CEILING_SQL),
+    ("miner_concentration", blocks.MINER_CONCENTRATION_SQL),
+    ("contract_first_payment_delay", rankings.CONTRACT_FIRST_PAYMENT_DELAY_SQL),
 ]
 
 

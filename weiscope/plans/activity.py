@@ -19,6 +19,7 @@ from weiscope.functions import (
     utc_month_start,
 )
 from weiscope.operators.quantiles import nearest_rank_quantiles
+from weiscope.schemas import WEI
 
 
 def _ts():
@@ -276,3 +277,28 @@ f AS (SELECT address, min(block_timestamp) AS first_seen FROM s
 SELECT strftime(make_timestamp(first_seen * 1000000), '%Y-%m') AS month, count(*) AS new_addresses
 FROM f WHERE first_seen IS NOT NULL GROUP BY 1
 """
+
+
+@month_labelled
+def monthly_fee_ceiling(tx: DataFrame) -> DataFrame:
+    """Per UTC month, the exact sum of gas allowance times gas price: the most
+    that senders offered to pay miners (the export has no gas actually used per
+    transaction, so this is an upper bound on fees).  The product of two longs can
+    exceed 64 bits, so it is formed and summed as DECIMAL(38,0)."""
+    return (
+        _with_month(tx.select("gas", "gas_price", "block_timestamp"))
+        .where(F.col("gas").isNotNull() & F.col("gas_price").isNotNull())
+        .groupBy("month")
+        .agg(
+            F.sum(F.col("gas").cast(WEI) * F.col("gas_price").cast(WEI)).alias("fee_ceiling"),
+            F.count(F.lit(1)).alias("tx_count"),
+        )
+    )
+
+
+MONTHLY_FEE_CEILING_SQL = """
+SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month,
+       sum(CAST(gas AS DECIMAL(38,0)) * CAST(gas_price AS DECIMAL(38,0)))::DECIMAL(38,0) AS fee_ceiling,
+       count(*) AS tx_count
+FROM transactions WHERE block_timestamp IS NOT NULL AND gas IS NOT NULL AND gas_price IS NOT NULL GROUP BY 1
+"""

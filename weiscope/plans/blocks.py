@@ -309,3 +309,43 @@ SELECT fork_name, CAST(make_timestamp(block_timestamp * 1000000) AS DATE) AS day
        CAST(CAST(sum(difficulty) AS HUGEINT) // count(*) AS BIGINT) AS avg_difficulty
 FROM w WHERE fork_name IS NOT NULL GROUP BY 1, 2
 """
+
+
+@month_labelled
+def miner_concentration(blocks: DataFrame, top: int = 5) -> DataFrame:
+    """How concentrated mining is each UTC month: blocks, distinct miners, the
+    share of blocks credited to the `top` miners, and the Herfindahl-Hirschman
+    index (sum of squared miner shares, 1 when one miner mines everything).
+    All block rows count, repeats included."""
+    per_miner = blocks.groupBy(utc_month_start("block_timestamp").alias("month"), "miner").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    leaders = (
+        top_k_per_group(per_miner, ["month"], "n", ["miner"], top)
+        .groupBy("month")
+        .agg(F.sum("n").alias("_top"))
+    )
+    totals = per_miner.groupBy("month").agg(
+        F.sum("n").alias("blocks"),
+        F.count(F.lit(1)).alias("miners"),
+        F.sum(F.col("n") * F.col("n")).alias("_squares"),
+    )
+    return totals.join(leaders, "month").select(
+        "month",
+        "blocks",
+        "miners",
+        (F.col("_top") / F.col("blocks")).alias("top_share"),
+        (F.col("_squares") / (F.col("blocks").cast("double") * F.col("blocks"))).alias("hhi"),
+    )
+
+
+MINER_CONCENTRATION_SQL = """
+WITH m AS (
+  SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month, miner, count(*) AS n
+  FROM blocks GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY n DESC, miner) AS rn FROM m)
+SELECT month, sum(n) AS blocks, count(*) AS miners,
+       sum(n) FILTER (WHERE rn <= 5) / sum(n) AS top_share,
+       sum(n * n) / (CAST(sum(n) AS DOUBLE) * sum(n)) AS hhi
+FROM r GROUP BY month
+"""

@@ -391,3 +391,18 @@ def scam_address_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gas_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.gas_price_forecast(_tx(spark, tables_dir))
+
+
+# --- further ledger questions -----------------------------------------------------------------
+
+
+def monthly_fee_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.monthly_fee_ceiling(_tx(spark, tables_dir))
+
+
+def miner_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.miner_concentration(_blocks(spark, tables_dir))
+
+
+def contract_first_payment_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.contract_first_payment_delay(_tx(spark, tables_dir), _contracts(spark, tables_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weiscope.functions import month_labelled, utc_month_start
 from weiscope.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from weiscope.operators.quantiles import nearest_rank_quantiles
 from weiscope.operators.topk import top_k, top_k_per_group
 from weiscope.schemas import WEI
 
@@ -265,3 +266,50 @@ WITH f AS (
   GROUP BY address)
 SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m') AS month, count(*) AS new_contracts FROM f GROUP BY 1
 """
+
+
+@month_labelled
+def contract_first_payment_delay(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """How quickly new contracts are first paid, per UTC month of creation.
+
+    Creation is a contract's earliest listing (as in `contract_registry`); its
+    first payment is the earliest timestamped transfer of positive value to it.
+    Per month: contracts created, how many were ever paid, and the mean and
+    nearest-rank median delay in seconds (negative when the address was funded
+    before the contract was created at it).
+    """
+    created = contract_registry(contracts).select("address", F.col("first_timestamp").alias("created"))
+    first_paid = (
+        tx.select(F.col("to_address").alias("address"), "value", "block_timestamp")
+        .where((F.col("value") > 0) & F.col("block_timestamp").isNotNull())
+        .groupBy("address")
+        .agg(F.min("block_timestamp").alias("paid"))
+    )
+    joined = created.join(first_paid, "address", "left").select(
+        utc_month_start("created").alias("month"), (F.col("paid") - F.col("created")).alias("delay")
+    )
+    counts = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.count("delay").alias("paid"),
+        F.avg(F.col("delay").cast("double")).alias("avg_delay_seconds"),
+    )
+    medians = nearest_rank_quantiles(
+        joined.where(F.col("delay").isNotNull()), ["month"], "delay", {"median_delay_seconds": 0.5}
+    )
+    return counts.join(medians, "month", "left")
+
+
+CONTRACT_FIRST_PAYMENT_DELAY_SQL = """
+WITH c AS (
+  SELECT address, min(block_timestamp) FILTER (WHERE block_number = fb) AS created
+  FROM (SELECT *, min(block_number) OVER (PARTITION BY address) AS fb FROM contracts) GROUP BY address),
+p AS (SELECT to_address, min(block_timestamp) AS paid FROM transactions
+      WHERE value > 0 AND block_timestamp IS NOT NULL GROUP BY to_address),
+j AS (SELECT strftime(make_timestamp(c.created * 1000000), '%Y-%m') AS month, p.paid - c.created AS delay
+      FROM c LEFT JOIN p ON c.address = p.to_address),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY delay) AS pos,
+             count(delay) OVER (PARTITION BY month) AS n FROM j WHERE delay IS NOT NULL)
+SELECT j.month, count(*) AS contracts, count(j.delay) AS paid, avg(CAST(j.delay AS DOUBLE)) AS avg_delay_seconds,
+       (SELECT max(delay) FROM r WHERE r.month = j.month AND r.pos = CAST(ceil(r.n * 0.5) AS BIGINT)) AS median_delay_seconds
+FROM j GROUP BY j.month
+"""
