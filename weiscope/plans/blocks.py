@@ -248,16 +248,21 @@ def block_interval_stats(blocks: DataFrame, heights_per_range: int = 100_000) ->
     """Mean seconds between consecutive exported blocks, per UTC month of the later block.
 
     The predecessor of each block is found without a global ordering: heights are
-    cut into ranges, each range finds predecessors with a window of its own, and
-    the first block of a range takes the last block of the nearest lower non-empty
-    range from a small table with one row per range.
+    cut into ranges, and one window per range, ordered by height, sees each
+    block's predecessor (copies of a height are identical, so only the first copy
+    of each height is kept).  The first block of a range takes the last block of
+    the nearest lower non-empty range from a small table with one row per range.
     """
-    heights = distinct_blocks(blocks, "block_timestamp").withColumn(
-        "_range", F.floor(F.col("block_number") / heights_per_range)
+    heights = blocks.select(
+        "block_number", "block_timestamp", F.floor(F.col("block_number") / heights_per_range).alias("_range")
     )
     in_range = Window.partitionBy("_range").orderBy("block_number")
-    with_prev = heights.withColumn("_prev_ts", F.lag("block_timestamp").over(in_range))
-    # Last block of each range, then the last block of the range before it.
+    with_prev = (
+        heights.withColumn("_prev_number", F.lag("block_number").over(in_range))
+        .withColumn("_prev_ts", F.lag("block_timestamp").over(in_range))
+        .where(F.col("_prev_number").isNull() | (F.col("_prev_number") != F.col("block_number")))
+    )
+    # Last block of each range, then the last block of the range before it: one row per range.
     range_ends = heights.groupBy("_range").agg(F.max(F.struct("block_number", "block_timestamp")).alias("_last"))
     carried = range_ends.select(
         "_range",
@@ -266,7 +271,6 @@ def block_interval_stats(blocks: DataFrame, heights_per_range: int = 100_000) ->
     intervals = (
         with_prev.join(carried, "_range", "left")
         .select(
-            "block_number",
             "block_timestamp",
             (F.col("block_timestamp") - F.coalesce("_prev_ts", "_carry_ts")).alias("_interval"),
         )
