@@ -23,46 +23,57 @@ def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per UTC month, written as a result table."""
     return save_result(activity.monthly_transaction_count(_tx(spark, tables_dir)), "monthly_transaction_count")
 
 
 def monthly_average_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean value per transaction and UTC month (zero values included), written as a result table."""
     return save_result(activity.monthly_average_value(_tx(spark, tables_dir)), "monthly_average_value")
 
 
 def monthly_total_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact value moved and number of valued transactions per UTC month."""
     return activity.monthly_total_value(_tx(spark, tables_dir))
 
 
 def monthly_average_gas_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean gas price per UTC month, written as a result table."""
     return save_result(activity.monthly_average_gas_price(_tx(spark, tables_dir)), "monthly_average_gas_price")
 
 
 def monthly_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean value and mean gas price per UTC month in one pass, written as a result table."""
     return save_result(activity.monthly_overview(_tx(spark, tables_dir)), "monthly_overview")
 
 
 def daily_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per UTC day."""
     return activity.daily_transaction_count(_tx(spark, tables_dir))
 
 
 def daily_average_gas_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floored mean gas price and row count for every UTC day with prices."""
     return activity.daily_average_gas_price(_tx(spark, tables_dir))
 
 
 def monthly_gas_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of gas price per UTC month."""
     return activity.monthly_gas_price_quantiles(_tx(spark, tables_dir))
 
 
 def monthly_active_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct senders and recipients per UTC month."""
     return activity.monthly_active_addresses(_tx(spark, tables_dir))
 
 
 def address_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last activity and transactions sent and received, per address."""
     return activity.address_activity_span(_tx(spark, tables_dir))
 
 
 def monthly_new_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses seen for the first time, per UTC month."""
     return activity.monthly_new_addresses(_tx(spark, tables_dir))
 
 
@@ -82,48 +93,59 @@ def _scams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recipient_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and exact value received per recipient, written as a table keyed by recipient."""
     return save_result(rankings.recipient_value_totals(_tx(spark, tables_dir)), "recipient_value_totals")
 
 
 def top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten recipients of any kind that received the most value."""
     return rankings.top_recipients(_tx(spark, tables_dir))
 
 
 def top_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten senders that sent the most value."""
     return rankings.top_senders(_tx(spark, tables_dir))
 
 
 def top_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten contracts that received the most value (unpaid ones score 0), written as a result table."""
     ranked = rankings.top_contracts(_tx(spark, tables_dir), _contracts(spark, tables_dir))
     return save_result(ranked, "top_contracts", sort_by=["total_value", "address"])
 
 
 def top_contracts_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contract ranking by inner join of recipient totals with contract rows, written as a result table."""
     ranked = rankings.top_contracts_joined(_tx(spark, tables_dir), _contracts(spark, tables_dir))
     return save_result(ranked, "top_contracts_joined")
 
 
 def top_contracts_by_tx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten contracts that received the most transactions."""
     return rankings.top_contracts_by_tx_count(_tx(spark, tables_dir), _contracts(spark, tables_dir))
 
 
 def unpaid_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts that never received a transaction, with their first listed block."""
     return rankings.unpaid_contracts(_tx(spark, tables_dir), _contracts(spark, tables_dir))
 
 
 def top_contracts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three contracts that received the most value in each UTC month."""
     return rankings.top_contracts_by_month(_tx(spark, tables_dir), _contracts(spark, tables_dir))
 
 
 def token_contract_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly traffic, senders and tokens for transfers to fungible-token contracts."""
     return rankings.token_contract_monthly_activity(_tx(spark, tables_dir), _contracts(spark, tables_dir))
 
 
 def contract_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per contract address with its first block and listings, written as a table."""
     return save_result(rankings.contract_registry(_contracts(spark, tables_dir)), "contract_registry")
 
 
 def monthly_contract_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New contracts per UTC month of their earliest listing."""
     return rankings.monthly_contract_creations(_contracts(spark, tables_dir))
 
 
@@ -131,26 +153,33 @@ def monthly_contract_creations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def top_miners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten miners credited with the most block bytes, written as a result table."""
     return save_result(blocks.top_miners(_blocks(spark, tables_dir)), "top_miners")
 
 
 def miner_block_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten miners credited with the most blocks."""
     return blocks.miner_block_counts(_blocks(spark, tables_dir))
 
 
 def miner_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading miner of each UTC month and its share of the month's blocks."""
     return blocks.miner_monthly_share(_blocks(spark, tables_dir))
 
 
 def monthly_block_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks and floored mean difficulty and gas used per UTC month."""
     return blocks.monthly_block_stats(_blocks(spark, tables_dir))
 
 
 def monthly_gas_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gas used as a fraction of the gas limit per UTC month."""
     return blocks.monthly_gas_utilization(_blocks(spark, tables_dir))
 
 
 def monthly_contract_block_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floored mean difficulty and gas used of blocks, weighted by contracts created in them, per
+    UTC month; written sorted by month."""
     stats = blocks.monthly_contract_block_stats(_blocks(spark, tables_dir), _contracts(spark, tables_dir))
     return save_result(stats, "monthly_contract_block_stats", sort_by=["month"])
 
@@ -165,20 +194,25 @@ def contract_monthly_difficulty(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def block_tx_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks whose recorded transaction count differs from the exported transactions, written as a
+    validation report."""
     report = blocks.block_tx_count_reconciliation(_blocks(spark, tables_dir), _tx(spark, tables_dir))
     return save_result(report, "block_tx_count_reconciliation")
 
 
 def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block numbers referenced by transactions but missing from the blocks, written as a validation report."""
     report = blocks.orphan_transactions(_tx(spark, tables_dir), _blocks(spark, tables_dir))
     return save_result(report, "orphan_transactions")
 
 
 def block_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean seconds between consecutive exported blocks per UTC month."""
     return blocks.block_interval_stats(_blocks(spark, tables_dir))
 
 
 def fork_daily_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floored daily mean block difficulty in the windows around the default forks."""
     return blocks.fork_daily_difficulty(_blocks(spark, tables_dir))
 
 
@@ -199,19 +233,23 @@ def scam_totals_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scam_totals_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gas and exact value of non-zero transfers to scam addresses per category and status, written sorted."""
     totals = scams.scam_totals_by_status(_tx(spark, tables_dir), _scams(spark, tables_dir))
     return save_result(totals, "scam_totals_by_status", sort_by=["category", "status"])
 
 
 def scam_monthly_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches and exact value of non-zero transfers to scam addresses per UTC month and category."""
     return scams.scam_monthly_value(_tx(spark, tables_dir), _scams(spark, tables_dir))
 
 
 def scam_top_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten scam addresses that received the most non-zero value."""
     return scams.scam_top_addresses(_tx(spark, tables_dir), _scams(spark, tables_dir))
 
 
 def scam_sender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct senders of non-zero value to scam addresses, per category."""
     return scams.scam_sender_counts(_tx(spark, tables_dir), _scams(spark, tables_dir))
 
 
@@ -219,6 +257,7 @@ def scam_sender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fork_daily_gas_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floored daily mean gas price in the windows around the default forks, written sorted by fork and day."""
     daily = forks.fork_daily_gas_price(_tx(spark, tables_dir))
     return save_result(daily, "fork_daily_gas_price", sort_by=["fork_name", "day"])
 
@@ -229,10 +268,12 @@ def fork_daily_gas_price_offset(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def fork_daily_tx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per UTC day in the windows around the default forks."""
     return forks.fork_daily_tx_count(_tx(spark, tables_dir))
 
 
 def fork_before_after_gas_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean gas price in the week before and the week after each default fork."""
     return forks.fork_before_after_gas_price(_tx(spark, tables_dir))
 
 
@@ -251,34 +292,43 @@ def _ingest(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
 
 
 def ingest_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed transactions parsed from raw export lines; rejected lines go to a quarantine table."""
     return _ingest(spark, tables_dir, "transactions")
 
 
 def ingest_block_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed blocks parsed from raw export lines; rejected lines go to a quarantine table."""
     return _ingest(spark, tables_dir, "blocks")
 
 
 def ingest_contract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed contracts parsed from raw export lines; rejected lines go to a quarantine table."""
     return _ingest(spark, tables_dir, "contracts")
 
 
 def ingest_scam_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scam list parsed from quoted CSV lines, written as a small lookup table."""
     return save_result(export_lines.parse_scam_lines(_lines(spark, tables_dir)), "scam_list")
 
 
 def route_mixed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field count of every raw line and the table it routes to by that count."""
     return export_lines.route_mixed_lines(_lines(spark, tables_dir))
 
 
 def line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw transaction, block and contract lines refused by the typed ingest, with the reason."""
     return export_lines.line_rejects(_lines(spark, tables_dir))
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: lines read, accepted, rejected by reason and accepted with unparseable numbers."""
     return export_lines.ingest_quality_report(_lines(spark, tables_dir))
 
 
 def top_contracts_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contract ranking computed end to end from raw lines routed by field count, written as a
+    result table."""
     ranked = export_lines.contract_ranking_from_lines(_lines(spark, tables_dir))
     return save_result(ranked, "top_contracts_from_lines", sort_by=["total_value", "address"])
 
@@ -287,11 +337,13 @@ def top_contracts_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transactions_by_month_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions rewritten as a month-partitioned Parquet table, returned as read back."""
     path = new_result_path(spark, "transactions_by_month")
     return maintenance.write_transactions_by_month(_tx(spark, tables_dir), path)
 
 
 def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions with rows delivered twice removed, written as a table."""
     return save_result(maintenance.dedup_transactions(_tx(spark, tables_dir)), "transactions_deduplicated")
 
 
@@ -313,22 +365,27 @@ def blocks_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scam_fund_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses reachable from scam addresses within three transfer hops, with the fewest hops."""
     return graphs.scam_fund_reach(_tx(spark, tables_dir), _scams(spark, tables_dir))
 
 
 def address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address with the smallest address of its transfer-connected cluster."""
     return graphs.address_components(_tx(spark, tables_dir))
 
 
 def approx_monthly_active_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct senders per UTC month (within a few percent)."""
     return approx.approx_monthly_active_senders(_tx(spark, tables_dir))
 
 
 def approx_gas_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of gas price per UTC month."""
     return approx.approx_gas_price_quantiles(_tx(spark, tables_dir))
 
 
 def approx_heavy_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipients taking at least one percent of all transactions, with their counts."""
     return approx.approx_heavy_recipients(_tx(spark, tables_dir))
 
 
@@ -348,18 +405,21 @@ def _run(query) -> None:
 
 
 def stream_monthly_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly transaction counts kept by a restartable stream over the transactions."""
     output, checkpoint = _stream_paths(spark, "stream_monthly_transaction_count")
     _run(streaming.start_monthly_transaction_count(spark, tables_dir, output, checkpoint, "transactions.parquet"))
     return streaming.read_monthly_transaction_count(spark, output)
 
 
 def stream_recipient_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-recipient running totals kept by a restartable stream over the transactions."""
     output, checkpoint = _stream_paths(spark, "stream_recipient_totals")
     _run(streaming.start_recipient_totals(spark, tables_dir, output, checkpoint, "transactions.parquet"))
     return streaming.read_recipient_totals(spark, output)
 
 
 def stream_scam_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for non-zero transfers to scam addresses, appended exactly once by a stream."""
     output, checkpoint = _stream_paths(spark, "stream_scam_transfers")
     query = streaming.start_scam_transfers(
         spark, tables_dir, _scams(spark, tables_dir), output, checkpoint, "transactions.parquet"
@@ -369,6 +429,7 @@ def stream_scam_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction lines parsed by a restartable stream into the typed table and the quarantine."""
     typed, checkpoint = _stream_paths(spark, "stream_line_ingest")
     quarantine = new_result_path(spark, "stream_line_quarantine")
     _run(streaming.start_line_ingest(spark, tables_dir, typed, quarantine, checkpoint, "export_lines.parquet"))
@@ -376,6 +437,7 @@ def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_gas_price_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily floored mean gas price from a stream that closes days after one day of lateness."""
     output, checkpoint = _stream_paths(spark, "stream_daily_gas_price_watermark")
     _run(streaming.start_daily_gas_price_watermark(spark, tables_dir, output, checkpoint, file_glob="transactions.parquet"))
     return streaming.read_daily_gas_price_watermark(spark, output)
@@ -385,11 +447,14 @@ def stream_daily_gas_price_watermark(spark: SparkSession, tables_dir: str) -> Da
 
 
 def scam_address_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scam-likelihood score for every address from its behaviour, trained on the scam list; written
+    as a table."""
     scored = models.scam_address_classifier(_tx(spark, tables_dir), _scams(spark, tables_dir))
     return save_result(scored, "scam_address_scores")
 
 
 def gas_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of the daily mean gas price for the 30 days after the data ends."""
     return models.gas_price_forecast(_tx(spark, tables_dir))
 
 
@@ -397,12 +462,15 @@ def gas_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_fee_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact sum of gas allowance times gas price per UTC month."""
     return activity.monthly_fee_ceiling(_tx(spark, tables_dir))
 
 
 def miner_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: blocks, miners, top-five share and Herfindahl index of miner shares."""
     return blocks.miner_concentration(_blocks(spark, tables_dir))
 
 
 def contract_first_payment_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month of creation: contracts, how many were paid, and the delay until their first payment."""
     return rankings.contract_first_payment_delay(_tx(spark, tables_dir), _contracts(spark, tables_dir))
