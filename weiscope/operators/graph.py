@@ -74,22 +74,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(linked.unionByName(own))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no node is both the smaller end of one edge and the larger end
+    of another.  After a small-star step that means every node has at most one
+    smaller neighbour and the smaller ends have none, so each component is a star
+    around its smallest node and further rounds change nothing."""
+    smaller_ends = edges.select(F.col("u").alias("node"))
+    larger_ends = edges.select(F.col("v").alias("node"))
+    return smaller_ends.join(larger_ends, "node", "left_semi").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     `edges` has columns `a`, `b` (direction ignored), `nodes` a column `address`.
     Alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), until the edge set
-    stops changing; every component is then a star around its smallest node.
+    "Connected Components in MapReduce and Beyond" (SoCC 2014), until every
+    component is a star around its smallest node.
     Convergence takes O(log^2 n) rounds; not converging within `max_rounds` raises
     instead of returning partial labels.
     """
     current = _checkpointed(_normalized(edges.select("a", "b")))
     for _ in range(max_rounds):
-        nxt = _checkpointed(_small_star(_large_star(current)))
-        unchanged = nxt.count() == current.count() and nxt.exceptAll(current).limit(1).count() == 0
-        current = nxt
-        if unchanged:
+        current = _checkpointed(_small_star(_large_star(current)))
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
