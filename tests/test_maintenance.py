@@ -77,3 +77,29 @@ def test_landing_reader_numbers_lines(spark, data_root):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     # Spark's text reader drops a byte-order mark at the start of a file.
     assert_same_rows(got, [(p, n, line.removeprefix("\ufeff") if n == 1 else line) for p, n, line in rows])
+
+
+def test_read_export_from_text_files(spark, data_root):
+    from compare import assert_same_rows as same
+    from weiscope.sources import export_lines as el
+    from weiscope.sources.landing import read_export
+
+    source = os.path.join(data_root, "sf0.001")
+    rows = duck(source).execute(
+        "SELECT path, line_no, line FROM export_lines WHERE starts_with(path, 'landing/blocks/') ORDER BY path, line_no"
+    ).fetchall()
+    root = os.path.join(tempfile.mkdtemp(prefix="landing-"), "landing")
+    by_file: dict[str, list] = {}
+    for path, _, line in rows:
+        by_file.setdefault(path, []).append(line)
+    for path, lines in by_file.items():
+        target = os.path.join(os.path.dirname(root), path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    accepted, rejected = read_export(spark, root, "blocks")
+    lines = spark.read.parquet(f"{source}/export_lines.parquet")
+    expected_accepted, expected_rejected = el.ingest_lines(lines, "blocks")
+    same(accepted.collect(), expected_accepted.collect())
+    # The text reader drops a leading byte-order mark, so compare reasons only.
+    same(rejected.select("path", "line_no", "reason").collect(), expected_rejected.select("path", "line_no", "reason").collect())

@@ -51,3 +51,15 @@ def read_landing_lines(spark: SparkSession, root: str, pattern: str = "*/*") ->
 def _literal_regex(text: str) -> str:
     special = set(r".^$*+?()[]{}|\\")
     return "".join("\\" + ch if ch in special else ch for ch in text.replace("file://", "").replace("file:", ""))
+
+
+def read_export(spark: SparkSession, root: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantined lines of one export kind (`transactions`,
+    `blocks` or `contracts`) from the text files under `<root>/<kind>/`.
+
+    `root` is the landing folder (its last path element, e.g. `landing`, starts
+    the reported paths).  Rows keep their file path and line number.
+    """
+    from weiscope.sources.export_lines import ingest_lines
+
+    return ingest_lines(read_landing_lines(spark, root, f"{kind}/*"), kind)
