@@ -75,16 +75,26 @@ def contract_addresses(contracts: DataFrame) -> DataFrame:
     return contracts.select("address").distinct()
 
 
+def _transfers_and_listings(tx: DataFrame, contracts: DataFrame, measure, measure_type: str) -> DataFrame:
+    """Transfers (address, measure) and contract listings tagged `_listed`, in one
+    bag, so that a single grouped aggregation both totals the transfers and marks
+    the contracts: one shuffle of partial aggregates instead of two aggregations
+    and a join.  A busy recipient collapses to one partial row per task."""
+    paid = tx.select(
+        F.col("to_address").alias("address"), measure.cast(measure_type).alias("_m"), F.lit(False).alias("_listed")
+    ).where(F.col("address").isNotNull())
+    listed = contracts.select("address", F.lit(None).cast(measure_type).alias("_m"), F.lit(True).alias("_listed"))
+    return paid.unionByName(listed)
+
+
 def contract_value_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every distinct contract with the exact value it received, 0 when unpaid."""
-    totals = (
-        tx.select(F.col("to_address").alias("address"), "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("address")
-        .agg(F.sum("value").alias("total_value"))
-    )
-    return contract_addresses(contracts).join(totals, "address", "left").select(
-        "address", F.coalesce("total_value", _zero_wei()).alias("total_value")
+    bag = _transfers_and_listings(tx, contracts, F.col("value"), "decimal(38,0)")
+    return (
+        bag.groupBy("address")
+        .agg(F.sum("_m").alias("_total"), F.bool_or("_listed").alias("_is_contract"))
+        .where(F.col("_is_contract"))
+        .select("address", F.coalesce("_total", _zero_wei()).alias("total_value"))
     )
 
 
@@ -125,14 +135,12 @@ ORDER BY total_value DESC, c.address LIMIT 10
 
 def top_contracts_by_tx_count(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """The k contracts that received the most transactions, whatever their value."""
-    counts = (
-        tx.select(F.col("to_address").alias("address"))
-        .where(F.col("address").isNotNull())
-        .groupBy("address")
-        .agg(F.count(F.lit(1)).alias("tx_count"))
-    )
-    ranked = contract_addresses(contracts).join(counts, "address", "left").select(
-        "address", F.coalesce("tx_count", F.lit(0)).cast("bigint").alias("tx_count")
+    bag = _transfers_and_listings(tx, contracts, F.lit(1), "bigint")
+    ranked = (
+        bag.groupBy("address")
+        .agg(F.sum("_m").alias("_n"), F.bool_or("_listed").alias("_is_contract"))
+        .where(F.col("_is_contract"))
+        .select("address", F.coalesce("_n", F.lit(0)).cast("bigint").alias("tx_count"))
     )
     return top_k(ranked, "tx_count", ["address"], k)
 
@@ -147,12 +155,26 @@ ORDER BY tx_count DESC, c.address LIMIT 10
 
 
 def unpaid_contracts(tx: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Contracts that never appear as a recipient, with their first listed block."""
-    listed = contracts.groupBy("address").agg(F.min("block_number").alias("first_block"))
-    # Distinct recipients first: partial aggregation collapses a busy recipient
-    # inside each task, so the anti-join never shuffles raw transfers.
-    recipients = tx.select(F.col("to_address").alias("address")).where(F.col("address").isNotNull()).distinct()
-    return listed.join(recipients, "address", "left_anti")
+    """Contracts that never appear as a recipient, with their first listed block.
+
+    Listings and recipients meet in one grouped aggregation per address; partial
+    aggregation collapses a busy recipient inside each task before the shuffle.
+    """
+    recipients = tx.select(
+        F.col("to_address").alias("address"), F.lit(None).cast("bigint").alias("_m"), F.lit(False).alias("_listed")
+    ).where(F.col("address").isNotNull())
+    listed = contracts.select("address", F.col("block_number").alias("_m"), F.lit(True).alias("_listed"))
+    return (
+        listed.unionByName(recipients)
+        .groupBy("address")
+        .agg(
+            F.min("_m").alias("first_block"),
+            F.bool_or("_listed").alias("_is_contract"),
+            F.bool_or(~F.col("_listed")).alias("_is_recipient"),
+        )
+        .where(F.col("_is_contract") & ~F.col("_is_recipient"))
+        .select("address", "first_block")
+    )
 
 
 UNPAID_CONTRACTS_SQL = """

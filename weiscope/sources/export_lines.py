@@ -201,23 +201,19 @@ def contract_ranking_from_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     from weiscope.operators.topk import top_k
 
     split = _split(lines.select("line"))
-    transfers = (
-        split.where(F.col("_n") == 7)
-        .select(
-            F.get(F.col("_fields"), 2).alias("address"),
-            parse_wei(F.get(F.col("_fields"), 3), max_digits=38).alias("value"),
-        )
-        .where(F.col("value").isNotNull())
-        .groupBy("address")
-        .agg(F.sum("value").alias("total_value"))
-    )
-    listed = (
-        split.where((F.col("_n") == 5) & (drop_bom(F.get(F.col("_fields"), 0)) != "address"))
-        .select(F.get(F.col("_fields"), 0).alias("address"))
-        .distinct()
-    )
-    scored = listed.join(transfers, "address", "left").select(
-        "address", F.coalesce("total_value", F.lit(0).cast(WEI)).alias("total_value")
+    is_transfer = F.col("_n") == 7
+    is_listing = (F.col("_n") == 5) & (drop_bom(F.get(F.col("_fields"), 0)) != "address")
+    # One pass over the lines: transfers and listings meet in one aggregation per address.
+    tagged = split.where(is_transfer | is_listing).select(
+        F.when(is_transfer, F.get(F.col("_fields"), 2)).otherwise(F.get(F.col("_fields"), 0)).alias("address"),
+        F.when(is_transfer, parse_wei(F.get(F.col("_fields"), 3), max_digits=38)).alias("value"),
+        is_listing.alias("_listed"),
+    ).where(F.col("_listed") | F.col("value").isNotNull())
+    scored = (
+        tagged.groupBy("address")
+        .agg(F.sum("value").alias("_total"), F.bool_or("_listed").alias("_is_contract"))
+        .where(F.col("_is_contract"))
+        .select("address", F.coalesce("_total", F.lit(0).cast(WEI)).alias("total_value"))
     )
     return top_k(scored, "total_value", ["address"], k)
 
