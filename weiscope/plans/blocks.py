@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weiscope.functions import exact_sum, floor_div, month_labelled, utc_day, utc_month_start
 from weiscope.operators.topk import top_k, top_k_per_group
 from weiscope.operators.windows import DEFAULT_FORKS, fork_label, in_any_window
+from weiscope.schemas import WEI
 
 
 def top_miners(blocks: DataFrame, k: int = 10) -> DataFrame:
@@ -122,20 +123,40 @@ def monthly_contract_block_stats(blocks: DataFrame, contracts: DataFrame) -> Dat
     """Per UTC month of the block, floored mean difficulty and gas used over all
     (block row, contract row) pairs with the same block number.
 
-    Contracts are counted per block number first; a block row then weighs as many
-    times as contracts point to it, which equals the pair-wise fan-out exactly.
+    Block rows and contract rows meet in one aggregation per block number, which
+    counts both; copies of a height are identical, so the height contributes
+    (block copies x contract rows) pairs with its difficulty and gas used.
     """
-    per_block = contracts.groupBy("block_number").agg(F.count(F.lit(1)).alias("_contracts"))
-    valid = blocks.select("block_number", "difficulty", "gas_used", "block_timestamp").where(
+    valid = blocks.where(
         F.col("difficulty").isNotNull() & F.col("gas_used").isNotNull() & F.col("block_timestamp").isNotNull()
+    ).select(
+        "block_number", "difficulty", "gas_used", "block_timestamp", F.lit(1).alias("_b"), F.lit(0).alias("_c")
+    )
+    created = contracts.select(
+        "block_number",
+        F.lit(None).cast(WEI).alias("difficulty"),
+        F.lit(None).cast("bigint").alias("gas_used"),
+        F.lit(None).cast("bigint").alias("block_timestamp"),
+        F.lit(0).alias("_b"),
+        F.lit(1).alias("_c"),
+    )
+    per_height = (
+        valid.unionByName(created)
+        .groupBy("block_number")
+        .agg(
+            F.max("difficulty").alias("difficulty"),
+            F.max("gas_used").alias("gas_used"),
+            F.max("block_timestamp").alias("block_timestamp"),
+            (F.sum("_b") * F.sum("_c")).alias("_pairs"),
+        )
+        .where(F.col("_pairs") > 0)
     )
-    pairs = valid.join(per_block, "block_number", "inner")
     return (
-        pairs.groupBy(utc_month_start("block_timestamp").alias("month"))
+        per_height.groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(
-            F.sum(F.col("difficulty") * F.col("_contracts")).alias("_difficulty"),
-            exact_sum(F.col("gas_used") * F.col("_contracts")).alias("_gas_used"),
-            F.sum("_contracts").alias("_pairs"),
+            F.sum(F.col("difficulty") * F.col("_pairs")).alias("_difficulty"),
+            exact_sum(F.col("gas_used") * F.col("_pairs")).alias("_gas_used"),
+            F.sum("_pairs").alias("_pairs"),
         )
         .select(
             "month",
@@ -231,9 +252,19 @@ WHERE r.recorded IS DISTINCT FROM coalesce(f.found, 0)
 
 
 def orphan_transactions(tx: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Block numbers referenced by transactions but absent from the blocks export."""
-    referenced = tx.groupBy("block_number").agg(F.count(F.lit(1)).alias("tx_rows"))
-    return referenced.join(blocks.select("block_number"), "block_number", "left_anti")
+    """Block numbers referenced by transactions but absent from the blocks export.
+
+    Transaction rows and block rows meet in one aggregation per block number.
+    """
+    referenced = tx.select("block_number", F.lit(1).alias("_tx"), F.lit(False).alias("_block"))
+    present = blocks.select("block_number", F.lit(0).alias("_tx"), F.lit(True).alias("_block"))
+    return (
+        referenced.unionByName(present)
+        .groupBy("block_number")
+        .agg(F.sum("_tx").cast("bigint").alias("tx_rows"), F.bool_or("_block").alias("_present"))
+        .where(~F.col("_present"))
+        .select("block_number", "tx_rows")
+    )
 
 
 ORPHAN_TRANSACTIONS_SQL = """

@@ -113,16 +113,26 @@ ORDER BY total_value DESC, c.address LIMIT 10
 
 
 def top_contracts_joined(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
-    """The contract ranking by inner join of recipient totals with contract rows:
-    a contract listed twice appears twice and unpaid contracts vanish."""
-    totals = (
-        tx.select(F.col("to_address").alias("address"), "value")
-        .where(F.col("value").isNotNull())
+    """The contract ranking as an inner join of recipient totals with contract rows:
+    a contract listed twice appears twice and unpaid contracts vanish.
+
+    Computed as one tagged aggregation per address (value received, number of
+    listings); each paid contract is then repeated once per listing.
+    """
+    paid = tx.select(
+        F.col("to_address").alias("address"), "value", F.lit(0).alias("_listing")
+    ).where(F.col("address").isNotNull() & F.col("value").isNotNull())
+    listed = contracts.select("address", F.lit(None).cast(WEI).alias("value"), F.lit(1).alias("_listing"))
+    per_address = (
+        paid.unionByName(listed)
         .groupBy("address")
-        .agg(F.sum("value").alias("total_value"))
+        .agg(F.sum("value").alias("total_value"), F.sum("_listing").alias("_listings"))
+        .where(F.col("total_value").isNotNull() & (F.col("_listings") > 0))
+    )
+    repeated = per_address.select(
+        "address", "total_value", F.explode(F.array_repeat(F.lit(1), F.col("_listings").cast("int"))).alias("_copy")
     )
-    joined = totals.join(contracts.select("address"), "address", "inner")
-    return top_k(joined, "total_value", ["address"], k)
+    return top_k(repeated.drop("_copy"), "total_value", ["address"], k)
 
 
 TOP_CONTRACTS_JOINED_SQL = """
