@@ -30,12 +30,20 @@ RECIPIENT_TOTALS_SCHEMA = T.StructType(
 )
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, **kwargs) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
-    for key, value in kwargs.items():
-        writer = getattr(writer, key)(*value) if isinstance(value, tuple) else getattr(writer, key)(value)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+
+def _start_batches(df: DataFrame, write_batch, checkpoint: str, available_now: bool, mode: str) -> StreamingQuery:
+    """Start a query whose micro-batches are handed to `write_batch`."""
+    writer = df.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def _start_files(df: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query appending to Parquet files; the sink's log commits each batch once."""
+    writer = df.writeStream.outputMode("append").format("parquet").option("path", output)
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def start_monthly_transaction_count(
@@ -50,11 +58,8 @@ def start_monthly_transaction_count(
         .groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("tx_count"))
     )
-    return _start(
-        counts, checkpoint, available_now,
-        outputMode="update",
-        foreachBatch=batch_writer((output, lambda b: b.withColumn("month", month_label("month")))),
-    )
+    labelled = batch_writer((output, lambda b: b.withColumn("month", month_label("month"))))
+    return _start_batches(counts, labelled, checkpoint, available_now, "update")
 
 
 def read_monthly_transaction_count(spark: SparkSession, output: str) -> DataFrame:
@@ -75,10 +80,7 @@ def start_recipient_totals(
         .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("value").alias("_value"))
         .select("to_address", "tx_count", F.coalesce("_value", F.lit(0).cast(WEI)).alias("total_value"))
     )
-    return _start(
-        totals, checkpoint, available_now,
-        outputMode="update", foreachBatch=batch_writer((output, lambda b: b)),
-    )
+    return _start_batches(totals, batch_writer((output, lambda b: b)), checkpoint, available_now, "update")
 
 
 def read_recipient_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -99,7 +101,7 @@ def start_scam_transfers(
         .join(listings, "to_address", "inner")
         .select("block_number", "from_address", "to_address", "value", "block_timestamp", "category", "status")
     )
-    return _start(alerts, checkpoint, available_now, outputMode="append", format="parquet", option=("path", output))
+    return _start_files(alerts, output, checkpoint, available_now)
 
 
 def read_scam_transfers(spark: SparkSession, output: str) -> DataFrame:
@@ -121,10 +123,8 @@ def start_line_ingest(
     def refused(batch: DataFrame) -> DataFrame:
         return export_lines.ingest_lines(batch, "transactions")[1]
 
-    return _start(
-        lines, checkpoint, available_now,
-        foreachBatch=batch_writer((typed_output, typed), (quarantine_output, refused)),
-    )
+    both = batch_writer((typed_output, typed), (quarantine_output, refused))
+    return _start_batches(lines, both, checkpoint, available_now, "append")
 
 
 TYPED_TRANSACTION_LINES_SCHEMA = T.StructType(
@@ -156,7 +156,7 @@ def start_daily_gas_price_watermark(
             "tx_count",
         )
     )
-    return _start(daily, checkpoint, available_now, outputMode="append", format="parquet", option=("path", output))
+    return _start_files(daily, output, checkpoint, available_now)
 
 
 def read_daily_gas_price_watermark(spark: SparkSession, output: str) -> DataFrame:
