@@ -83,3 +83,23 @@ def test_strict_integer_parsing(spark):
     ]
     limited = df.select(parse_wei(F.lit("0" * 39 + "1"), max_digits=38).alias("w")).first().w
     assert limited is None
+
+
+def test_quantiles_split_across_slices(spark):
+    from weiscope.operators.quantiles import nearest_rank_quantiles
+
+    # One big group and a few small ones, with repeated values, over many slices.
+    rows = [("a", v % 997) for v in range(20000)] + [("b", 5), ("b", 5), ("b", 7), ("c", 1)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r.g: (r.p50, r.p90, r.p10) for r in nearest_rank_quantiles(
+        df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p10": 0.1}, slices=17
+    ).collect()}
+    import math
+
+    def exact(values, q):
+        values = sorted(values)
+        return values[math.ceil(q * len(values)) - 1]
+
+    for g in "abc":
+        values = [v for k, v in rows if k == g]
+        assert got[g] == (exact(values, 0.5), exact(values, 0.9), exact(values, 0.1))
