@@ -50,9 +50,13 @@ def miner_monthly_share(blocks: DataFrame) -> DataFrame:
     per_miner = blocks.groupBy(utc_month_start("block_timestamp").alias("month"), "miner").agg(
         F.count(F.lit(1)).alias("blocks")
     )
-    with_total = per_miner.withColumn("_month_blocks", F.sum("blocks").over(Window.partitionBy("month")))
-    leader = top_k_per_group(with_total, ["month"], "blocks", ["miner"], 1)
-    return leader.select("month", "miner", "blocks", (F.col("blocks") / F.col("_month_blocks")).alias("share"))
+    # The leader per month comes from a per-group limit (at most one row per month
+    # and task crosses the shuffle); the month's total from a grouped sum.
+    leader = top_k_per_group(per_miner, ["month"], "blocks", ["miner"], 1)
+    totals = per_miner.groupBy("month").agg(F.sum("blocks").alias("_month_blocks"))
+    return leader.join(totals, "month").select(
+        "month", "miner", "blocks", (F.col("blocks") / F.col("_month_blocks")).alias("share")
+    )
 
 
 MINER_MONTHLY_SHARE_SQL = """
