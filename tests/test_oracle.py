@@ -41,6 +41,8 @@ CASES = [
     ("monthly_fee_ceiling", activity.MONTHLY_FEE_CEILING_SQL),
     ("miner_concentration", blocks.MINER_CONCENTRATION_SQL),
     ("contract_first_payment_delay", rankings.CONTRACT_FIRST_PAYMENT_DELAY_SQL),
+    ("address_role_mix", activity.ADDRESS_ROLE_MIX_SQL),
+    ("contract_value_retention", rankings.CONTRACT_VALUE_RETENTION_SQL),
 ]
 
 

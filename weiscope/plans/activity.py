@@ -302,3 +302,35 @@ SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month,
        count(*) AS tx_count
 FROM transactions WHERE block_timestamp IS NOT NULL AND gas IS NOT NULL AND gas_price IS NOT NULL GROUP BY 1
 """
+
+
+@month_labelled
+def address_role_mix(tx: DataFrame) -> DataFrame:
+    """Per UTC month, how many active addresses only sent, only received, or did
+    both (addresses verbatim; empty and null recipients are not addresses)."""
+    sides = _named_address_sides(tx.where(_ts().isNotNull())).select(
+        utc_month_start("block_timestamp").alias("month"), "address", "sent", "received"
+    )
+    roles = sides.groupBy("month", "address").agg(
+        F.max("sent").alias("_sent"), F.max("received").alias("_received")
+    )
+    return roles.groupBy("month").agg(
+        F.count(F.when((F.col("_sent") == 1) & (F.col("_received") == 0), 1)).alias("only_sending"),
+        F.count(F.when((F.col("_sent") == 0) & (F.col("_received") == 1), 1)).alias("only_receiving"),
+        F.count(F.when((F.col("_sent") == 1) & (F.col("_received") == 1), 1)).alias("both"),
+    )
+
+
+ADDRESS_ROLE_MIX_SQL = """
+WITH s AS (
+  SELECT block_timestamp, from_address AS address, 1 AS sent, 0 AS received FROM transactions
+  UNION ALL SELECT block_timestamp, to_address, 0, 1 FROM transactions),
+r AS (
+  SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month, address,
+         max(sent) AS s, max(received) AS r
+  FROM s WHERE block_timestamp IS NOT NULL AND address IS NOT NULL AND address <> '' GROUP BY 1, 2)
+SELECT month, count(*) FILTER (WHERE s = 1 AND r = 0) AS only_sending,
+       count(*) FILTER (WHERE s = 0 AND r = 1) AS only_receiving,
+       count(*) FILTER (WHERE s = 1 AND r = 1) AS both
+FROM r GROUP BY month
+"""

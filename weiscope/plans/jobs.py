@@ -474,3 +474,13 @@ def miner_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contract_first_payment_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month of creation: contracts, how many were paid, and the delay until their first payment."""
     return rankings.contract_first_payment_delay(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def address_role_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: active addresses that only sent, only received, or both."""
+    return activity.address_role_mix(_tx(spark, tables_dir))
+
+
+def contract_value_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contract: value received, value sent on, and the share it retained."""
+    return rankings.contract_value_retention(_tx(spark, tables_dir), _contracts(spark, tables_dir))

@@ -345,3 +345,51 @@ SELECT j.month, count(*) AS contracts, count(j.delay) AS paid, avg(CAST(j.delay
        (SELECT max(delay) FROM r WHERE r.month = j.month AND r.pos = CAST(ceil(r.n * 0.5) AS BIGINT)) AS median_delay_seconds
 FROM j GROUP BY j.month
 """
+
+
+def contract_value_retention(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per distinct contract: exact value received and value sent on, and the
+    share of what it received that it still holds (null when it received
+    nothing).  Tells pass-through contracts from ones that keep funds.
+
+    Incoming transfers, outgoing transfers and listings meet in one tagged
+    aggregation per address, so no join sees raw transfers.
+    """
+    incoming = tx.select(
+        F.col("to_address").alias("address"), F.col("value").alias("_in"), F.lit(None).cast(WEI).alias("_out"),
+        F.lit(False).alias("_listed"),
+    ).where(F.col("address").isNotNull() & F.col("_in").isNotNull())
+    outgoing = tx.select(
+        F.col("from_address").alias("address"), F.lit(None).cast(WEI).alias("_in"), F.col("value").alias("_out"),
+        F.lit(False).alias("_listed"),
+    ).where(F.col("_out").isNotNull())
+    listed = contracts.select(
+        "address", F.lit(None).cast(WEI).alias("_in"), F.lit(None).cast(WEI).alias("_out"), F.lit(True).alias("_listed")
+    )
+    per_address = (
+        incoming.unionByName(outgoing)
+        .unionByName(listed)
+        .groupBy("address")
+        .agg(F.sum("_in").alias("_received"), F.sum("_out").alias("_sent"), F.bool_or("_listed").alias("_is_contract"))
+        .where(F.col("_is_contract"))
+    )
+    received = F.coalesce("_received", F.lit(0).cast(WEI))
+    sent = F.coalesce("_sent", F.lit(0).cast(WEI))
+    return per_address.select(
+        "address",
+        received.alias("value_received"),
+        sent.alias("value_sent"),
+        F.when(received > 0, (received - sent).cast("double") / received.cast("double")).alias("retained_share"),
+    )
+
+
+CONTRACT_VALUE_RETENTION_SQL = """
+WITH c AS (SELECT DISTINCT address FROM contracts),
+i AS (SELECT to_address AS address, sum(value) AS v FROM transactions WHERE value IS NOT NULL GROUP BY 1),
+o AS (SELECT from_address AS address, sum(value) AS v FROM transactions WHERE value IS NOT NULL GROUP BY 1)
+SELECT c.address, coalesce(i.v, 0)::DECIMAL(38,0) AS value_received, coalesce(o.v, 0)::DECIMAL(38,0) AS value_sent,
+       CASE WHEN coalesce(i.v, 0) > 0
+            THEN CAST(CAST(coalesce(i.v, 0) - coalesce(o.v, 0) AS VARCHAR) AS DOUBLE) / CAST(CAST(i.v AS VARCHAR) AS DOUBLE)
+       END AS retained_share
+FROM c LEFT JOIN i ON c.address = i.address LEFT JOIN o ON c.address = o.address
+"""
