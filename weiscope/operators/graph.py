@@ -9,9 +9,7 @@ their plans nor recompute earlier rounds after a lost executor.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+from weiscope.checkpoints import checkpointed
 
 
 def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
@@ -28,7 +26,7 @@ def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> Da
     # only the frontier to meet its out-edges, never the edge table again.
     links = edges.select("src", "dst").repartition("src").distinct().persist()
     try:
-        reached = _checkpointed(sources.select("address").distinct().withColumn("hops", F.lit(0)))
+        reached = checkpointed(sources.select("address").distinct().withColumn("hops", F.lit(0)))
         frontier = reached
         for hop in range(1, max_hops + 1):
             step = (
@@ -39,7 +37,7 @@ def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> Da
                 .join(reached, "address", "left_anti")
                 .withColumn("hops", F.lit(hop))
             )
-            frontier = _checkpointed(step)
+            frontier = checkpointed(step)
             reached = reached.unionByName(frontier)
         return reached.where(F.col("hops") >= 1)
     finally:
@@ -94,9 +92,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     Convergence takes O(log^2 n) rounds; not converging within `max_rounds` raises
     instead of returning partial labels.
     """
-    current = _checkpointed(_normalized(edges.select("a", "b")))
+    current = checkpointed(_normalized(edges.select("a", "b")))
     for _ in range(max_rounds):
-        current = _checkpointed(_small_star(_large_star(current)))
+        current = checkpointed(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weiscope.checkpoints import checkpointed
 from weiscope.functions import utc_month
 from weiscope.schemas import BLOCKS, TRANSACTIONS
 
@@ -98,7 +99,7 @@ def merge_blocks_into_table(spark: SparkSession, path: str, updates: DataFrame)
     ranges = updates.where(F.col("block_number").isNotNull()).select(_height_range()).distinct()
     affected = read_blocks_table(spark, path).join(ranges, "height_range", "left_semi")
     merged = upsert_blocks(affected.drop("height_range"), updates).select(*BLOCKS.fieldNames(), _height_range())
-    merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    checkpointed(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "height_range"
     ).parquet(path)
 

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weiscope.checkpoints import checkpointed
 from weiscope.plans.activity import daily_average_gas_price
 
 ADDRESS_FEATURES = [
@@ -106,10 +107,10 @@ def scam_address_classifier(tx: DataFrame, scams: DataFrame, test_percent: int =
             F.when(F.pmod(F.xxhash64("address"), F.lit(100)) < test_percent, F.lit("test")).otherwise(F.lit("train")),
         )
         .drop("_listed")
-        # Fitting reads the features several times (label counts, scaler, model,
-        # scoring); checkpointing computes them once and cuts the lineage.
-        .checkpoint(eager=True)
     )
+    # Fitting reads the features several times (label counts, scaler, model,
+    # scoring); checkpointing computes them once and cuts the lineage.
+    labelled = checkpointed(labelled)
     train = labelled.where(F.col("split") == "train")
     counts = train.agg(F.sum("is_scam").alias("pos"), F.count(F.lit(1)).alias("n")).first()
     pos = max(counts["pos"] or 0, 1)
