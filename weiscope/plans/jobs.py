@@ -6,6 +6,7 @@ rewritten tables) write it under the results root (see `weiscope.sources.writers
 and return the table as read back.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,9 +287,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     """Parse one export kind; write accepted rows and the quarantine; return the accepted table."""
-    accepted, rejected = export_lines.ingest_lines(_lines(spark, tables_dir), kind)
-    save_result(rejected, f"quarantine_{kind}")
-    return save_result(accepted, f"ingested_{kind}")
+    # Both outputs come from one parse of the lines: kept in memory and on disk,
+    # and recomputed from the files if an executor holding them is lost.
+    classified = export_lines.classify_lines(_lines(spark, tables_dir), kind).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        save_result(export_lines.rejected_rows(classified), f"quarantine_{kind}")
+        return save_result(export_lines.accepted_rows(classified, kind), f"ingested_{kind}")
+    finally:
+        classified.unpersist()
 
 
 def ingest_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
