@@ -36,23 +36,19 @@ def read_landing_lines(spark: SparkSession, root: str, pattern: str = "*/*") ->
     )
     earlier = Window.partitionBy("_file").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    # Paths relative to the landing root's parent keep the folder name, e.g. landing/blocks/x.csv.
-    parent = root.rsplit("/", 1)[0] if "/" in root else ""
+    # Reported paths start with the landing folder's own name (e.g. landing/blocks/x.csv):
+    # the root's name followed by the last path elements the pattern matched.
+    depth = pattern.count("/") + 1
+    below_root = F.regexp_extract("_file", "((?:[^/]+/){%d}[^/]+)$" % (depth - 1), 1)
+    root_name = root.rsplit("/", 1)[-1]
     return raw.join(offsets, ["_file", "_range"]).select(
-        F.regexp_replace(
-            F.regexp_replace("_file", r"^file:(//)?", ""), "^" + _literal_regex(parent) + "/?", ""
-        ).alias("path"),
+        F.concat(F.lit(root_name + "/"), below_root).alias("path"),
         (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"),
         "line",
         "landed_at",
     )
 
 
-def _literal_regex(text: str) -> str:
-    special = set(r".^$*+?()[]{}|\\")
-    return "".join("\\" + ch if ch in special else ch for ch in text.replace("file://", "").replace("file:", ""))
-
-
 def read_export(spark: SparkSession, root: str, kind: str) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined lines of one export kind (`transactions`,
     `blocks` or `contracts`) from the text files under `<root>/<kind>/`.
