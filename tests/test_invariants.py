@@ -76,6 +76,7 @@ def test_block_intervals_do_not_depend_on_range_size(spark, odd):
 
 
 def test_wide_totals_survive_every_output_format(spark):
+    # A made-up 26-digit total, larger than any 64-bit integer.
     df = spark.createDataFrame(
         [("0xa", Decimal("84155100809965865822726776"))], "address string, total_value decimal(38,0)"
     )
