@@ -35,6 +35,21 @@ def test_floor_div_is_exact(spark):
     assert got == [0, -4, 24512657108]
 
 
+def test_floor_div_matches_saved_monthly_means(spark):
+    """Sums and counts with the floored means the original monthly jobs saved."""
+    vectors = [
+        (1084082528199181398629, 419164, 2586296838944139),
+        (3197663942850, 419164, 7628670),
+        (1662703037969682192, 28773, 57786919611082),
+        (43543836232, 28773, 1513357),
+        (961528182055074, 35364, 27189463354),
+        (8908169232568344, 363411, 24512657108),
+    ]
+    df = spark.createDataFrame([(Decimal(s), n) for s, n, _ in vectors], "s decimal(38,0), n bigint")
+    got = [r.q for r in df.select(floor_div("s", "n").alias("q")).collect()]
+    assert got == [m for _, _, m in vectors]
+
+
 def test_exact_mean_of_wide_totals(spark):
     df = spark.createDataFrame([(Decimal(10**20 + 3), 3), (Decimal(5), 0)], "s decimal(38,0), n bigint")
     got = [r.m for r in df.select(exact_mean("s", "n").alias("m")).collect()]
