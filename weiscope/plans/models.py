@@ -113,6 +113,9 @@ def scam_address_classifier(tx: DataFrame, scams: DataFrame, test_percent: int =
     labelled = checkpointed(labelled)
     train = labelled.where(F.col("split") == "train")
     counts = train.agg(F.sum("is_scam").alias("pos"), F.count(F.lit(1)).alias("n")).first()
+    if counts["n"] == 0:
+        # Nothing to learn from: every address (if any) gets no score.
+        return labelled.select("address", "is_scam", F.lit(None).cast("double").alias("score"), "split")
     pos = max(counts["pos"] or 0, 1)
     ratio = max((counts["n"] - pos) / pos, 1.0)
     weighted = train.withColumn("_weight", F.when(F.col("is_scam") == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
@@ -168,6 +171,8 @@ def gas_price_forecast(tx: DataFrame, horizon_days: int = 30, history_days: int
     """
     daily = _daily_log_prices(tx)
     last = daily.agg(F.max("day")).first()[0]
+    if last is None:
+        return daily.sparkSession.createDataFrame([], "day date, forecast double")
     recent = daily.where(F.col("day") > F.lit(last - dt.timedelta(days=history_days)))
     model = _trend_pipeline().fit(_time_features(recent))
     future = daily.sparkSession.range(1, horizon_days + 1).select(
@@ -196,7 +201,7 @@ def _time_features(df: DataFrame) -> DataFrame:
 def _trend_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            OneHotEncoder(inputCol="_weekday", outputCol="_weekday_vec"),
+            OneHotEncoder(inputCol="_weekday", outputCol="_weekday_vec", handleInvalid="keep"),
             VectorAssembler(inputCols=["_t", "_weekday_vec"], outputCol="_features"),
             LinearRegression(featuresCol="_features", labelCol="_log_price", regParam=0.0),
         ]

@@ -51,6 +51,13 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def ensure_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty per-batch table at `path` unless something is there already,
+    so that readers see an empty result before the first micro-batch."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+    spark.createDataFrame([], full).write.mode("ignore").partitionBy(BATCH_COL).parquet(path)
+
+
 def batch_writer(*targets: tuple[str, Callable[[DataFrame], DataFrame]]):
     """A foreachBatch function writing, for each (path, transform), the transform
     of the micro-batch into that path's batch partition."""

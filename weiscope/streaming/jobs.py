@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weiscope.functions import exact_sum, floor_div, month_label, utc_day, utc_month_start
 from weiscope.operators.joins import sized_broadcast
-from weiscope.schemas import EXPORT_LINES, TRANSACTIONS, WEI
+from weiscope.schemas import EXPORT_LINES, QUARANTINE, TRANSACTIONS, WEI
 from weiscope.sources import export_lines
-from weiscope.streaming.io import batch_writer, read_batches, read_latest, stream_folder
+from weiscope.streaming.io import batch_writer, ensure_batch_table, read_batches, read_latest, stream_folder
 
 MONTHLY_COUNT_SCHEMA = T.StructType(
     [T.StructField("month", T.StringType()), T.StructField("tx_count", T.LongType())]
@@ -58,6 +58,7 @@ def start_monthly_transaction_count(
         .groupBy(utc_month_start("block_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("tx_count"))
     )
+    ensure_batch_table(spark, output, MONTHLY_COUNT_SCHEMA)
     labelled = batch_writer((output, lambda b: b.withColumn("month", month_label("month"))))
     return _start_batches(counts, labelled, checkpoint, available_now, "update")
 
@@ -80,6 +81,7 @@ def start_recipient_totals(
         .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("value").alias("_value"))
         .select("to_address", "tx_count", F.coalesce("_value", F.lit(0).cast(WEI)).alias("total_value"))
     )
+    ensure_batch_table(spark, output, RECIPIENT_TOTALS_SCHEMA)
     return _start_batches(totals, batch_writer((output, lambda b: b)), checkpoint, available_now, "update")
 
 
@@ -104,8 +106,14 @@ def start_scam_transfers(
     return _start_files(alerts, output, checkpoint, available_now)
 
 
+SCAM_ALERT_SCHEMA = T.StructType(
+    [f for f in TRANSACTIONS.fields if f.name in ("block_number", "from_address", "to_address", "value", "block_timestamp")]
+    + [T.StructField("category", T.StringType()), T.StructField("status", T.StringType())]
+)
+
+
 def read_scam_transfers(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    return spark.read.schema(SCAM_ALERT_SCHEMA).parquet(output)
 
 
 def start_line_ingest(
@@ -123,6 +131,8 @@ def start_line_ingest(
     def refused(batch: DataFrame) -> DataFrame:
         return export_lines.ingest_lines(batch, "transactions")[1]
 
+    ensure_batch_table(spark, typed_output, TYPED_TRANSACTION_LINES_SCHEMA)
+    ensure_batch_table(spark, quarantine_output, QUARANTINE)
     both = batch_writer((typed_output, typed), (quarantine_output, refused))
     return _start_batches(lines, both, checkpoint, available_now, "append")
 
@@ -159,8 +169,17 @@ def start_daily_gas_price_watermark(
     return _start_files(daily, output, checkpoint, available_now)
 
 
+DAILY_GAS_PRICE_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("avg_gas_price", T.LongType()),
+        T.StructField("tx_count", T.LongType()),
+    ]
+)
+
+
 def read_daily_gas_price_watermark(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    return spark.read.schema(DAILY_GAS_PRICE_SCHEMA).parquet(output)
 
 
 # DuckDB reference SQL for the final content of the streaming results (the
