@@ -1,6 +1,6 @@
 """Reusable DataFrame operators built from Spark built-ins."""
 
-from weiscope.operators.joins import fits_broadcast, keep_keys_in, sized_broadcast
+from weiscope.operators.joins import fits_broadcast, sized_broadcast
 from weiscope.operators.topk import top_k, top_k_per_group
 from weiscope.operators.windows import Fork, DEFAULT_FORKS, fork_label, in_any_window
 from weiscope.operators.quantiles import nearest_rank_quantiles
@@ -8,7 +8,6 @@ from weiscope.operators.quantiles import nearest_rank_quantiles
 __all__ = [
     "DEFAULT_FORKS",
     "fits_broadcast",
-    "keep_keys_in",
     "Fork",
     "fork_label",
     "in_any_window",

@@ -23,20 +23,3 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when `df` has at most `max_rows` rows (counting stops just past the bound)."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def keep_keys_in(
-    df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Rows of `df` whose `key` occurs in `lookup[lookup_key]`, when that is cheap.
-
-    With a lookup of at most `max_rows` distinct keys this is a broadcast semi-join:
-    every task filters its own rows and nothing is shuffled, so a large table is
-    cut down to the rows that matter before any aggregation.  Beyond the bound
-    `df` is returned unchanged, and callers rely on their later join to filter
-    (they aggregate first, so that join sees one row per key, not every row).
-    """
-    keys = lookup.select(F.col(lookup_key).alias(key)).distinct()
-    if fits_broadcast(keys, max_rows):
-        return df.join(F.broadcast(keys), key, "left_semi")
-    return df

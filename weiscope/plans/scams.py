@@ -14,26 +14,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.functions import exact_sum, month_labelled, utc_month_start
-from weiscope.operators.joins import DEFAULT_BROADCAST_ROWS, keep_keys_in, sized_broadcast
+from weiscope.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from weiscope.operators.topk import top_k
 
 
-def _nonzero_transfers(tx: DataFrame, scams: DataFrame, *extra: str, broadcast_rows: int) -> DataFrame:
-    """Non-zero transfers to listed addresses (when the list is small enough to
-    broadcast; otherwise all non-zero transfers, filtered by the later join)."""
-    transfers = tx.select("to_address", "value", *extra).where(
-        F.col("value").isNotNull() & (F.col("value") != 0) & F.col("to_address").isNotNull()
-    )
-    return keep_keys_in(transfers, "to_address", scams, "address", broadcast_rows)
+class _ScamList:
+    """The scam list, with one size check shared by every join of a job: a list
+    of at most `broadcast_rows` rows is broadcast (and so are its distinct
+    addresses); a larger one is joined by shuffle after the transfers have been
+    aggregated per recipient."""
+
+    def __init__(self, scams: DataFrame, broadcast_rows: int):
+        self.scams = scams
+        self.small = fits_broadcast(scams, broadcast_rows)
+
+    def _shipped(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
 
+    def listings(self, *columns: str) -> DataFrame:
+        return self._shipped(self.scams.select(F.col("address").alias("to_address"), *columns))
 
-def _listings(scams: DataFrame) -> DataFrame:
-    return scams.select(F.col("address").alias("to_address"), "category", "status")
+    def nonzero_transfers(self, tx: DataFrame, *extra: str) -> DataFrame:
+        """Non-zero transfers, cut down to listed recipients where each task reads
+        them when the list is small; otherwise the later join does the filtering."""
+        transfers = tx.select("to_address", "value", *extra).where(
+            F.col("value").isNotNull() & (F.col("value") != 0) & F.col("to_address").isNotNull()
+        )
+        if self.small:
+            return transfers.join(self.listings().distinct(), "to_address", "left_semi")
+        return transfers
 
 
-def _per_recipient(tx: DataFrame, scams: DataFrame, broadcast_rows: int) -> DataFrame:
+def _per_recipient(tx: DataFrame, listed: _ScamList) -> DataFrame:
     return (
-        _nonzero_transfers(tx, scams, "gas", broadcast_rows=broadcast_rows)
+        listed.nonzero_transfers(tx, "gas")
         .where(F.col("gas").isNotNull())
         .groupBy("to_address")
         .agg(exact_sum("gas").alias("_gas"), F.sum("value").alias("_value"))
@@ -43,9 +57,8 @@ def _per_recipient(tx: DataFrame, scams: DataFrame, broadcast_rows: int) -> Data
 def scam_totals_by_status(tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Gas and exact value of non-zero transfers to listed addresses, per category
     and listing status, sorted by both (null status first)."""
-    matched = _per_recipient(tx, scams, broadcast_rows).join(
-        sized_broadcast(_listings(scams), broadcast_rows), "to_address", "inner"
-    )
+    listed = _ScamList(scams, broadcast_rows)
+    matched = _per_recipient(tx, listed).join(listed.listings("category", "status"), "to_address", "inner")
     return (
         matched.groupBy("category", "status")
         .agg(F.sum("_gas").cast("bigint").alias("total_gas"), F.sum("_value").alias("total_value"))
@@ -81,13 +94,14 @@ GROUP BY 1
 @month_labelled
 def scam_monthly_value(tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Matches and exact value per UTC month and scam category."""
+    listed = _ScamList(scams, broadcast_rows)
     per_month = (
-        _nonzero_transfers(tx, scams, "gas", "block_timestamp", broadcast_rows=broadcast_rows)
+        listed.nonzero_transfers(tx, "gas", "block_timestamp")
         .where(F.col("gas").isNotNull() & F.col("block_timestamp").isNotNull())
         .groupBy("to_address", utc_month_start("block_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_value"))
     )
-    matched = per_month.join(sized_broadcast(_listings(scams), broadcast_rows), "to_address", "inner")
+    matched = per_month.join(listed.listings("category"), "to_address", "inner")
     return matched.groupBy("month", "category").agg(
         F.sum("_n").alias("matches"), F.sum("_value").alias("total_value")
     )
@@ -106,12 +120,12 @@ def scam_top_addresses(
     tx: DataFrame, scams: DataFrame, k: int = 10, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """The k listed addresses (each once) that received the most non-zero value."""
-    listed = scams.select(F.col("address").alias("to_address")).distinct()
+    listed = _ScamList(scams, broadcast_rows)
     per_address = (
-        _nonzero_transfers(tx, scams, broadcast_rows=broadcast_rows)
+        listed.nonzero_transfers(tx)
         .groupBy("to_address")
         .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("value").alias("total_value"))
-        .join(sized_broadcast(listed, broadcast_rows), "to_address", "left_semi")
+        .join(listed.listings(), "to_address", "left_semi")
         .select(F.col("to_address").alias("address"), "tx_count", "total_value")
     )
     return top_k(per_address, "total_value", ["address"], k)
@@ -127,14 +141,10 @@ GROUP BY 1 ORDER BY total_value DESC, address LIMIT 10
 
 def scam_sender_counts(tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Distinct senders of non-zero value to listed addresses, per scam category."""
-    categories = scams.select(F.col("address").alias("to_address"), "category").distinct()
-    pairs = (
-        _nonzero_transfers(tx, scams, "from_address", broadcast_rows=broadcast_rows)
-        .select("to_address", "from_address")
-        .distinct()
-    )
+    listed = _ScamList(scams, broadcast_rows)
+    pairs = listed.nonzero_transfers(tx, "from_address").select("to_address", "from_address").distinct()
     return (
-        pairs.join(sized_broadcast(categories, broadcast_rows), "to_address", "inner")
+        pairs.join(listed.listings("category").distinct(), "to_address", "inner")
         .select("category", "from_address")
         .distinct()
         .groupBy("category")
