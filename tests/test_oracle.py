@@ -43,6 +43,8 @@ CASES = [
     ("contract_first_payment_delay", rankings.CONTRACT_FIRST_PAYMENT_DELAY_SQL),
     ("address_role_mix", activity.ADDRESS_ROLE_MIX_SQL),
     ("contract_value_retention", rankings.CONTRACT_VALUE_RETENTION_SQL),
+    ("miner_gas_limit_votes", blocks.MINER_GAS_LIMIT_VOTES_SQL),
+    ("dormant_address_revival", activity.DORMANT_ADDRESS_REVIVAL_SQL),
 ]
 
 

@@ -7,7 +7,7 @@ and the shuffle carries a handful of partial rows per task.  Sums of amounts are
 exact DECIMAL(38,0); means divide the exact sum by the count at the end.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weiscope.functions import (
@@ -334,3 +334,40 @@ SELECT month, count(*) FILTER (WHERE s = 1 AND r = 0) AS only_sending,
        count(*) FILTER (WHERE s = 1 AND r = 1) AS both
 FROM r GROUP BY month
 """
+
+
+@month_labelled
+def dormant_address_revival(tx: DataFrame, dormant_days: int = 180) -> DataFrame:
+    """Addresses that become active again after at least `dormant_days` quiet
+    days, per UTC month of the return: revivals, distinct revived addresses, and
+    the mean length of the quiet spell in days.
+
+    Activity is reduced to distinct (address, day) pairs first, so the per-address
+    ordering sees at most one row per calendar day, however busy the address is.
+    """
+    days = (
+        _named_address_sides(tx.where(_ts().isNotNull()))
+        .select("address", utc_day("block_timestamp").alias("day"))
+        .distinct()
+    )
+    ordered = Window.partitionBy("address").orderBy("day")
+    gaps = days.select("address", "day", F.datediff("day", F.lag("day").over(ordered)).alias("_quiet"))
+    revivals = gaps.where(F.col("_quiet") >= dormant_days)
+    return revivals.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("revivals"),
+        F.countDistinct("address").alias("addresses"),
+        F.avg(F.col("_quiet").cast("double")).alias("avg_quiet_days"),
+    )
+
+
+DORMANT_ADDRESS_REVIVAL_SQL = """
+WITH s AS (
+  SELECT from_address AS address, block_timestamp FROM transactions
+  UNION ALL SELECT to_address, block_timestamp FROM transactions),
+d AS (SELECT DISTINCT address, CAST(make_timestamp(block_timestamp * 1000000) AS DATE) AS day
+      FROM s WHERE address IS NOT NULL AND address <> '' AND block_timestamp IS NOT NULL),
+g AS (SELECT address, day, day - lag(day) OVER (PARTITION BY address ORDER BY day) AS quiet FROM d)
+SELECT strftime(day, '%Y-%m') AS month, count(*) AS revivals, count(DISTINCT address) AS addresses,
+       avg(CAST(quiet AS DOUBLE)) AS avg_quiet_days
+FROM g WHERE quiet >= 180 GROUP BY 1
+"""

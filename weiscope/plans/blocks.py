@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weiscope.functions import exact_sum, floor_div, month_labelled, utc_day, utc_month_start
+from weiscope.operators.sequence import with_predecessor
 from weiscope.operators.topk import top_k, top_k_per_group
 from weiscope.operators.windows import DEFAULT_FORKS, fork_label, in_any_window
 from weiscope.schemas import WEI
@@ -282,37 +283,16 @@ GROUP BY block_number
 def block_interval_stats(blocks: DataFrame, heights_per_range: int = 100_000) -> DataFrame:
     """Mean seconds between consecutive exported blocks, per UTC month of the later block.
 
-    The predecessor of each block is found without a global ordering: heights are
-    cut into ranges, and one window per range, ordered by height, sees each
-    block's predecessor (copies of a height are identical, so only the first copy
-    of each height is kept).  The first block of a range takes the last block of
-    the nearest lower non-empty range from a small table with one row per range.
+    Each block's predecessor (the next lower height present) is found per range
+    of `heights_per_range` heights, without ordering the whole chain in one task.
     """
-    heights = blocks.select(
-        "block_number", "block_timestamp", F.floor(F.col("block_number") / heights_per_range).alias("_range")
-    )
-    in_range = Window.partitionBy("_range").orderBy("block_number")
-    with_prev = (
-        heights.withColumn("_prev_number", F.lag("block_number").over(in_range))
-        .withColumn("_prev_ts", F.lag("block_timestamp").over(in_range))
-        .where(F.col("_prev_number").isNull() | (F.col("_prev_number") != F.col("block_number")))
-    )
-    # Last block of each range, then the last block of the range before it: one row per range.
-    range_ends = heights.groupBy("_range").agg(F.max(F.struct("block_number", "block_timestamp")).alias("_last"))
-    carried = range_ends.select(
-        "_range",
-        F.lag(F.col("_last.block_timestamp")).over(Window.orderBy("_range")).alias("_carry_ts"),
-    )
-    intervals = (
-        with_prev.join(carried, "_range", "left")
-        .select(
-            "block_timestamp",
-            (F.col("block_timestamp") - F.coalesce("_prev_ts", "_carry_ts")).alias("_interval"),
-        )
-        .where(F.col("_interval").isNotNull())
-    )
-    return intervals.groupBy(utc_month_start("block_timestamp").alias("month")).agg(
-        F.count(F.lit(1)).alias("blocks"), F.avg(F.col("_interval").cast("double")).alias("avg_interval")
+    intervals = with_predecessor(
+        blocks.select("block_number", "block_timestamp"), "block_number", ["block_timestamp"], heights_per_range
+    ).select("block_timestamp", (F.col("block_timestamp") - F.col("prev_block_timestamp")).alias("_interval"))
+    return (
+        intervals.where(F.col("_interval").isNotNull())
+        .groupBy(utc_month_start("block_timestamp").alias("month"))
+        .agg(F.count(F.lit(1)).alias("blocks"), F.avg(F.col("_interval").cast("double")).alias("avg_interval"))
     )
 
 
@@ -388,3 +368,34 @@ SELECT month, sum(n) AS blocks, count(*) AS miners,
        sum(n * n) / (CAST(sum(n) AS DOUBLE) * sum(n)) AS hhi
 FROM r GROUP BY month
 """
+
+
+@month_labelled
+def miner_gas_limit_votes(blocks: DataFrame, heights_per_range: int = 100_000) -> DataFrame:
+    """How miners move the block gas limit: per UTC month and miner, blocks
+    mined, how many raised or lowered the gas limit against the previous exported
+    block, and the mean change.  Blocks whose predecessor is missing from the
+    export compare with the next lower height present."""
+    steps = with_predecessor(
+        blocks.select("block_number", "miner", "gas_limit", "block_timestamp"),
+        "block_number",
+        ["miner", "gas_limit", "block_timestamp"],
+        heights_per_range,
+    ).where(F.col("prev_gas_limit").isNotNull())
+    change = F.col("gas_limit") - F.col("prev_gas_limit")
+    return steps.groupBy(utc_month_start("block_timestamp").alias("month"), "miner").agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.count(F.when(change > 0, 1)).alias("raised"),
+        F.count(F.when(change < 0, 1)).alias("lowered"),
+        F.avg(change.cast("double")).alias("avg_change"),
+    )
+
+
+MINER_GAS_LIMIT_VOTES_SQL = """
+WITH h AS (SELECT DISTINCT block_number, miner, gas_limit, block_timestamp FROM blocks),
+s AS (SELECT *, gas_limit - lag(gas_limit) OVER (ORDER BY block_number) AS change FROM h)
+SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month, miner, count(*) AS blocks,
+       count(*) FILTER (WHERE change > 0) AS raised, count(*) FILTER (WHERE change < 0) AS lowered,
+       avg(CAST(change AS DOUBLE)) AS avg_change
+FROM s WHERE change IS NOT NULL GROUP BY 1, 2
+"""

@@ -490,3 +490,13 @@ def address_role_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contract_value_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per contract: value received, value sent on, and the share it retained."""
     return rankings.contract_value_retention(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def miner_gas_limit_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month and miner: blocks, gas-limit raises and cuts against the previous block, mean change."""
+    return blocks.miner_gas_limit_votes(_blocks(spark, tables_dir))
+
+
+def dormant_address_revival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: addresses active again after 180 or more quiet days, and their quiet spells."""
+    return activity.dormant_address_revival(_tx(spark, tables_dir))
