@@ -453,10 +453,22 @@ def stream_daily_gas_price_watermark(spark: SparkSession, tables_dir: str) -> Da
 
 
 def scam_address_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scam-likelihood score for every address from its behaviour, trained on the scam list; written
-    as a table."""
-    scored = models.scam_address_classifier(_tx(spark, tables_dir), _scams(spark, tables_dir))
-    return save_result(scored, "scam_address_scores")
+    """Scam-likelihood score for every address from its behaviour, trained on the
+    scam list; writes the scores and a one-row table of held-out metrics."""
+    scored = save_result(
+        models.scam_address_classifier(_tx(spark, tables_dir), _scams(spark, tables_dir)), "scam_address_scores"
+    )
+    counts = scored.where(F.col("split") == "test").agg(
+        F.count(F.lit(1)).alias("test_addresses"), F.sum("is_scam").alias("test_scams")
+    )
+    has_both_classes = counts.first()
+    auc = (
+        models.held_out_auc(scored)
+        if has_both_classes["test_scams"] and has_both_classes["test_scams"] < has_both_classes["test_addresses"]
+        else None
+    )
+    save_result(counts.withColumn("held_out_auc", F.lit(auc).cast("double")), "scam_address_classifier_metrics")
+    return scored
 
 
 def gas_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
