@@ -110,3 +110,47 @@ def test_scam_list_is_broadcast_and_fork_windows_reach_the_scan(spark, sf001):
     assert "BroadcastExchange" in _plan(scams.scam_totals_by_status(tx, sc))
     plan = _plan(forks.fork_daily_gas_price(tx))
     assert "PushedFilters: [IsNotNull(gas_price), Or(And(GreaterThan(block_timestamp,1476144000)" in plan
+
+
+def _raw_shuffles(df) -> list[str]:
+    """Children of hash shuffles that are not aggregations: raw rows moved by key."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    raw = []
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(" in line:
+            child = lines[i + 1].strip().lstrip(":+- ").strip()
+            if not child.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate")):
+                raw.append(child)
+    return raw
+
+
+def test_no_raw_rows_are_shuffled_by_key(spark, sf001):
+    """With broadcasts off, as for tables too large to broadcast, every hash
+    shuffle of these jobs carries partial aggregates, so a hot recipient, sender,
+    block or group of copies collapses inside each task first."""
+    tx, bl, co, sc = _tables(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = rankings.top_contracts(tx, co, 3).select("address")
+        plans = {
+            "top_contracts": rankings.top_contracts(tx, co),
+            "top_contracts_joined": rankings.top_contracts_joined(tx, co),
+            "top_contracts_by_tx_count": rankings.top_contracts_by_tx_count(tx, co),
+            "unpaid_contracts": rankings.unpaid_contracts(tx, co),
+            "recipient_value_totals": rankings.recipient_value_totals(tx),
+            "top_senders": rankings.top_senders(tx),
+            "contract_value_retention": rankings.contract_value_retention(tx, co),
+            "token_contract_monthly_activity": rankings.token_contract_monthly_activity(tx, co, broadcast_rows=0),
+            "scam_sender_counts": scams.scam_sender_counts(tx, sc, broadcast_rows=0),
+            "address_activity_span": activity.address_activity_span(tx),
+            "monthly_new_addresses": activity.monthly_new_addresses(tx),
+            "dormant_address_revival": activity.dormant_address_revival(tx),
+            "block_tx_count_reconciliation": blocks.block_tx_count_reconciliation(bl, tx),
+            "orphan_transactions": blocks.orphan_transactions(tx, bl),
+            "monthly_contract_block_stats": blocks.monthly_contract_block_stats(bl, co),
+            "contract_monthly_difficulty": blocks.contract_monthly_difficulty(tx, bl, chosen),
+        }
+        for name, df in plans.items():
+            assert _raw_shuffles(df) == [], name
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -22,9 +22,11 @@ def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> Da
     up front, so repeated transfers change nothing.  Small frontiers are
     broadcast to the edge partitions by adaptive execution.
     """
-    # Partition the edges by sender once and keep them: every round then shuffles
-    # only the frontier to meet its out-edges, never the edge table again.
-    links = edges.select("src", "dst").repartition("src").distinct().persist()
+    # Remove repeated transfers first (partial aggregation collapses them inside
+    # each task, so a busy sender's raw rows never meet in one task), then
+    # partition the distinct edges by sender once and keep them: every round
+    # shuffles only the frontier to meet its out-edges, never the edge table again.
+    links = edges.select("src", "dst").distinct().repartition("src").persist()
     try:
         reached = checkpointed(sources.select("address").distinct().withColumn("hops", F.lit(0)))
         frontier = reached

@@ -181,30 +181,50 @@ GROUP BY 1
 """
 
 
+# Chosen address lists up to this size become a literal filter on the scan.
+MAX_LITERAL_ADDRESSES = 10_000
+
+
 @month_labelled
 def contract_monthly_difficulty(tx: DataFrame, blocks: DataFrame, addresses: DataFrame) -> DataFrame:
     """For chosen recipient addresses (a one-column DataFrame `address`), the exact
     total difficulty of the blocks holding their incoming transactions, per UTC
     month of the block.  All addresses are handled in one pass.
 
-    Transactions are counted per (address, block number) before the join, so a
-    chosen address with a huge share of all transfers adds one row per block, and
-    a block's difficulty is weighted by that count.
+    A list of up to MAX_LITERAL_ADDRESSES addresses is fetched and applied as a
+    literal filter, which the Parquet scan evaluates; a longer one is applied by a
+    join after the transfers are counted.  Transfers are counted per (address,
+    block number) and block rows per height (with their number of copies) before
+    the two meet, so neither a chosen address with a huge share of all transfers
+    nor a heavily repeated block row concentrates in one task; each pair's
+    difficulty is weighted by both counts.
     """
-    chosen = addresses.select(F.col("address").alias("to_address")).distinct()
-    per_block = (
-        tx.select("to_address", "block_number")
-        .join(chosen, "to_address", "left_semi")
-        .groupBy("to_address", "block_number")
-        .agg(F.count(F.lit(1)).alias("_tx"))
-    )
-    valid = blocks.select("block_number", "difficulty", "gas_used", "block_timestamp").where(
-        F.col("difficulty").isNotNull() & F.col("gas_used").isNotNull() & F.col("block_timestamp").isNotNull()
+    chosen = addresses.select("address").distinct().limit(MAX_LITERAL_ADDRESSES + 1).collect()
+    transfers = tx.select("to_address", "block_number")
+    if len(chosen) <= MAX_LITERAL_ADDRESSES:
+        transfers = transfers.where(F.col("to_address").isin([r.address for r in chosen if r.address is not None]))
+        per_block = transfers.groupBy("to_address", "block_number").agg(F.count(F.lit(1)).alias("_tx"))
+    else:
+        per_block = (
+            transfers.groupBy("to_address", "block_number")
+            .agg(F.count(F.lit(1)).alias("_tx"))
+            .join(addresses.select(F.col("address").alias("to_address")).distinct(), "to_address", "left_semi")
+        )
+    heights = (
+        blocks.where(
+            F.col("difficulty").isNotNull() & F.col("gas_used").isNotNull() & F.col("block_timestamp").isNotNull()
+        )
+        .groupBy("block_number")
+        .agg(
+            F.first("difficulty").alias("difficulty"),
+            F.first("block_timestamp").alias("block_timestamp"),
+            F.count(F.lit(1)).alias("_copies"),
+        )
     )
     return (
-        per_block.join(valid, "block_number", "inner")
+        per_block.join(heights, "block_number", "inner")
         .groupBy(F.col("to_address").alias("address"), utc_month_start("block_timestamp").alias("month"))
-        .agg(F.sum(F.col("difficulty") * F.col("_tx")).alias("total_difficulty"))
+        .agg(F.sum(F.col("difficulty") * (F.col("_tx") * F.col("_copies"))).alias("total_difficulty"))
     )
 
 
@@ -227,15 +247,10 @@ def block_tx_count_reconciliation(blocks: DataFrame, tx: DataFrame) -> DataFrame
     """Blocks whose recorded transaction count differs from the number of distinct
     exported transaction rows pointing at them (0 included)."""
     recorded = distinct_blocks(blocks, "transaction_count")
-    # Copies of a row share its block number, so hashing rows by block number
-    # alone lets one shuffle serve the de-duplication, the count per block and
-    # the join with the blocks (a block holds at most a few thousand rows).
-    found = (
-        tx.repartition("block_number")
-        .distinct()
-        .groupBy("block_number")
-        .agg(F.count(F.lit(1)).alias("found"))
-    )
+    # De-duplicate first: partial aggregation collapses copies of a row inside
+    # each task, so even a row repeated a huge number of times never reaches one
+    # task as a whole; the distinct rows are then counted per block.
+    found = tx.distinct().groupBy("block_number").agg(F.count(F.lit(1)).alias("found"))
     return (
         recorded.join(found, "block_number", "left")
         .select(

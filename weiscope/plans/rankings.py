@@ -9,7 +9,6 @@ TakeOrderedAndProject; per-month top-k gets a partial per-group limit.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weiscope.functions import month_labelled, utc_month_start
 from weiscope.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
@@ -311,23 +310,16 @@ def contract_first_payment_delay(tx: DataFrame, contracts: DataFrame) -> DataFra
     nearest-rank median delay in seconds (negative when the address was funded
     before the contract was created at it).
     """
-    listing = T.StructType([T.StructField("block_number", T.LongType()), T.StructField("block_timestamp", T.LongType())])
-    payments = tx.where((F.col("value") > 0) & F.col("block_timestamp").isNotNull()).select(
-        F.col("to_address").alias("address"),
-        F.col("block_timestamp").alias("_paid"),
-        F.lit(None).cast(listing).alias("_listing"),
-    )
-    listings = contracts.select(
-        "address", F.lit(None).cast("bigint").alias("_paid"), F.struct("block_number", "block_timestamp").alias("_listing")
-    )
-    # One aggregation per address gives both the earliest listing and the first payment.
-    per_contract = (
-        payments.unionByName(listings)
-        .groupBy("address")
-        .agg(F.min("_paid").alias("paid"), F.min("_listing").alias("_first"))
-        .where(F.col("_first").isNotNull())
-        .select(F.col("_first.block_timestamp").alias("created"), "paid")
+    # Two grouped aggregations, one row per address each, joined: the transfer
+    # side is a hash aggregation with partial sums, so a busy recipient collapses
+    # inside each task before the shuffle.
+    created = contract_registry(contracts).select("address", F.col("first_timestamp").alias("created"))
+    first_paid = (
+        tx.where((F.col("value") > 0) & F.col("block_timestamp").isNotNull())
+        .groupBy(F.col("to_address").alias("address"))
+        .agg(F.min("block_timestamp").alias("paid"))
     )
+    per_contract = created.join(first_paid, "address", "left")
     joined = per_contract.select(
         utc_month_start("created").alias("month"), (F.col("paid") - F.col("created")).alias("delay")
     )
