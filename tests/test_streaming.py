@@ -122,3 +122,14 @@ def test_watermark_closes_days_and_drops_late_rows(spark):
     assert ("2018-01-01", 15, 2) in got
     assert ("2018-01-02", 40, 1) in got
     assert all(d < "2018-01-05" for d, _, _ in got)
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf001):
+    """A tables folder whose transactions table is a directory of part files."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="folder-tables-"), "tables")
+    for name in ("transactions", "scams", "export_lines"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = jobs.stream_monthly_transaction_count(spark, folder)
+    assert_same_rows(got.collect(), duck(sf001).execute(activity.MONTHLY_TRANSACTION_COUNT_SQL).fetchall())
+    lines = jobs.stream_line_ingest(spark, folder)
+    assert_same_rows(lines.collect(), duck(sf001).execute(export_lines.INGEST_TRANSACTION_LINES_SQL).fetchall())

@@ -6,13 +6,15 @@ rewritten tables) write it under the results root (see `weiscope.sources.writers
 and return the table as read back.
 """
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weiscope.plans import activity, approx, blocks, forks, graphs, maintenance, models, rankings, scams
 from weiscope import streaming
-from weiscope.sources import export_lines, new_result_path, read_table, save_result
+from weiscope.plans import activity, approx, blocks, forks, graphs, maintenance, models, rankings, scams
+from weiscope.sources import export_lines, new_result_path, read_table, save_result, table_path
 from weiscope.streaming.io import new_checkpoint_path
 
 
@@ -400,6 +402,16 @@ def approx_heavy_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
 # present are consumed, then returns the result table.
 
 
+def _stream_source(tables_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream one table from: the table's own
+    folder when it is a directory of part files, else the tables folder filtered
+    to the table's single file."""
+    path = table_path(tables_dir, table)
+    if "://" in path or os.path.isdir(path):
+        return path, None
+    return tables_dir, os.path.basename(path)
+
+
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return new_result_path(spark, name), new_checkpoint_path(spark, name)
 
@@ -413,23 +425,24 @@ def _run(query) -> None:
 def stream_monthly_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly transaction counts kept by a restartable stream over the transactions."""
     output, checkpoint = _stream_paths(spark, "stream_monthly_transaction_count")
-    _run(streaming.start_monthly_transaction_count(spark, tables_dir, output, checkpoint, "transactions.parquet"))
+    source, glob = _stream_source(tables_dir, "transactions")
+    _run(streaming.start_monthly_transaction_count(spark, source, output, checkpoint, glob))
     return streaming.read_monthly_transaction_count(spark, output)
 
 
 def stream_recipient_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-recipient running totals kept by a restartable stream over the transactions."""
     output, checkpoint = _stream_paths(spark, "stream_recipient_totals")
-    _run(streaming.start_recipient_totals(spark, tables_dir, output, checkpoint, "transactions.parquet"))
+    source, glob = _stream_source(tables_dir, "transactions")
+    _run(streaming.start_recipient_totals(spark, source, output, checkpoint, glob))
     return streaming.read_recipient_totals(spark, output)
 
 
 def stream_scam_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for non-zero transfers to scam addresses, appended exactly once by a stream."""
     output, checkpoint = _stream_paths(spark, "stream_scam_transfers")
-    query = streaming.start_scam_transfers(
-        spark, tables_dir, _scams(spark, tables_dir), output, checkpoint, "transactions.parquet"
-    )
+    source, glob = _stream_source(tables_dir, "transactions")
+    query = streaming.start_scam_transfers(spark, source, _scams(spark, tables_dir), output, checkpoint, glob)
     _run(query)
     return streaming.read_scam_transfers(spark, output)
 
@@ -438,14 +451,16 @@ def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction lines parsed by a restartable stream into the typed table and the quarantine."""
     typed, checkpoint = _stream_paths(spark, "stream_line_ingest")
     quarantine = new_result_path(spark, "stream_line_quarantine")
-    _run(streaming.start_line_ingest(spark, tables_dir, typed, quarantine, checkpoint, "export_lines.parquet"))
+    source, glob = _stream_source(tables_dir, "export_lines")
+    _run(streaming.start_line_ingest(spark, source, typed, quarantine, checkpoint, glob))
     return streaming.read_line_ingest(spark, typed)
 
 
 def stream_daily_gas_price_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily floored mean gas price from a stream that closes days after one day of lateness."""
     output, checkpoint = _stream_paths(spark, "stream_daily_gas_price_watermark")
-    _run(streaming.start_daily_gas_price_watermark(spark, tables_dir, output, checkpoint, file_glob="transactions.parquet"))
+    source, glob = _stream_source(tables_dir, "transactions")
+    _run(streaming.start_daily_gas_price_watermark(spark, source, output, checkpoint, file_glob=glob))
     return streaming.read_daily_gas_price_watermark(spark, output)
 
 
