@@ -118,3 +118,13 @@ def test_quantiles_split_across_slices(spark):
     for g in "abc":
         values = [v for k, v in rows if k == g]
         assert got[g] == (exact(values, 0.5), exact(values, 0.9), exact(values, 0.1))
+
+
+def test_recommended_settings_scale_with_input():
+    from weiscope.settings import recommended_settings
+
+    small = recommended_settings(10 << 20, cores=8)
+    huge = recommended_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(huge["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
