@@ -1,10 +1,14 @@
 """Chain activity over time: counts, value moved, gas prices and addresses per
 UTC month or day.
 
-All of these are one scan of the transactions plus a grouped aggregation.  The
-group key (a month or a day) has few values, so each task pre-aggregates its rows
-and the shuffle carries a handful of partial rows per task.  Sums of amounts are
-exact DECIMAL(38,0); means divide the exact sum by the count at the end.
+The monthly and daily series are one scan of the transactions plus a grouped
+aggregation on a month-start date or a day; each task pre-aggregates its rows,
+so the shuffle carries a handful of partial rows per task, and the 'yyyy-MM'
+label is formatted only for the aggregated rows.  Address-level jobs (activity
+spans, new addresses, role mix, revivals) see each transaction once per side and
+aggregate per address, which partial aggregation keeps skew-free.  Sums of
+amounts are exact DECIMAL(38,0); means divide the exact sum by the count at the
+end.
 """
 
 from pyspark.sql import DataFrame, Window
