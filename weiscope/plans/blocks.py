@@ -2,9 +2,11 @@
 between the blocks and transactions exports, and block timing.
 
 Rows of one block height are identical copies in the export; jobs that need one
-row per height drop the copies with a grouped aggregation keyed by height.
-Joins between blocks and transactions or contracts join pre-aggregated counts
-per block number, never raw transfer rows, so a busy recipient cannot skew them.
+row per height drop the copies with a grouped aggregation keyed by height, which
+collapses copies inside each task.  Blocks meet transactions or contracts only
+as aggregates per block number (or in one tagged aggregation per height), never
+as raw rows, so neither a busy recipient nor a much-repeated row skews them.
+Orderings along the chain use per-range windows, never one global window.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -1,10 +1,12 @@
 """Who receives and sends the most, and how contracts rank.
 
-Every ranking aggregates per address first and joins afterwards.  Partial
-aggregation collapses a hot recipient (one exchange contract takes about a tenth
-of all transfers) inside each task, so no join ever sees raw transactions keyed
-by address and no task receives a hot key's rows.  Top-k is a bounded
-TakeOrderedAndProject; per-month top-k gets a partial per-group limit.
+Every ranking aggregates per address before anything meets by address.
+Contract rankings put transfers and contract listings in one tagged bag and
+aggregate it once per address, which replaces a join; the rest join per-address
+aggregates.  Partial aggregation collapses a hot recipient (one exchange contract
+takes about a tenth of all transfers) inside each task, so no task receives a
+hot key's rows.  Top-k is a bounded TakeOrderedAndProject; per-month top-k gets a
+partial per-group limit.
 """
 
 from pyspark.sql import DataFrame
