@@ -31,9 +31,10 @@ def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> Da
         reached = checkpointed(sources.select("address").distinct().withColumn("hops", F.lit(0)))
         frontier = reached
         for hop in range(1, max_hops + 1):
+            # Edges on the streamed side: a sort-merge join buffers only the
+            # frontier's single row per address, never a busy sender's edges.
             step = (
-                frontier.select(F.col("address").alias("src"))
-                .join(links, "src")
+                links.join(frontier.select(F.col("address").alias("src")), "src")
                 .select(F.col("dst").alias("address"))
                 .distinct()
                 .join(reached, "address", "left_anti")
