@@ -27,6 +27,7 @@ def _job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen job and print its result."""
     parser = argparse.ArgumentParser(prog="weiscope", description="Run a ledger analytics job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding transactions.parquet, blocks.parquet, ...")

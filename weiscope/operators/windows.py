@@ -17,6 +17,8 @@ from weiscope.functions.calendar import midnight_epoch, parse_utc_offset
 
 
 class Fork(NamedTuple):
+    """A protocol fork: the date of its block and its name."""
+
     date: dt.date
     name: str
 

@@ -30,6 +30,7 @@ def write_transactions_by_month(tx: DataFrame, path: str) -> DataFrame:
 
 
 def read_transactions_by_month(spark, path: str) -> DataFrame:
+    """The month-partitioned transactions table at `path`, with its `month` column."""
     schema = T.StructType(TRANSACTIONS.fields + [T.StructField("month", T.StringType())])
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -84,6 +85,7 @@ def create_blocks_table(blocks: DataFrame, path: str) -> None:
 
 
 def read_blocks_table(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks table at `path`, with its `height_range` partition column."""
     schema = T.StructType(BLOCKS.fields + [T.StructField("height_range", T.LongType())])
     return spark.read.schema(schema).parquet(path)
 

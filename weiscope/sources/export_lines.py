@@ -34,6 +34,7 @@ FIELD_COUNTS = {kind: len(layout) for kind, layout in LINE_LAYOUTS.items()}
 
 
 def folder_prefix(kind: str) -> str:
+    """Path prefix of the landing folder of one export kind."""
     return f"landing/{kind}/"
 
 
@@ -93,10 +94,12 @@ def number_failed(kind: str) -> Column:
 
 
 def accepted_rows(classified: DataFrame, kind: str) -> DataFrame:
+    """Typed rows of the accepted lines, keyed by (path, line_no)."""
     return classified.where(F.col("_status") == "accepted").select("path", "line_no", *typed_columns(kind))
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Refused lines, unchanged, with the reason: 'header' or 'field_count'."""
     return classified.where(F.col("_status") != "accepted").select(
         "path", "line_no", "line", F.col("_status").alias("reason")
     )

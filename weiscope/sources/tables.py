@@ -11,6 +11,7 @@ from weiscope.schemas import TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table `name` under `tables_dir`: a Parquet file or folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

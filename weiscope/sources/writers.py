@@ -15,11 +15,13 @@ RESULTS_DIR_CONF = "spark.weiscope.results.dir"
 
 
 def results_root(spark: SparkSession) -> str:
+    """Folder under which result tables are written (see the module description)."""
     root = spark.conf.get(RESULTS_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
 def new_result_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of result `name`; never an existing one."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{results_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 

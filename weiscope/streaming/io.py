@@ -36,6 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_checkpoint_path(spark: SparkSession, name: str) -> str:
+    """A fresh checkpoint folder for a stream run under the session's checkpoint folder."""
     return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -64,6 +64,7 @@ def start_monthly_transaction_count(
 
 
 def read_monthly_transaction_count(spark: SparkSession, output: str) -> DataFrame:
+    """Current monthly counts: the newest row per month in the output."""
     return read_latest(spark, output, MONTHLY_COUNT_SCHEMA, ["month"])
 
 
@@ -86,6 +87,7 @@ def start_recipient_totals(
 
 
 def read_recipient_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Current totals: the newest row per recipient in the output."""
     return read_latest(spark, output, RECIPIENT_TOTALS_SCHEMA, ["to_address"])
 
 
@@ -113,6 +115,7 @@ SCAM_ALERT_SCHEMA = T.StructType(
 
 
 def read_scam_transfers(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts committed to the file sink so far."""
     return spark.read.schema(SCAM_ALERT_SCHEMA).parquet(output)
 
 
@@ -143,6 +146,7 @@ TYPED_TRANSACTION_LINES_SCHEMA = T.StructType(
 
 
 def read_line_ingest(spark: SparkSession, typed_output: str) -> DataFrame:
+    """All typed transaction rows the line-ingest stream has written."""
     return read_batches(spark, typed_output, TYPED_TRANSACTION_LINES_SCHEMA).drop("_batch")
 
 
@@ -179,6 +183,7 @@ DAILY_GAS_PRICE_SCHEMA = T.StructType(
 
 
 def read_daily_gas_price_watermark(spark: SparkSession, output: str) -> DataFrame:
+    """The days closed so far, with their floored mean gas price."""
     return spark.read.schema(DAILY_GAS_PRICE_SCHEMA).parquet(output)
 
 
