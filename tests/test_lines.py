@@ -100,3 +100,16 @@ def test_number_fields_are_strict(spark):
     assert (got[2].value, got[2].gas, got[2].gas_price, got[2].block_timestamp) == (None, None, None, None)
     assert (got[3].value, got[3].gas, got[3].gas_price, got[3].block_timestamp) == (None, None, None, 1)
     assert sorted((r.line_no, r.reason) for r in rejected.collect()) == [(4, "header"), (5, "field_count")]
+
+
+def test_one_pass_ingest_writes_both_tables(spark, odd):
+    import os
+    import tempfile
+
+    lines = spark.read.parquet(f"{odd}/export_lines.parquet")
+    path = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "blocks")
+    typed, quarantined = el.write_ingested(lines, "blocks", path)
+    accepted, rejected = el.ingest_lines(lines, "blocks")
+    assert_same_rows(typed.collect(), accepted.collect())
+    assert_same_rows(quarantined.collect(), rejected.collect())
+    assert {"outcome=accepted", "outcome=quarantine"} <= set(os.listdir(path))

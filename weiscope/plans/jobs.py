@@ -8,7 +8,6 @@ and return the table as read back.
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -288,15 +287,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    """Parse one export kind; write accepted rows and the quarantine; return the accepted table."""
-    # Both outputs come from one parse of the lines: kept in memory and on disk,
-    # and recomputed from the files if an executor holding them is lost.
-    classified = export_lines.classify_lines(_lines(spark, tables_dir), kind).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        save_result(export_lines.rejected_rows(classified), f"quarantine_{kind}")
-        return save_result(export_lines.accepted_rows(classified, kind), f"ingested_{kind}")
-    finally:
-        classified.unpersist()
+    """Parse one export kind; write the typed table and the quarantine in one
+    pass (see `export_lines.write_ingested`); return the typed table."""
+    typed, _ = export_lines.write_ingested(_lines(spark, tables_dir), kind, new_result_path(spark, f"ingested_{kind}"))
+    return typed
 
 
 def ingest_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

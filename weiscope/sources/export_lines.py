@@ -111,6 +111,36 @@ def ingest_lines(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     return accepted_rows(classified, kind), rejected_rows(classified)
 
 
+def write_ingested(lines: DataFrame, kind: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse one export kind and write the typed rows and the quarantine in one pass.
+
+    Both go to `path`, split by outcome into `outcome=accepted` (the typed table)
+    and `outcome=quarantine` (refused lines with their reason); each folder is a
+    Parquet table of its own.  One scan and one parse serve both, with nothing
+    cached.  Returns (typed rows, quarantined lines) as read back.
+    """
+    classified = classify_lines(lines, kind)
+    accepted = F.col("_status") == "accepted"
+    layout = LINE_LAYOUTS[kind]
+    names = [name for _, name, _ in layout]
+    combined = classified.select(
+        "path",
+        "line_no",
+        *[
+            F.when(accepted, _parse_field(F.get(F.col("_fields"), i), dtype)).alias(name)
+            for i, (_, name, dtype) in enumerate(layout)
+        ],
+        F.when(~accepted, F.col("line")).alias("line"),
+        F.when(~accepted, F.col("_status")).alias("reason"),
+        F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    combined.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    stored = lines.sparkSession.read.schema(combined.schema).parquet(path)
+    typed_rows = stored.where(F.col("outcome") == "accepted").select("path", "line_no", *names)
+    quarantined = stored.where(F.col("outcome") == "quarantine").select("path", "line_no", "line", "reason")
+    return typed_rows, quarantined
+
+
 def _per_kind(values: dict) -> Column:
     """A when-chain over `_kind` picking the value given for each kind."""
     out = None
