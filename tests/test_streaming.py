@@ -133,3 +133,20 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, sf001):
     assert_same_rows(got.collect(), duck(sf001).execute(activity.MONTHLY_TRANSACTION_COUNT_SQL).fetchall())
     lines = jobs.stream_line_ingest(spark, folder)
     assert_same_rows(lines.collect(), duck(sf001).execute(export_lines.INGEST_TRANSACTION_LINES_SQL).fetchall())
+
+
+def test_compacted_totals_continue_after_restart(spark, sf001, split_source):
+    from weiscope.streaming.io import compact_batches, read_batches
+    from weiscope.streaming.jobs import RECIPIENT_TOTALS_SCHEMA
+
+    staged, files = split_source
+    inbox, out, ck = (tempfile.mkdtemp(prefix=p) for p in ("inbox-", "out-", "ck-"))
+    compacted = os.path.join(tempfile.mkdtemp(prefix="compacted-"), "totals")
+    _feed(staged, files[:3], inbox)
+    streaming.start_recipient_totals(spark, inbox, out, ck, max_files_per_trigger=1).awaitTermination()
+    compact_batches(spark, out, compacted, RECIPIENT_TOTALS_SCHEMA, ["to_address"])
+    assert read_batches(spark, compacted, RECIPIENT_TOTALS_SCHEMA).select("_batch").distinct().count() == 1
+    _feed(staged, files[3:], inbox)
+    streaming.start_recipient_totals(spark, inbox, compacted, ck, max_files_per_trigger=1).awaitTermination()
+    expected = duck(sf001).execute(rankings.RECIPIENT_VALUE_TOTALS_SQL).fetchall()
+    assert_same_rows(streaming.read_recipient_totals(spark, compacted).collect(), expected)

@@ -91,3 +91,19 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list
         .agg(newest)
         .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
     )
+
+
+def compact_batches(spark: SparkSession, source: str, target: str, schema: T.StructType, keys: list[str]) -> None:
+    """Rebuild an upsert log into a fresh one holding only the newest row per key.
+
+    For long-running totals: stop the stream, compact its output from `source`
+    into a new folder `target`, and start the stream again with `target` as its
+    output and the same checkpoint.  The running state lives in the checkpoint,
+    so the next micro-batches simply add newer rows to `target`.  `source` is
+    left as it is for the caller to retire.
+    """
+    newest = read_latest(spark, source, schema, keys)
+    last = read_batches(spark, source, schema).agg(F.max(BATCH_COL)).first()[0]
+    ensure_batch_table(spark, target, schema)
+    if last is not None:
+        write_batch_partition(newest, target, last)
