@@ -149,6 +149,8 @@ def test_no_raw_rows_are_shuffled_by_key(spark, sf001):
             "orphan_transactions": blocks.orphan_transactions(tx, bl),
             "monthly_contract_block_stats": blocks.monthly_contract_block_stats(bl, co),
             "contract_monthly_difficulty": blocks.contract_monthly_difficulty(tx, bl, chosen),
+            "contract_registry": rankings.contract_registry(co),
+            "monthly_contract_creations": rankings.monthly_contract_creations(co),
         }
         for name, df in plans.items():
             assert _raw_shuffles(df) == [], name

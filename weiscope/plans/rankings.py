@@ -263,15 +263,22 @@ GROUP BY 1
 
 def contract_registry(contracts: DataFrame) -> DataFrame:
     """One row per contract address: earliest block, the smallest timestamp listed
-    with that block, and how many rows list the address."""
-    first = F.min(F.struct("block_number", "block_timestamp"))
-    return contracts.groupBy("address").agg(
-        first.alias("_first"), F.count(F.lit(1)).alias("listings")
-    ).select(
-        "address",
-        F.col("_first.block_number").alias("first_block"),
-        F.col("_first.block_timestamp").alias("first_timestamp"),
-        "listings",
+    with that block, and how many rows list the address.
+
+    Built from hash aggregations only: per (address, block) the earliest timestamp
+    and the row count (repeated listings collapse inside each task), then per
+    address the earliest block and the total count, joined back one row per
+    address to pick the timestamp of that block.
+    """
+    per_block = contracts.groupBy("address", "block_number").agg(
+        F.min("block_timestamp").alias("_ts"), F.count(F.lit(1)).alias("_rows")
+    )
+    per_address = per_block.groupBy("address").agg(
+        F.min("block_number").alias("first_block"), F.sum("_rows").alias("listings")
+    )
+    first = per_block.select("address", F.col("block_number").alias("first_block"), F.col("_ts").alias("first_timestamp"))
+    return per_address.join(first, ["address", "first_block"], "left").select(
+        "address", "first_block", "first_timestamp", "listings"
     )
 
 
