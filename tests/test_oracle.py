@@ -45,6 +45,8 @@ CASES = [
     ("contract_value_retention", rankings.CONTRACT_VALUE_RETENTION_SQL),
     ("miner_gas_limit_votes", blocks.MINER_GAS_LIMIT_VOTES_SQL),
     ("dormant_address_revival", activity.DORMANT_ADDRESS_REVIVAL_SQL),
+    ("hourly_gas_price_profile", activity.HOURLY_GAS_PRICE_PROFILE_SQL),
+    ("monthly_value_bands", activity.MONTHLY_VALUE_BANDS_SQL),
 ]
 
 

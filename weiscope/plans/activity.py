@@ -11,6 +11,8 @@ amounts are exact DECIMAL(38,0); means divide the exact sum by the count at the
 end.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -375,3 +377,56 @@ SELECT strftime(day, '%Y-%m') AS month, count(*) AS revivals, count(DISTINCT add
        avg(CAST(quiet AS DOUBLE)) AS avg_quiet_days
 FROM g WHERE quiet >= 180 GROUP BY 1
 """
+
+
+def hourly_gas_price_profile(tx: DataFrame) -> DataFrame:
+    """Transactions and mean gas price per UTC hour of the day (0-23), over the
+    whole history: when gas is cheapest."""
+    hour = F.pmod(F.floor(_ts() / 3600), F.lit(24)).cast("int")
+    return (
+        tx.select("gas_price", "block_timestamp")
+        .where(_ts().isNotNull() & F.col("gas_price").isNotNull())
+        .groupBy(hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("tx_count"), exact_sum("gas_price").alias("_total"))
+        .select("hour", "tx_count", exact_mean("_total", "tx_count").alias("avg_gas_price"))
+    )
+
+
+HOURLY_GAS_PRICE_PROFILE_SQL = """
+SELECT CAST(((block_timestamp // 3600) % 24 + 24) % 24 AS INTEGER) AS hour, count(*) AS tx_count,
+       CAST(CAST(sum(gas_price) AS VARCHAR) AS DOUBLE) / count(*) AS avg_gas_price
+FROM transactions WHERE block_timestamp IS NOT NULL AND gas_price IS NOT NULL GROUP BY 1
+"""
+
+# Value bands in wei: 0.01, 1 and 100 ether (1 ether is 10**18 wei).
+VALUE_BAND_LIMITS = (10**16, 10**18, 10**20)
+
+
+@month_labelled
+def monthly_value_bands(tx: DataFrame) -> DataFrame:
+    """Per UTC month, transfers by size of value: zero, below 0.01 ether, below 1
+    ether, below 100 ether, and 100 ether or more (exact decimal comparisons)."""
+    small, medium, large = (F.lit(Decimal(v)).cast(WEI) for v in VALUE_BAND_LIMITS)
+    v = F.col("value")
+    return (
+        _with_month(tx.select("value", "block_timestamp").where(v.isNotNull()))
+        .groupBy("month")
+        .agg(
+            F.count(F.when(v == 0, 1)).alias("zero"),
+            F.count(F.when((v > 0) & (v < small), 1)).alias("below_0_01_ether"),
+            F.count(F.when((v >= small) & (v < medium), 1)).alias("below_1_ether"),
+            F.count(F.when((v >= medium) & (v < large), 1)).alias("below_100_ether"),
+            F.count(F.when(v >= large, 1)).alias("from_100_ether"),
+        )
+    )
+
+
+MONTHLY_VALUE_BANDS_SQL = """
+SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month,
+       count(*) FILTER (WHERE value = 0) AS zero,
+       count(*) FILTER (WHERE value > 0 AND value < 10000000000000000) AS below_0_01_ether,
+       count(*) FILTER (WHERE value >= 10000000000000000 AND value < 1000000000000000000) AS below_1_ether,
+       count(*) FILTER (WHERE value >= 1000000000000000000 AND value < 100000000000000000000) AS below_100_ether,
+       count(*) FILTER (WHERE value >= 100000000000000000000) AS from_100_ether
+FROM transactions WHERE value IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY 1
+"""

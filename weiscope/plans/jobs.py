@@ -521,3 +521,13 @@ def miner_gas_limit_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dormant_address_revival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month: addresses active again after 180 or more quiet days, and their quiet spells."""
     return activity.dormant_address_revival(_tx(spark, tables_dir))
+
+
+def hourly_gas_price_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions and mean gas price per UTC hour of the day."""
+    return activity.hourly_gas_price_profile(_tx(spark, tables_dir))
+
+
+def monthly_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month, transfers by value band: zero, <0.01, <1, <100 and >=100 ether."""
+    return activity.monthly_value_bands(_tx(spark, tables_dir))
