@@ -26,6 +26,11 @@ def test_exact_sum_beyond_64_bits_and_negative(spark):
     assert got == {1: Decimal(2 * big - 5), 2: Decimal(-1), 3: None}
 
 
+def test_exact_sum_of_int_columns(spark):
+    df = spark.createDataFrame([(1, 2_000_000_000), (1, 2_000_000_000), (1, -7)], "k int, x int")
+    assert df.groupBy("k").agg(exact_sum("x").alias("s")).first().s == Decimal(3_999_999_993)
+
+
 def test_floor_div_is_exact(spark):
     df = spark.createDataFrame(
         [(Decimal(29999999), 30000000), (Decimal(-7), 2), (Decimal(8908169232568344), 363411)],

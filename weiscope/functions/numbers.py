@@ -61,7 +61,8 @@ def exact_sum(c) -> Column:
     exact for totals far beyond 64 bits and several times faster than summing a
     DECIMAL(38,0) column, whose additions run on arbitrary-precision numbers.
     """
-    c = _col(c)
+    # Shifts of a 32-bit int would wrap at 32 bits; widen first.
+    c = _col(c).cast("bigint")
     top = F.sum(F.shiftright(c, 2 * _LIMB_BITS)).cast(WEI)
     mid = F.sum(F.shiftright(c, _LIMB_BITS).bitwiseAND(F.lit(_LIMB_MASK))).cast(WEI)
     low = F.sum(c.bitwiseAND(F.lit(_LIMB_MASK))).cast(WEI)

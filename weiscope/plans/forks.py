@@ -76,6 +76,8 @@ def fork_before_after_gas_price(tx: DataFrame, forks=DEFAULT_FORKS, days: int =
     """
     ts = F.col("block_timestamp")
     forks = [f if isinstance(f, Fork) else Fork(*f) for f in forks]
+    if not forks:
+        return tx.sparkSession.createDataFrame([], "fork_name string, avg_before double, avg_after double")
     price = F.col("gas_price")
     aggs, rows = [], []
     for i, fork in enumerate(forks):
