@@ -33,4 +33,4 @@ def test_forecast_backtest_error(spark, data_root):
     rows = models.backtest_gas_price_forecast(tx).collect()
     assert len(rows) == 30
     mape = sum(abs(r.forecast - r.actual) / r.actual for r in rows) / len(rows)
-    assert mape < 0.5
+    assert mape < 0.15

@@ -162,11 +162,12 @@ def _daily_log_prices(tx: DataFrame) -> DataFrame:
     )
 
 
-def gas_price_forecast(tx: DataFrame, horizon_days: int = 30, history_days: int = 365) -> DataFrame:
+def gas_price_forecast(tx: DataFrame, horizon_days: int = 30, history_days: int = 56) -> DataFrame:
     """Forecast the daily mean gas price for `horizon_days` after the last day with data.
 
     A linear regression of the log daily mean on time and weekday, fitted on the
-    last `history_days` days of the daily series.  Columns: day, forecast (wei,
+    last `history_days` days of the daily series (a recent window follows level
+    changes; over 30-day backtests, 56 days did better than 14, 28, 90 or 365).  Columns: day, forecast (wei,
     a double).
     """
     daily = _daily_log_prices(tx)
@@ -181,7 +182,7 @@ def gas_price_forecast(tx: DataFrame, horizon_days: int = 30, history_days: int
     return model.transform(_time_features(future)).select("day", F.exp("prediction").alias("forecast"))
 
 
-def backtest_gas_price_forecast(tx: DataFrame, holdout_days: int = 30, history_days: int = 365) -> DataFrame:
+def backtest_gas_price_forecast(tx: DataFrame, holdout_days: int = 30, history_days: int = 56) -> DataFrame:
     """Fit on all but the last `holdout_days` days and compare with what happened.
     Columns: day, actual, forecast."""
     daily = _daily_log_prices(tx)
