@@ -151,6 +151,9 @@ def test_no_raw_rows_are_shuffled_by_key(spark, sf001):
             "contract_monthly_difficulty": blocks.contract_monthly_difficulty(tx, bl, chosen),
             "contract_registry": rankings.contract_registry(co),
             "monthly_contract_creations": rankings.monthly_contract_creations(co),
+            "top_contracts_by_unique_senders": rankings.top_contracts_by_unique_senders(tx, co),
+            "miner_fee_ceiling": blocks.miner_fee_ceiling(bl, tx),
+            "gas_price_by_block_fullness": blocks.gas_price_by_block_fullness(bl, tx),
         }
         for name, df in plans.items():
             assert _raw_shuffles(df) == [], name

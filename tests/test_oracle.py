@@ -47,6 +47,9 @@ CASES = [
     ("dormant_address_revival", activity.DORMANT_ADDRESS_REVIVAL_SQL),
     ("hourly_gas_price_profile", activity.HOURLY_GAS_PRICE_PROFILE_SQL),
     ("monthly_value_bands", activity.MONTHLY_VALUE_BANDS_SQL),
+    ("miner_fee_ceiling", blocks.MINER_FEE_CEILING_SQL),
+    ("top_contracts_by_unique_senders", rankings.TOP_CONTRACTS_BY_UNIQUE_SENDERS_SQL),
+    ("gas_price_by_block_fullness", blocks.GAS_PRICE_BY_BLOCK_FULLNESS_SQL),
 ]
 
 

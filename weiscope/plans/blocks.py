@@ -416,3 +416,140 @@ SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month, mi
        avg(CAST(change AS DOUBLE)) AS avg_change
 FROM s WHERE change IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _per_height_with_transactions(blocks: DataFrame, tx: DataFrame, block_columns: list[str], tx_measures: dict) -> DataFrame:
+    """One row per exported block height: the chosen block columns plus sums of
+    per-transaction measures over the transaction rows pointing at it.
+
+    Block rows and transaction rows meet in one aggregation keyed by height, so
+    a height's transactions collapse to one partial row per task before the
+    shuffle; no raw transaction row is joined.  Heights absent from the blocks
+    export are dropped.  `tx_measures` maps an output name to a (column, type)
+    pair; a transaction contributes to a measure only where its column is not
+    null, and `tx_count` counts the transactions with every measure present.
+    Bigint measures are summed exactly through `exact_sum`.  Block columns should
+    be numeric: string aggregation buffers would turn the hash aggregation into a
+    sort of every transaction row."""
+    present = F.lit(True)
+    for column, _ in tx_measures.values():
+        present = present & column.isNotNull()
+    from_blocks = blocks.select(
+        "block_number",
+        *block_columns,
+        *[F.lit(None).cast(kind).alias(name) for name, (_, kind) in tx_measures.items()],
+        F.lit(0).alias("_n"),
+        F.lit(True).alias("_block"),
+    )
+    from_tx = tx.where(present).select(
+        "block_number",
+        *[F.lit(None).cast(blocks.schema[c].dataType).alias(c) for c in block_columns],
+        *[column.cast(kind).alias(name) for name, (column, kind) in tx_measures.items()],
+        F.lit(1).alias("_n"),
+        F.lit(False).alias("_block"),
+    )
+    return (
+        from_blocks.unionByName(from_tx)
+        .groupBy("block_number")
+        .agg(
+            *[F.max(c).alias(c) for c in block_columns],
+            *[
+                (exact_sum(name) if kind == "bigint" else F.sum(name)).alias(name)
+                for name, (_, kind) in tx_measures.items()
+            ],
+            F.sum("_n").cast("bigint").alias("tx_count"),
+            F.bool_or("_block").alias("_block"),
+        )
+        .where(F.col("_block"))
+        .drop("_block")
+    )
+
+
+def miner_fee_ceiling(blocks: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per miner: distinct block heights credited to it, the transactions in
+    those blocks with gas and gas price, and the exact sum of gas allowance times
+    gas price over them, the most its blocks' senders offered in fees (the export
+    has no gas actually used per transaction, so this is an upper bound).
+    Transactions whose block is missing from the blocks export are left out.
+
+    Transactions collapse to one row per height in a hash aggregation before
+    they meet the blocks, so the join pairs two tables of one row per height."""
+    fees = (
+        tx.where(F.col("gas").isNotNull() & F.col("gas_price").isNotNull())
+        .groupBy("block_number")
+        .agg(
+            F.count(F.lit(1)).alias("tx_count"),
+            F.sum(F.col("gas").cast(WEI) * F.col("gas_price").cast(WEI)).alias("_fee"),
+        )
+    )
+    # Copies of a height are identical, so distinct (height, miner) pairs are the
+    # heights; a string key keeps this a hash aggregation.
+    heights = blocks.select("block_number", "miner").distinct()
+    return (
+        heights.join(fees, "block_number", "left")
+        .groupBy("miner")
+        .agg(
+            F.count(F.lit(1)).alias("blocks"),
+            F.coalesce(F.sum("tx_count"), F.lit(0)).cast("bigint").alias("tx_count"),
+            F.coalesce(F.sum("_fee"), F.lit(0).cast(WEI)).alias("fee_ceiling"),
+        )
+    )
+
+
+MINER_FEE_CEILING_SQL = """
+WITH b AS (SELECT block_number, any_value(miner) AS miner FROM blocks GROUP BY block_number),
+t AS (SELECT block_number, count(*) AS n,
+             sum(CAST(gas AS DECIMAL(38,0)) * CAST(gas_price AS DECIMAL(38,0))) AS fee
+      FROM transactions WHERE gas IS NOT NULL AND gas_price IS NOT NULL GROUP BY block_number)
+SELECT b.miner, count(*) AS blocks, coalesce(sum(t.n), 0) AS tx_count,
+       coalesce(sum(t.fee), 0)::DECIMAL(38,0) AS fee_ceiling
+FROM b LEFT JOIN t ON b.block_number = t.block_number GROUP BY b.miner
+"""
+
+
+def gas_price_by_block_fullness(blocks: DataFrame, tx: DataFrame) -> DataFrame:
+    """Whether senders pay more when blocks are full: blocks grouped into bands
+    of gas used over gas limit, 10 percentage points wide (`fullness_band` is the
+    band's lower bound in percent, 100 for exactly full blocks), with the blocks
+    in each band, their transactions with a gas price, and the floored mean of
+    those prices (null for a band without priced transactions).  Blocks without
+    gas used or with a gas limit that is not positive are left out."""
+    heights = _per_height_with_transactions(
+        blocks.select("block_number", "gas_used", "gas_limit"),
+        tx,
+        ["gas_used", "gas_limit"],
+        {"_price": (F.col("gas_price"), "bigint")},
+    ).where(F.col("gas_used").isNotNull() & (F.col("gas_limit") > 0))
+    band = floor_div(F.col("gas_used").cast(WEI) * 10, F.col("gas_limit")) * 10
+    return (
+        heights.groupBy(band.alias("fullness_band"))
+        .agg(
+            F.count(F.lit(1)).alias("blocks"),
+            F.sum("tx_count").cast("bigint").alias("tx_count"),
+            F.sum("_price").alias("_price"),
+        )
+        .select(
+            "fullness_band",
+            "blocks",
+            "tx_count",
+            F.when(F.col("tx_count") > 0, floor_div("_price", "tx_count")).alias("avg_gas_price"),
+        )
+    )
+
+
+GAS_PRICE_BY_BLOCK_FULLNESS_SQL = """
+WITH b AS (SELECT block_number, any_value(gas_used) AS gas_used, any_value(gas_limit) AS gas_limit
+           FROM blocks GROUP BY block_number),
+t AS (SELECT block_number, count(*) AS n, sum(CAST(gas_price AS HUGEINT)) AS p
+      FROM transactions WHERE gas_price IS NOT NULL GROUP BY block_number),
+j AS (SELECT CAST(b.gas_used AS HUGEINT) * 10 AS u, b.gas_limit AS l, t.n, t.p
+      FROM b LEFT JOIN t ON b.block_number = t.block_number
+      WHERE b.gas_used IS NOT NULL AND b.gas_limit > 0),
+g AS (SELECT CAST((u - (((u % l) + l) % l)) // l AS BIGINT) * 10 AS fullness_band,
+             count(*) AS blocks, coalesce(sum(n), 0) AS tx_count, sum(p) AS p
+      FROM j GROUP BY 1)
+SELECT fullness_band, blocks, tx_count,
+       CASE WHEN tx_count > 0 THEN CAST((p - (((p % tx_count) + tx_count) % tx_count)) // tx_count AS BIGINT) END
+         AS avg_gas_price
+FROM g
+"""

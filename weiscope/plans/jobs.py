@@ -531,3 +531,18 @@ def hourly_gas_price_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month, transfers by value band: zero, <0.01, <1, <100 and >=100 ether."""
     return activity.monthly_value_bands(_tx(spark, tables_dir))
+
+
+def miner_fee_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per miner: blocks, their transactions, and the exact gas allowance times gas price offered in them."""
+    return blocks.miner_fee_ceiling(_blocks(spark, tables_dir), _tx(spark, tables_dir))
+
+
+def top_contracts_by_unique_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten contracts paid by the most distinct senders."""
+    return rankings.top_contracts_by_unique_senders(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def gas_price_by_block_fullness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks, transactions and floored mean gas price per 10-point band of block fullness."""
+    return blocks.gas_price_by_block_fullness(_blocks(spark, tables_dir), _tx(spark, tables_dir))

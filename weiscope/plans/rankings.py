@@ -166,6 +166,34 @@ ORDER BY tx_count DESC, c.address LIMIT 10
 """
 
 
+def top_contracts_by_unique_senders(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """The k contracts paid by the most distinct sender addresses (exact; a
+    contract no one sent to scores 0): popularity with users rather than volume.
+
+    Repeated (recipient, sender) pairs are removed first, shuffled on both
+    columns, so a contract with a huge following spreads over many tasks; each
+    remaining pair then counts once in the tagged aggregation with the listings."""
+    pairs = tx.select("to_address", "from_address").where(F.col("to_address").isNotNull()).distinct()
+    bag = _transfers_and_listings(pairs, contracts, F.lit(1), "bigint")
+    ranked = (
+        bag.groupBy("address")
+        .agg(F.sum("_m").alias("_n"), F.bool_or("_listed").alias("_is_contract"))
+        .where(F.col("_is_contract"))
+        .select("address", F.coalesce("_n", F.lit(0)).cast("bigint").alias("senders"))
+    )
+    return top_k(ranked, "senders", ["address"], k)
+
+
+TOP_CONTRACTS_BY_UNIQUE_SENDERS_SQL = """
+WITH c AS (SELECT DISTINCT address FROM contracts),
+s AS (SELECT to_address, count(DISTINCT from_address) AS n FROM transactions
+      WHERE to_address IS NOT NULL GROUP BY to_address)
+SELECT c.address, coalesce(s.n, 0) AS senders
+FROM c LEFT JOIN s ON c.address = s.to_address
+ORDER BY senders DESC, c.address LIMIT 10
+"""
+
+
 def unpaid_contracts(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contracts that never appear as a recipient, with their first listed block.
 
