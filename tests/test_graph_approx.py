@@ -1,6 +1,7 @@
 """Graph jobs against brute-force Python searches, approximate jobs against exact counts."""
 
 import math
+import random
 from collections import Counter, defaultdict, deque
 
 import pytest
@@ -83,6 +84,32 @@ def test_components_on_a_long_chain(spark):
     assert got["x2"] == "x1" and got["lone"] == "lone"
 
 
+def test_components_when_a_node_joins_two_stars(spark):
+    # After one round this graph has no node that is both a smaller and a larger
+    # end, yet 3 hangs off both 1 and 2: the search must go on until 2 and 5
+    # are relabelled 1.
+    edges = spark.createDataFrame([("1", "3"), ("3", "4"), ("4", "5"), ("2", "5")], "a string, b string")
+    nodes = spark.createDataFrame([(n,) for n in "12345"], "address string")
+    got = {r.address: r.component for r in connected_components(edges, nodes).collect()}
+    assert got == {n: "1" for n in "12345"}
+
+
+def test_components_of_random_graphs_match_union_find(spark):
+    # Three hundred sparse random graphs with 2 to 40 nodes and up to one edge
+    # per node (repeats and self-links included), run as one disjoint union;
+    # sparse graphs have the long paths that take several rounds to merge.
+    rng = random.Random(7)
+    pairs, nodes = [], []
+    for g in range(300):
+        names = [f"g{g:03d}n{rng.randrange(1000):03d}" for _ in range(rng.randint(2, 40))]
+        nodes += names
+        pairs += [(rng.choice(names), rng.choice(names)) for _ in range(rng.randint(0, len(names)))]
+    edges = spark.createDataFrame(pairs, "a string, b string")
+    node_df = spark.createDataFrame([(n,) for n in nodes], "address string")
+    got = {r.address: r.component for r in connected_components(edges, node_df).collect()}
+    assert got == _union_find_labels(pairs, set(nodes))
+
+
 def test_hops_ignore_repeated_edges(spark):
     edges = spark.createDataFrame([("s", "a"), ("s", "a"), ("a", "b"), ("b", "s"), ("b", "c")], "src string, dst string")
     sources = spark.createDataFrame([("s",)], "address string")

@@ -76,13 +76,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both the smaller end of one edge and the larger end
-    of another.  After a small-star step that means every node has at most one
-    smaller neighbour and the smaller ends have none, so each component is a star
-    around its smallest node and further rounds change nothing."""
-    smaller_ends = edges.select(F.col("u").alias("node"))
-    larger_ends = edges.select(F.col("v").alias("node"))
-    return smaller_ends.join(larger_ends, "node", "left_semi").limit(1).count() == 0
+    """True when every component is a star around its smallest node: no node is
+    both the smaller end of one edge and the larger end of another, and no node
+    is the larger end of two edges.  Then every larger end has exactly one
+    neighbour, smaller than itself and smaller than all of that neighbour's other
+    neighbours, so it is its component's minimum and neither step changes the
+    edges any more.  (Without the second condition a node linked to two smaller
+    nodes would join two stars that still need merging.)  One tagged
+    aggregation per node decides it."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("_small"), F.lit(0).alias("_large")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("_small"), F.lit(1).alias("_large"))
+    )
+    unfinished = (
+        ends.groupBy("node")
+        .agg(F.max("_small").alias("_small"), F.sum("_large").alias("_large"))
+        .where(((F.col("_small") == 1) & (F.col("_large") > 0)) | (F.col("_large") > 1))
+    )
+    return unfinished.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -102,7 +112,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = current.groupBy(F.col("v").alias("address")).agg(F.min("u").alias("component"))
+    # In a star forest every larger end has exactly one edge, to its component's minimum.
+    labels = current.select(F.col("v").alias("address"), F.col("u").alias("component"))
     return (
         nodes.select("address")
         .distinct()
