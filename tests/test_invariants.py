@@ -154,6 +154,7 @@ def test_no_raw_rows_are_shuffled_by_key(spark, sf001):
             "top_contracts_by_unique_senders": rankings.top_contracts_by_unique_senders(tx, co),
             "miner_fee_ceiling": blocks.miner_fee_ceiling(bl, tx),
             "gas_price_by_block_fullness": blocks.gas_price_by_block_fullness(bl, tx),
+            "scam_victim_category_counts": scams.scam_victim_category_counts(tx, sc, broadcast_rows=0),
         }
         for name, df in plans.items():
             assert _raw_shuffles(df) == [], name

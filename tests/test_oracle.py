@@ -50,6 +50,7 @@ CASES = [
     ("miner_fee_ceiling", blocks.MINER_FEE_CEILING_SQL),
     ("top_contracts_by_unique_senders", rankings.TOP_CONTRACTS_BY_UNIQUE_SENDERS_SQL),
     ("gas_price_by_block_fullness", blocks.GAS_PRICE_BY_BLOCK_FULLNESS_SQL),
+    ("scam_victim_category_counts", scams.SCAM_VICTIM_CATEGORY_COUNTS_SQL),
 ]
 
 

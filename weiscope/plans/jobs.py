@@ -546,3 +546,8 @@ def top_contracts_by_unique_senders(spark: SparkSession, tables_dir: str) -> Dat
 def gas_price_by_block_fullness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks, transactions and floored mean gas price per 10-point band of block fullness."""
     return blocks.gas_price_by_block_fullness(_blocks(spark, tables_dir), _tx(spark, tables_dir))
+
+
+def scam_victim_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Senders of non-zero value to scam addresses, by how many scam categories they paid."""
+    return scams.scam_victim_category_counts(_tx(spark, tables_dir), _scams(spark, tables_dir))

@@ -158,3 +158,33 @@ FROM transactions t JOIN scams s ON t.to_address = s.address
 WHERE t.value IS NOT NULL AND t.value <> 0
 GROUP BY 1
 """
+
+
+def scam_victim_category_counts(
+    tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """How many senders paid listed addresses of exactly `categories` distinct
+    scam categories, for each number that occurs: people who fall for one kind
+    of scam against those who fall for several.  Non-zero transfers only;
+    listings without a category are left out."""
+    listed = _ScamList(scams, broadcast_rows)
+    pairs = listed.nonzero_transfers(tx, "from_address").select("to_address", "from_address").distinct()
+    named = listed.listings("category").where(F.col("category").isNotNull()).distinct()
+    per_sender = (
+        pairs.join(named, "to_address", "inner")
+        .select("from_address", "category")
+        .distinct()
+        .groupBy("from_address")
+        .agg(F.count(F.lit(1)).alias("categories"))
+    )
+    return per_sender.groupBy("categories").agg(F.count(F.lit(1)).alias("senders"))
+
+
+SCAM_VICTIM_CATEGORY_COUNTS_SQL = """
+WITH v AS (
+  SELECT t.from_address, count(DISTINCT s.category) AS categories
+  FROM transactions t JOIN scams s ON t.to_address = s.address
+  WHERE t.value IS NOT NULL AND t.value <> 0 AND s.category IS NOT NULL
+  GROUP BY 1)
+SELECT categories, count(*) AS senders FROM v GROUP BY 1
+"""
