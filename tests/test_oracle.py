@@ -51,6 +51,7 @@ CASES = [
     ("top_contracts_by_unique_senders", rankings.TOP_CONTRACTS_BY_UNIQUE_SENDERS_SQL),
     ("gas_price_by_block_fullness", blocks.GAS_PRICE_BY_BLOCK_FULLNESS_SQL),
     ("scam_victim_category_counts", scams.SCAM_VICTIM_CATEGORY_COUNTS_SQL),
+    ("monthly_contract_traffic_share", rankings.MONTHLY_CONTRACT_TRAFFIC_SHARE_SQL),
 ]
 
 

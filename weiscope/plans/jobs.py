@@ -551,3 +551,8 @@ def gas_price_by_block_fullness(spark: SparkSession, tables_dir: str) -> DataFra
 def scam_victim_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Senders of non-zero value to scam addresses, by how many scam categories they paid."""
     return scams.scam_victim_category_counts(_tx(spark, tables_dir), _scams(spark, tables_dir))
+
+
+def monthly_contract_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: transactions, those to listed contracts, and their share."""
+    return rankings.monthly_contract_traffic_share(_tx(spark, tables_dir), _contracts(spark, tables_dir))

@@ -194,6 +194,41 @@ ORDER BY senders DESC, c.address LIMIT 10
 """
 
 
+@month_labelled
+def monthly_contract_traffic_share(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per UTC month: transactions, how many went to a listed contract (listed at
+    any time, matched verbatim), and that share, to follow how much of the chain's
+    traffic is contract calls rather than plain payments.
+
+    Transactions are counted per (month, recipient) before meeting the contract
+    list, so a busy recipient arrives as one row per month and the join pairs at
+    most one row per month with each listed address."""
+    per_recipient = (
+        tx.where(F.col("block_timestamp").isNotNull())
+        .groupBy(utc_month_start("block_timestamp").alias("month"), "to_address")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    listed = contract_addresses(contracts).select(F.col("address").alias("to_address"), F.lit(True).alias("_contract"))
+    return (
+        per_recipient.join(listed, "to_address", "left")
+        .groupBy("month")
+        .agg(
+            F.sum("_n").cast("bigint").alias("tx_count"),
+            F.sum(F.when(F.col("_contract"), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("to_contracts"),
+        )
+        .withColumn("contract_share", F.col("to_contracts") / F.col("tx_count"))
+    )
+
+
+MONTHLY_CONTRACT_TRAFFIC_SHARE_SQL = """
+WITH c AS (SELECT DISTINCT address FROM contracts)
+SELECT strftime(make_timestamp(t.block_timestamp * 1000000), '%Y-%m') AS month, count(*) AS tx_count,
+       count(c.address) AS to_contracts, count(c.address) / count(*) AS contract_share
+FROM transactions t LEFT JOIN c ON t.to_address = c.address
+WHERE t.block_timestamp IS NOT NULL GROUP BY 1
+"""
+
+
 def unpaid_contracts(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contracts that never appear as a recipient, with their first listed block.
 
