@@ -156,6 +156,7 @@ def test_no_raw_rows_are_shuffled_by_key(spark, sf001):
             "gas_price_by_block_fullness": blocks.gas_price_by_block_fullness(bl, tx),
             "scam_victim_category_counts": scams.scam_victim_category_counts(tx, sc, broadcast_rows=0),
             "monthly_contract_traffic_share": rankings.monthly_contract_traffic_share(tx, co),
+            "monthly_scam_value_share": scams.monthly_scam_value_share(tx, sc, broadcast_rows=0),
         }
         for name, df in plans.items():
             assert _raw_shuffles(df) == [], name

@@ -52,6 +52,7 @@ CASES = [
     ("gas_price_by_block_fullness", blocks.GAS_PRICE_BY_BLOCK_FULLNESS_SQL),
     ("scam_victim_category_counts", scams.SCAM_VICTIM_CATEGORY_COUNTS_SQL),
     ("monthly_contract_traffic_share", rankings.MONTHLY_CONTRACT_TRAFFIC_SHARE_SQL),
+    ("monthly_scam_value_share", scams.MONTHLY_SCAM_VALUE_SHARE_SQL),
 ]
 
 

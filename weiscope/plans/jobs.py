@@ -556,3 +556,8 @@ def scam_victim_category_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def monthly_contract_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month: transactions, those to listed contracts, and their share."""
     return rankings.monthly_contract_traffic_share(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def monthly_scam_value_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: non-zero transfers and value, those to scam addresses, and the scam share of value."""
+    return scams.monthly_scam_value_share(_tx(spark, tables_dir), _scams(spark, tables_dir))

@@ -160,6 +160,51 @@ GROUP BY 1
 """
 
 
+@month_labelled
+def monthly_scam_value_share(tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per UTC month: non-zero transfers and their exact value, those to listed
+    addresses, and the share of the month's value that went to scams.  Unlike
+    the per-category totals, a transfer counts once however often its
+    recipient is listed.
+
+    Transfers are summed per (month, recipient) before they meet the distinct
+    listed addresses, so a busy recipient arrives as one row per month."""
+    listed = _ScamList(scams, broadcast_rows)
+    per_recipient = (
+        tx.select("to_address", "value", "block_timestamp")
+        .where(F.col("value").isNotNull() & (F.col("value") != 0) & F.col("block_timestamp").isNotNull())
+        .groupBy(utc_month_start("block_timestamp").alias("month"), "to_address")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_value"))
+    )
+    flagged = listed._shipped(
+        listed.scams.select(F.col("address").alias("to_address")).distinct().withColumn("_scam", F.lit(True))
+    )
+    scam = F.col("_scam").isNotNull()
+    return (
+        per_recipient.join(flagged, "to_address", "left")
+        .groupBy("month")
+        .agg(
+            F.sum("_n").cast("bigint").alias("transfers"),
+            F.sum(F.when(scam, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("scam_transfers"),
+            F.sum("_value").alias("total_value"),
+            F.coalesce(F.sum(F.when(scam, F.col("_value"))), F.lit(0).cast("decimal(38,0)")).alias("scam_value"),
+        )
+        .withColumn("scam_share", F.col("scam_value").cast("double") / F.col("total_value").cast("double"))
+    )
+
+
+MONTHLY_SCAM_VALUE_SHARE_SQL = """
+WITH s AS (SELECT DISTINCT address FROM scams),
+t AS (SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month, to_address, value
+      FROM transactions WHERE value IS NOT NULL AND value <> 0 AND block_timestamp IS NOT NULL)
+SELECT t.month, count(*) AS transfers, count(s.address) AS scam_transfers,
+       sum(t.value)::DECIMAL(38,0) AS total_value,
+       coalesce(sum(t.value) FILTER (WHERE s.address IS NOT NULL), 0)::DECIMAL(38,0) AS scam_value,
+       CAST(coalesce(sum(t.value) FILTER (WHERE s.address IS NOT NULL), 0) AS DOUBLE) / CAST(sum(t.value) AS DOUBLE)
+         AS scam_share
+FROM t LEFT JOIN s ON t.to_address = s.address GROUP BY 1
+"""
+
 def scam_victim_category_counts(
     tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
