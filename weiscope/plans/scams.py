@@ -34,6 +34,13 @@ class _ScamList:
     def listings(self, *columns: str) -> DataFrame:
         return self._shipped(self.scams.select(F.col("address").alias("to_address"), *columns))
 
+    def flagged_addresses(self) -> DataFrame:
+        """Distinct listed addresses as `to_address` with `_scam` true, for left
+        joins that keep unlisted recipients."""
+        return self._shipped(
+            self.scams.select(F.col("address").alias("to_address")).distinct().withColumn("_scam", F.lit(True))
+        )
+
     def nonzero_transfers(self, tx: DataFrame, *extra: str) -> DataFrame:
         """Non-zero transfers, cut down to listed recipients where each task reads
         them when the list is small; otherwise the later join does the filtering."""
@@ -176,12 +183,9 @@ def monthly_scam_value_share(tx: DataFrame, scams: DataFrame, broadcast_rows: in
         .groupBy(utc_month_start("block_timestamp").alias("month"), "to_address")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_value"))
     )
-    flagged = listed._shipped(
-        listed.scams.select(F.col("address").alias("to_address")).distinct().withColumn("_scam", F.lit(True))
-    )
     scam = F.col("_scam").isNotNull()
     return (
-        per_recipient.join(flagged, "to_address", "left")
+        per_recipient.join(listed.flagged_addresses(), "to_address", "left")
         .groupBy("month")
         .agg(
             F.sum("_n").cast("bigint").alias("transfers"),
