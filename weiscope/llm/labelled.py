@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weiscope.llm.text_stats import features, text_counts
+from weiscope.llm.text_stats import FEATURES, feature, text_counts
 
 MAX_LABELLED = 20_000
 
@@ -32,5 +32,7 @@ def training_rows(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_L
     chosen = known.where(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # At most `max_rows` rows of two numbers.
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
-    counts = text_counts(texts).select("doc_id", *[c.alias(n) for n, c in features().items()])
+    counts = texts.select("doc_id", text_counts(F.col("text")).alias("counts")).select(
+        "doc_id", *[feature(F.col("counts"), n).alias(n) for n in FEATURES]
+    )
     return counts.join(F.broadcast(chosen), "doc_id").drop("doc_id")

@@ -15,12 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weiscope.llm.perfect_hash import PerfectHash
 from weiscope.llm.tables import stored
-from weiscope.llm.word_ids import small_slices
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -72,8 +71,12 @@ def shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents
     )
 
 
+def _id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+
+
 def _light(documents: DataFrame) -> DataFrame:
-    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
+    return documents.select(_id().alias("doc_id"), "text")
 
 
 def _index_shard(lines: pd.DataFrame) -> pd.DataFrame:
@@ -91,11 +94,11 @@ def _index_shard(lines: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"arrays": [pickle.dumps(layers)]})
 
 
-def _build_index(lines: DataFrame, count: int) -> list[bytes]:
-    """One pickled set of arrays per hash range, built by one task each."""
+def _build_index(lines: DataFrame, count: int) -> list[list]:
+    """The arrays of each hash range, built by one task each."""
     shards = max(1, -(-count // SHARD_LINES))
     shard = F.pmod("key", F.lit(shards))
-    return [r.arrays for r in lines.groupBy(shard.alias("shard")).applyInPandas(_index_shard, "arrays binary").collect()]
+    return [pickle.loads(r.arrays) for r in lines.groupBy(shard.alias("shard")).applyInPandas(_index_shard, "arrays binary").collect()]
 
 
 def _keepers(index: list[list], hashes: list[int]) -> np.ndarray:
@@ -110,60 +113,53 @@ def _keepers(index: list[list], hashes: list[int]) -> np.ndarray:
     return keepers
 
 
-_OUT = "doc_id long, text string, n_lines long, n_dropped long"
-
-
-def _without(doc: int, lines: list[str], dropped: list[bool]) -> tuple:
-    text = "\n".join(line for line, d in zip(lines, dropped) if not d)
-    return None if doc == _NO_ID else doc, text, len(lines), sum(dropped)
+_OUT = "text string, n_lines long, n_dropped long"
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "text", "n_lines", "n_dropped"])
+def _without(split: list[list[str]], dropped: list[list[bool]]) -> pa.Array:
+    """Texts without the dropped lines, with their counts of lines."""
+    texts = ["\n".join(line for line, d in zip(lines, own) if not d) for lines, own in zip(split, dropped)]
+    counts = [pa.array([len(x) for x in split], pa.int64()), pa.array([sum(x) for x in dropped], pa.int64())]
+    return pa.StructArray.from_arrays([pa.array(texts, pa.string()), *counts], ["text", "n_lines", "n_dropped"])
 
 
-def _drop_by_index(documents: DataFrame, lines: DataFrame, count: int, min_chars: int) -> DataFrame:
-    """Probe arrays that every task holds; their size was checked by the caller."""
-    shared = documents.sparkSession.sparkContext.broadcast(_build_index(lines, count))
+def _by_index(spark: SparkSession, lines: DataFrame, count: int, min_chars: int) -> Column:
+    """Probe arrays that every task holds; the caller has checked their size."""
+    shared = spark.sparkContext.broadcast(_build_index(lines, count))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = [pickle.loads(arrays) for arrays in shared.value]
-        for batch in batches:
-            for part in small_slices(batch):
-                ids, split = part.column(0).to_pylist(), [(t or "").split("\n") for t in part.column(1).to_pylist()]
-                hashes = [_line_hashes(lines, min_chars) for lines in split]
-                keepers = iter(_keepers(index, [h for own in hashes for h in own if h is not None]).tolist())
-                rows = []
-                for doc, lines_, own in zip(ids, split, hashes):
-                    kept_by = [None if h is None else next(keepers) for h in own]
-                    rows.append(_without(doc, lines_, [k not in (None, _NOT_SHARED, doc) for k in kept_by]))
-                yield _batch(rows)
+    @F.arrow_udf(_OUT)
+    def probe(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        split = [(t or "").split("\n") for t in texts.to_pylist()]
+        hashes = [_line_hashes(own, min_chars) for own in split]
+        keepers = iter(_keepers(shared.value, [h for own in hashes for h in own if h is not None]).tolist())
+        kept_by = [[None if h is None else next(keepers) for h in own] for own in hashes]
+        return _without(split, [[k not in (None, _NOT_SHARED, doc) for k in own] for doc, own in zip(ids.to_pylist(), kept_by)])
 
-    return documents.mapInArrow(probe, _OUT)
+    return probe(_id(), F.col("text"))
 
 
-def _drop_by_join(documents: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
-    """Find the lines to drop by a join on their hashes, for any number of shared lines."""
+def _marked_by_join(documents: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
+    """Add `_dropped`, the hashes of each document's lines to drop, for any number of shared lines."""
     dropped = (
-        _hashed_lines(documents, min_chars)
+        _hashed_lines(_light(documents), min_chars)
         .join(lines, ["key", "fingerprint"])
         .where("doc_id <> keeper")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("key", "fingerprint")).alias("dropped"))
+        .groupBy(F.col("doc_id").alias("_owner"))
+        .agg(F.collect_set(F.struct("key", "fingerprint")).alias("_dropped"))
     )
+    return documents.join(dropped, _id() == F.col("_owner"), "left").drop("_owner")
 
-    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in small_slices(batch):
-                rows = []
-                for doc, text, marked in zip(*(c.to_pylist() for c in part.columns)):
-                    split, gone = (text or "").split("\n"), {(m["key"], m["fingerprint"]) for m in marked or ()}
-                    own = [h and tuple(int(x.view(np.int64)[0]) for x in _halves([h])) for h in _line_hashes(split, min_chars)]
-                    rows.append(_without(doc, split, [h in gone for h in own]))
-                yield _batch(rows)
 
-    return documents.join(dropped, "doc_id", "left").select("doc_id", "text", "dropped").mapInArrow(drop, _OUT)
+def _by_marks(min_chars: int) -> Column:
+    @F.arrow_udf(_OUT)
+    def drop(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        split = [(t or "").split("\n") for t in texts.to_pylist()]
+        gone = [{(m["key"], m["fingerprint"]) for m in own or ()} for own in marks.to_pylist()]
+        halves = lambda h: tuple(int(x.view(np.int64)[0]) for x in _halves([h]))
+        hashes = [[h and halves(h) for h in _line_hashes(own, min_chars)] for own in split]
+        return _without(split, [[h in own for h in lines] for own, lines in zip(gone, hashes)])
+
+    return drop("text", "_dropped")
 
 
 def drop_shared_lines(
@@ -174,14 +170,16 @@ def drop_shared_lines(
 ) -> DataFrame:
     """Drop shared lines from every document but the one with the largest `doc_id`.
 
-    `documents` needs `doc_id` and `text`.  Returns `doc_id`, the new `text`, `n_lines`
-    (before dropping) and `n_dropped`, one row per input row; other columns are left
-    out.  A null or empty text is one empty line and comes back empty.  Each row counts
+    `documents` needs `doc_id` and `text`.  Returns all rows and columns with the new `text`,
+    `n_lines` (before dropping) and `n_dropped`; existing columns of these names are
+    replaced.  A null or empty text is one empty line and comes back empty.  Each row counts
     as a document of its own; rows that repeat the largest id all keep the line, and a
     null id is smaller than any other.
     """
     lines = stored(shared_lines(documents, min_chars, min_documents), "shared-lines")
     count = lines.count()
     if count <= max_probed_lines:
-        return _drop_by_index(_light(documents), lines, count, min_chars)
-    return _drop_by_join(_light(documents), lines, min_chars)
+        rows = documents.withColumn("_new", _by_index(documents.sparkSession, lines, count, min_chars))
+    else:
+        rows = _marked_by_join(documents, lines, min_chars).withColumn("_new", _by_marks(min_chars)).drop("_dropped")
+    return rows.withColumns({c: F.col("_new")[c] for c in ("text", "n_lines", "n_dropped")}).drop("_new")

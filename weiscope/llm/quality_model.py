@@ -6,15 +6,15 @@ fitted trees are then flat arrays, and tasks score whole batches by walking all
 through each tree level at once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weiscope.llm.labelled import MAX_LABELLED, cut_points, training_rows
-from weiscope.llm.text_stats import features, text_counts
+from weiscope.llm.text_stats import FEATURES, feature, text_counts
 
 BINS = 64
 DEPTH = 4
@@ -93,21 +93,19 @@ def fit_trees(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
 def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> BoostedTrees:
     """Learn `labels.quality` from the statistics of at most `max_rows` labelled documents."""
     rows = training_rows(documents, labels, max_rows).toPandas()
-    return fit_trees(rows[list(features())].to_numpy(dtype=float), rows["quality"].to_numpy(dtype=float))
+    return fit_trees(rows[list(FEATURES)].to_numpy(dtype=float), rows["quality"].to_numpy(dtype=float))
 
 
-def score_documents(documents: DataFrame, model: BoostedTrees) -> DataFrame:
-    """Each document's `doc_id` and `score`, from 0 to 1; higher means better quality.
+def with_score(documents: DataFrame, model: BoostedTrees) -> DataFrame:
+    """Add `score`, from 0 to 1 and higher for better quality, to every row.
 
-    `documents` needs `doc_id` and `text`; other columns are ignored.  Null and empty
-    texts get the score of a text without words.  Repeated rows are scored alike.
+    `documents` needs `text`; an existing column `score` is replaced.  Null and empty texts
+    get the score of a text without words.  Repeated rows are scored alike.
     """
-    names = list(features())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = np.stack([batch.column(n).to_numpy(zero_copy_only=False) for n in names], axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x))], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(*columns: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.stack([c.to_numpy(zero_copy_only=False) for c in columns], axis=1)))
 
-    counts = text_counts(documents).select("doc_id", *[c.alias(n) for n, c in features().items()])
-    return counts.mapInArrow(score, "doc_id long, score double")
+    inputs = [feature(F.col("_counts"), n) for n in FEATURES]
+    return documents.withColumn("_counts", text_counts(F.col("text"))).withColumn("score", score(*inputs)).drop("_counts")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.llm.labelled import MAX_LABELLED, cut_points, training_rows
-from weiscope.llm.text_stats import features
+from weiscope.llm.text_stats import FEATURES, feature
 
 MAX_RULES = 12
 MAX_CONDITIONS = 4
@@ -33,8 +33,8 @@ class Condition:
         values = rows[self.feature]
         return values > self.threshold if self.above else values <= self.threshold
 
-    def column(self) -> Column:
-        value = features()[self.feature]
+    def column(self, counts: Column) -> Column:
+        value = feature(counts, self.feature)
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -92,16 +92,16 @@ def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray) -> list[Rule]:
 
 def fit_rules(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> list[Rule]:
     """Learn when `labels.quality` is 0 from at most `max_rows` labelled documents."""
-    sample = training_rows(documents, labels, max_rows).toPandas().sort_values([*features(), "quality"])
-    return learn_rules({n: sample[n].to_numpy(dtype=float) for n in features()}, sample["quality"].to_numpy() == 0)
+    sample = training_rows(documents, labels, max_rows).toPandas().sort_values([*FEATURES, "quality"])
+    return learn_rules({n: sample[n].to_numpy(dtype=float) for n in FEATURES}, sample["quality"].to_numpy() == 0)
 
 
-def matched_rule(rules: list[Rule]) -> Column:
-    """Number of the first rule that the text counts of a row match, from 1; null if none does."""
+def matched_rule(rules: list[Rule], counts: Column) -> Column:
+    """Number of the first rule that a text's counts match, from 1; null if none does."""
     matched = F.lit(None).cast("int")
     for number, rule in reversed(list(enumerate(rules, 1))):
         holds = F.lit(True)
         for condition in rule:
-            holds = holds & condition.column()
+            holds = holds & condition.column(counts)
         matched = F.when(holds, F.lit(number)).otherwise(matched)
     return matched

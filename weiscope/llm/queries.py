@@ -8,8 +8,10 @@ compare two runs; the operators themselves return or store the full data.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weiscope.llm import line_dedup, packing, quality_model, quality_rules, token_files, word_pieces
+from weiscope.llm import line_dedup, packing, quality_model, quality_rules, resharding, token_files, vector_graph, word_pieces
 from weiscope.llm.labelled import held_out
+from weiscope.llm.near_copies import near_copies
+from weiscope.llm.personal_data import KINDS, find_personal_data
 from weiscope.llm.tables import new_shared_path, read_corpus_table
 from weiscope.llm.text_stats import COUNTS, text_counts
 from weiscope.llm.word_ids import tokenizer_file
@@ -17,11 +19,30 @@ from weiscope.llm.word_ids import tokenizer_file
 SEQUENCE_TOKENS = 1024
 PACKING_END_ID = 2
 FILES_END_ID = 1
+SHARDS = 16
+NEAREST = 20
 MIN_SCORE = 0.7
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the personal data in every document and list where it is.
+
+    `base_sha256` sums up the spans that the fixed patterns find, as kind:start:end.
+    """
+    found = find_personal_data(read_corpus_table(spark, sf_dir, "documents"))
+    kinds = [k.name for k in KINDS]
+    spans = lambda kind: F.transform(kind, lambda m: F.concat_ws(":", F.lit(kind), m["start"], m["end"]))
+    base = F.concat(*[spans(k) for k in kinds])
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(base, spans("term")), ",").alias("spans"),
+    )
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; one row per piece with its place."""
     documents = read_corpus_table(spark, sf_dir, "documents")
@@ -29,6 +50,33 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and its number of links."""
+    return near_copies(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector, by id, the 20 vectors with the largest inner product."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    return vector_graph.nearest(vectors.where("vec_id % 20 = 0"), vectors, NEAREST)
+
+
+def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Spread documents that lie in one shard per few sources evenly over 16 shards."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    by_source = F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(SHARDS)).cast("int")
+    return resharding.reshard(documents, by_source, SHARDS, size).select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def refused_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document by fixed limits and by rules learned from the labels.
 
@@ -36,10 +84,11 @@ def refused_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     documents, labels = (read_corpus_table(spark, sf_dir, t) for t in ("documents", "labels"))
     rules = quality_rules.fit_rules(documents, labels)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    counts = F.col("counts")
+    failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
     return (
-        text_counts(documents)
-        .withColumns({"base_failed": failed, "rule": quality_rules.matched_rule(rules)})
+        documents.select("doc_id", text_counts(F.col("text")).alias("counts"))
+        .select("doc_id", *[counts[c] for c in COUNTS], failed.alias("base_failed"), quality_rules.matched_rule(rules, counts).alias("rule"))
         .select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
     )
 
@@ -47,7 +96,7 @@ def refused_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document with trees learned from the labels; a quarter is held out."""
     documents, labels = (read_corpus_table(spark, sf_dir, t) for t in ("documents", "labels"))
-    scores = quality_model.score_documents(documents, quality_model.fit_quality(documents, labels))
+    scores = quality_model.with_score(documents, quality_model.fit_quality(documents, labels))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
 
 

@@ -4,11 +4,9 @@ Words are runs of characters other than ASCII white space.  Counting works on th
 bytes, so each statistic is a handful of passes in C, whatever the length of the text.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 5
@@ -24,22 +22,27 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MORE_COUNTS = ["n_lines", "n_distinct_words", "n_upper", "n_digits", "n_marks", "n_exclamations"]
 
 
-def features() -> dict[str, Column]:
-    """What the models see of the counts: means and shares, which do not depend on length."""
-    per = lambda count, base: F.col(count) / F.greatest(F.col(base), F.lit(1))
-    return {
-        "words": F.col("n_words").cast("double"),
-        "word_length": per("word_chars", "n_words"),
-        "symbols_per_word": per("n_symbols", "n_words"),
-        "repeated_lines": per("n_dup_lines", "n_lines"),
-        "repeated_words": per("n_repeat_words", "n_words"),
-        "distinct_words": per("n_distinct_words", "n_words"),
-        "words_per_line": per("n_words", "n_lines"),
-        "upper_case": per("n_upper", "word_chars"),
-        "digits": per("n_digits", "word_chars"),
-        "marks_per_word": per("n_marks", "n_words"),
-        "exclamations_per_word": per("n_exclamations", "n_words"),
-    }
+# What the models see of the counts: the number of words, and means and shares, which do
+# not depend on length.
+FEATURES = {
+    "words": ("n_words", None),
+    "word_length": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
+    "distinct_words": ("n_distinct_words", "n_words"),
+    "words_per_line": ("n_words", "n_lines"),
+    "upper_case": ("n_upper", "word_chars"),
+    "digits": ("n_digits", "word_chars"),
+    "marks_per_word": ("n_marks", "n_words"),
+    "exclamations_per_word": ("n_exclamations", "n_words"),
+}
+
+
+def feature(counts: Column, name: str) -> Column:
+    """One of FEATURES from the struct of counts of a text."""
+    count, base = FEATURES[name]
+    return counts[count].cast("double") if base is None else counts[count] / F.greatest(counts[base], F.lit(1))
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -80,20 +83,18 @@ def _counts(text: str | None) -> tuple[int, ...]:
     )
 
 
-def text_counts(documents: DataFrame) -> DataFrame:
-    """The counts of every whole text, with the document's `doc_id`.
+def text_counts(text: Column) -> Column:
+    """The counts of each whole text, as a struct of numbers.
 
-    `documents` needs `doc_id` and `text`; other columns are ignored.  A null text counts
-    as empty, for which every count is 0.  `n_dup_lines` counts lines with a word that
-    equal an earlier line, `n_repeat_words` the words in five-word windows that the text
-    holds twice or more.
+    A null text counts as empty, for which every count is 0.  `n_dup_lines` counts lines
+    with a word that equal an earlier line, `n_repeat_words` the words in five-word windows
+    that the text holds twice or more.
     """
     names = COUNTS + MORE_COUNTS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = zip(*map(_counts, batch.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", *names])
+    @F.arrow_udf(", ".join(f"{n} long" for n in names))
+    def count(texts: pa.Array) -> pa.Array:
+        rows = np.array([_counts(t) for t in texts.to_pylist()], dtype=np.int64).reshape(-1, len(names))
+        return pa.StructArray.from_arrays([pa.array(column) for column in rows.T], names)
 
-    light = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return light.mapInArrow(count, "doc_id long, " + ", ".join(f"{n} long" for n in names))
+    return count(text)

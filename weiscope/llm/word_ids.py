@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 800_000
+MAX_WORDS = 600_000
 
 # White space as the tokenizers see it, and the runs that start with it.
 _SPACED_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -24,7 +24,7 @@ _MARKED_WORDS = re.compile(r" +[^ ]*")
 _ENDS_WITH_MARK = re.compile(r"[A-Za-z][.,;:!?]$")
 
 
-def small_slices(batch: pa.RecordBatch, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def small_slices(batch: pa.RecordBatch, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about `max_bytes`, so that what is made of them stays small too."""
     rows = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))
     for at in range(0, batch.num_rows, rows):
