@@ -9,7 +9,7 @@ outgrow what every task can hold, the hits are found by a join on the hashes ins
 """
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 MAX_PROBED_LINES = 8_000_000  # about 150 MB of arrays in every task
 SHARD_LINES = 500_000
+SLICE = 500  # documents
 
 _SPACE = " \t\n\x0b\x0c\r"
 _NO_ID = -(2**63)  # stands for a null id: smaller than every other
@@ -46,7 +47,7 @@ def _hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """Hash, fingerprint and `doc_id` of each distinct line key of each document."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
             found, owners = [], []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
                 own = set(_line_hashes((text or "").split("\n"), min_chars)) - {None}
@@ -123,18 +124,27 @@ def _without(split: list[list[str]], dropped: list[list[bool]]) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(texts, pa.string()), *counts], ["text", "n_lines", "n_dropped"])
 
 
+def _in_slices(drop: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply `drop` to a few documents at a time, which bounds the memory for their lines."""
+    parts = [drop(*[c.slice(at, SLICE) for c in columns]) for at in range(0, len(columns[0]), SLICE)]
+    return pa.concat_arrays(parts) if parts else drop(*columns)
+
+
 def _by_index(spark: SparkSession, lines: DataFrame, count: int, min_chars: int) -> Column:
     """Probe arrays that every task holds; the caller has checked their size."""
     shared = spark.sparkContext.broadcast(_build_index(lines, count))
 
-    @F.arrow_udf(_OUT)
-    def probe(ids: pa.Array, texts: pa.Array) -> pa.Array:
+    def drop(ids: pa.Array, texts: pa.Array) -> pa.Array:
         split = [(t or "").split("\n") for t in texts.to_pylist()]
         hashes = [_line_hashes(own, min_chars) for own in split]
         keepers = iter(_keepers(shared.value, [h for own in hashes for h in own if h is not None]).tolist())
         kept_by = [[None if h is None else next(keepers) for h in own] for own in hashes]
         return _without(split, [[k not in (None, _NOT_SHARED, doc) for k in own] for doc, own in zip(ids.to_pylist(), kept_by)])
 
+    @F.arrow_udf(_OUT)
+    def probe(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        return _in_slices(drop, ids, texts)
+
     return probe(_id(), F.col("text"))
 
 
@@ -151,7 +161,6 @@ def _marked_by_join(documents: DataFrame, lines: DataFrame, min_chars: int) -> D
 
 
 def _by_marks(min_chars: int) -> Column:
-    @F.arrow_udf(_OUT)
     def drop(texts: pa.Array, marks: pa.Array) -> pa.Array:
         split = [(t or "").split("\n") for t in texts.to_pylist()]
         gone = [{(m["key"], m["fingerprint"]) for m in own or ()} for own in marks.to_pylist()]
@@ -159,7 +168,11 @@ def _by_marks(min_chars: int) -> Column:
         hashes = [[h and halves(h) for h in _line_hashes(own, min_chars)] for own in split]
         return _without(split, [[h in own for h in lines] for own, lines in zip(gone, hashes)])
 
-    return drop("text", "_dropped")
+    @F.arrow_udf(_OUT)
+    def match(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        return _in_slices(drop, texts, marks)
+
+    return match("text", "_dropped")
 
 
 def drop_shared_lines(

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 
 # White space as the tokenizers see it, and the runs that start with it.
 _SPACED_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -36,7 +36,8 @@ class WordTable:
 
     `split` cuts a text into words at boundaries that no token crosses; `encode`
     gives the ids of a list of words.  With `cut_marks`, a final punctuation mark
-    is looked up on its own.  Once `max_words` are stored, the table starts afresh.
+    is looked up on its own.  Once `max_words` are stored, further words are forgotten after
+    each call; frequent words come early, so they are the ones that stay.
     """
 
     def __init__(
@@ -63,12 +64,12 @@ class WordTable:
         split = [self.split(t) for t in texts]
         words = set().union(*split)
         missing = words.difference(self.known)
-        if len(self.known) + len(missing) > self.max_words:
-            self.known.clear()
-            missing = words
-        if missing:
-            self._learn(list(missing))
-        return [b"".join(map(self.known.__getitem__, s)) for s in split]
+        self._learn(list(missing))
+        ids = [b"".join(map(self.known.__getitem__, s)) for s in split]
+        if len(self.known) > self.max_words:
+            for word in missing:
+                del self.known[word]
+        return ids
 
 
 def _lowered_words(text: str) -> list[bytes]:
