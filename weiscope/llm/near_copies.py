@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.llm.tables import stored
+from weiscope.llm.word_ids import small_slices
 from weiscope.operators.graph import connected_components
 from weiscope.operators.joins import sized_broadcast
 
@@ -56,7 +57,7 @@ def _samples(hashes: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in small_slices(whole)):
         sets = [shingles(t) for t in batch.column(1).to_pylist()]
         samples = np.concatenate([_samples(s) for s in sets]) if sets else np.zeros(0, np.uint32)
         keys = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())

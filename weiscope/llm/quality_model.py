@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.llm.labelled import MAX_LABELLED, cut_points, training_rows
-from weiscope.llm.text_stats import FEATURES, feature, text_counts
+from weiscope.llm.text_stats import FEATURES, count_rows, feature_rows
 
 BINS = 64
 DEPTH = 4
@@ -104,8 +104,7 @@ def with_score(documents: DataFrame, model: BoostedTrees) -> DataFrame:
     """
 
     @F.arrow_udf("double")
-    def score(*columns: pa.Array) -> pa.Array:
-        return pa.array(model.score(np.stack([c.to_numpy(zero_copy_only=False) for c in columns], axis=1)))
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(feature_rows(count_rows(texts))))
 
-    inputs = [feature(F.col("_counts"), n) for n in FEATURES]
-    return documents.withColumn("_counts", text_counts(F.col("text"))).withColumn("score", score(*inputs)).drop("_counts")
+    return documents.withColumn("score", score("text"))

@@ -19,9 +19,9 @@ _MARKS = b".,;:!?"
 _MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, WINDOW + 1, dtype=np.uint64)
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-MORE_COUNTS = ["n_lines", "n_distinct_words", "n_upper", "n_digits", "n_marks", "n_exclamations"]
-
-
+ALL_COUNTS = COUNTS + [
+    "n_lines", "n_distinct_words", "n_upper", "n_digits", "n_marks", "n_exclamations",
+]
 # What the models see of the counts: the number of words, and means and shares, which do
 # not depend on length.
 FEATURES = {
@@ -83,6 +83,18 @@ def _counts(text: str | None) -> tuple[int, ...]:
     )
 
 
+def count_rows(texts: pa.Array) -> np.ndarray:
+    """The counts of each text, in the order of ALL_COUNTS."""
+    return np.array([_counts(t.as_py()) for t in texts], dtype=np.int64).reshape(-1, len(ALL_COUNTS))
+
+
+def feature_rows(counts: np.ndarray) -> np.ndarray:
+    """All FEATURES from rows of counts, for the models that run on numpy."""
+    column = {name: counts[:, i].astype(float) for i, name in enumerate(ALL_COUNTS)}
+    values = [column[c] if base is None else column[c] / np.maximum(column[base], 1) for c, base in FEATURES.values()]
+    return np.stack(values, axis=1)
+
+
 def text_counts(text: Column) -> Column:
     """The counts of each whole text, as a struct of numbers.
 
@@ -90,11 +102,9 @@ def text_counts(text: Column) -> Column:
     with a word that equal an earlier line, `n_repeat_words` the words in five-word windows
     that the text holds twice or more.
     """
-    names = COUNTS + MORE_COUNTS
 
-    @F.arrow_udf(", ".join(f"{n} long" for n in names))
+    @F.arrow_udf(", ".join(f"{n} long" for n in ALL_COUNTS))
     def count(texts: pa.Array) -> pa.Array:
-        rows = np.array([_counts(t) for t in texts.to_pylist()], dtype=np.int64).reshape(-1, len(names))
-        return pa.StructArray.from_arrays([pa.array(column) for column in rows.T], names)
+        return pa.StructArray.from_arrays([pa.array(column) for column in count_rows(texts).T], ALL_COUNTS)
 
     return count(text)

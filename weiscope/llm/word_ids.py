@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 MAX_WORDS = 400_000
+_WORDS_AT_ONCE = 2_000  # the library's results take far more memory than the ids
 
 # White space as the tokenizers see it, and the runs that start with it.
 _SPACED_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -24,7 +25,7 @@ _MARKED_WORDS = re.compile(r" +[^ ]*")
 _ENDS_WITH_MARK = re.compile(r"[A-Za-z][.,;:!?]$")
 
 
-def small_slices(batch: pa.RecordBatch, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def small_slices(batch: pa.RecordBatch, max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about `max_bytes`, so that what is made of them stays small too."""
     rows = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))
     for at in range(0, batch.num_rows, rows):
@@ -95,7 +96,13 @@ def _file_encoder(path: str) -> Callable[[list[str]], Iterable[list[int]]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            for encoding in tokenizer.encode_batch_fast(words[at : at + _WORDS_AT_ONCE], add_special_tokens=False):
+                yield encoding.ids
+
+    return encode
 
 
 @functools.cache
