@@ -150,3 +150,17 @@ def test_compacted_totals_continue_after_restart(spark, sf001, split_source):
     streaming.start_recipient_totals(spark, inbox, compacted, ck, max_files_per_trigger=1).awaitTermination()
     expected = duck(sf001).execute(rankings.RECIPIENT_VALUE_TOTALS_SQL).fetchall()
     assert_same_rows(streaming.read_recipient_totals(spark, compacted).collect(), expected)
+
+
+def test_compacted_totals_survive_a_repeated_batch(spark, tmp_path):
+    from weiscope.streaming.io import compact_batches, read_latest, write_batch_partition
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    batches = [[("a", 1), ("b", 2)], [("c", 3)]]
+    for number, rows in enumerate(batches):
+        write_batch_partition(spark.createDataFrame(rows, schema), old, number)
+    compact_batches(spark, old, new, schema, ["k"])
+    write_batch_partition(spark.createDataFrame(batches[1], schema), new, 1)  # the stream repeats its last batch
+    assert {tuple(r) for r in read_latest(spark, new, schema, ["k"]).collect()} == {("a", 1), ("b", 2), ("c", 3)}

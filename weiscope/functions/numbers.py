@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weiscope.schemas import WEI
 
 # An optional sign and ASCII digits, optionally padded by spaces.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c) -> Column:
@@ -32,7 +32,7 @@ def parse_wei(text, max_digits: int | None = None) -> Column:
     when leading zeros would let the value fit.
     """
     text = _col(text)
-    pattern = INTEGER_TEXT if max_digits is None else rf"^ *[+-]?[0-9]{{1,{max_digits}}} *$"
+    pattern = INTEGER_TEXT if max_digits is None else rf"^ *[+-]?[0-9]{{1,{max_digits}}} *\z"
     return F.when(text.rlike(pattern), F.trim(text).try_cast(WEI))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.checkpoints import checkpointed
+from weiscope.operators.joins import join_spread
 
 
 def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
@@ -19,32 +20,24 @@ def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> Da
     `edges` has columns `src`, `dst`; `sources` has a column `address`.  A
     breadth-first search: each round joins the newest frontier to the edges and
     keeps the addresses not reached before.  Duplicate edges are removed once
-    up front, so repeated transfers change nothing.  Small frontiers are
-    broadcast to the edge partitions by adaptive execution.
+    up front, so repeated transfers change nothing.  A busy
+    sender's edges are dealt to several tasks.
     """
-    # Remove repeated transfers first (partial aggregation collapses them inside
-    # each task, so a busy sender's raw rows never meet in one task), then
-    # partition the distinct edges by sender once and keep them: every round
-    # shuffles only the frontier to meet its out-edges, never the edge table again.
-    links = edges.select("src", "dst").distinct().repartition("src").persist()
-    try:
-        reached = checkpointed(sources.select("address").distinct().withColumn("hops", F.lit(0)))
-        frontier = reached
-        for hop in range(1, max_hops + 1):
-            # Edges on the streamed side: a sort-merge join buffers only the
-            # frontier's single row per address, never a busy sender's edges.
-            step = (
-                links.join(frontier.select(F.col("address").alias("src")), "src")
-                .select(F.col("dst").alias("address"))
-                .distinct()
-                .join(reached, "address", "left_anti")
-                .withColumn("hops", F.lit(hop))
-            )
-            frontier = checkpointed(step)
-            reached = reached.unionByName(frontier)
-        return reached.where(F.col("hops") >= 1)
-    finally:
-        links.unpersist()
+    # The distinct edges stay spread by both ends, so no task holds all of a busy sender's.
+    links = checkpointed(edges.select("src", "dst").distinct())
+    reached = checkpointed(sources.select("address").distinct().withColumn("hops", F.lit(0)))
+    frontier = reached
+    for hop in range(1, max_hops + 1):
+        step = (
+            join_spread(links, frontier.select(F.col("address").alias("src")), "src", "dst")
+            .select(F.col("dst").alias("address"))
+            .distinct()
+            .join(reached, "address", "left_anti")
+            .withColumn("hops", F.lit(hop))
+        )
+        frontier = checkpointed(step)
+        reached = reached.unionByName(frontier)
+    return reached.where(F.col("hops") >= 1)
 
 
 def _normalized(pairs: DataFrame) -> DataFrame:
@@ -62,7 +55,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("x"), F.col("u").alias("y"))
     )
     smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    larger = both.where(F.col("y") > F.col("x")).join(smallest, "x")
+    larger = join_spread(both.where(F.col("y") > F.col("x")), smallest, "x", "y")
     return _normalized(larger.select(F.col("y").alias("a"), F.col("m").alias("b")))
 
 
@@ -70,7 +63,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     smaller = edges.select(F.col("v").alias("x"), F.col("u").alias("y"))
     smallest = smaller.groupBy("x").agg(F.min("y").alias("m"))
-    linked = smaller.join(smallest, "x").select(F.col("y").alias("a"), F.col("m").alias("b"))
+    linked = join_spread(smaller, smallest, "x", "y").select(F.col("y").alias("a"), F.col("m").alias("b"))
     own = smallest.select(F.col("x").alias("a"), F.col("m").alias("b"))
     return _normalized(linked.unionByName(own))
 

@@ -23,3 +23,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when `df` has at most `max_rows` rows (counting stops just past the bound)."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+SALTS = 8
+
+
+def join_spread(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner join of `many` with `one`, which has a single row per `key`.
+
+    The rows of a busy key are dealt to several tasks by a hash of `spread_by`, and the
+    single row is copied to each of them.
+    """
+    dealt = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = one.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return dealt.join(copies, [key, "_salt"]).drop("_salt")

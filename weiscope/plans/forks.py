@@ -97,11 +97,9 @@ def fork_before_after_gas_price(tx: DataFrame, forks=DEFAULT_FORKS, days: int =
                 exact_mean(f"_sa{i}", f"_na{i}").alias("avg_after"),
             )
         )
-    lo = min(midnight_epoch(f.date) - days * SECONDS_PER_DAY for f in forks)
-    hi = max(midnight_epoch(f.date) + days * SECONDS_PER_DAY for f in forks)
     totals = (
         tx.select("gas_price", "block_timestamp")
-        .where(F.col("gas_price").isNotNull() & (ts > lo) & (ts < hi))
+        .where(F.col("gas_price").isNotNull() & in_any_window(ts, forks, days))
         .agg(*aggs)
     )
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

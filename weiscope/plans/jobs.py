@@ -112,7 +112,7 @@ def top_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten contracts that received the most value (unpaid ones score 0), written as a result table."""
     ranked = rankings.top_contracts(_tx(spark, tables_dir), _contracts(spark, tables_dir))
-    return save_result(ranked, "top_contracts", sort_by=["total_value", "address"])
+    return save_result(ranked, "top_contracts", sort_by=[F.desc("total_value"), "address"])
 
 
 def top_contracts_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +332,7 @@ def top_contracts_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contract ranking computed end to end from raw lines routed by field count, written as a
     result table."""
     ranked = export_lines.contract_ranking_from_lines(_lines(spark, tables_dir))
-    return save_result(ranked, "top_contracts_from_lines", sort_by=["total_value", "address"])
+    return save_result(ranked, "top_contracts_from_lines", sort_by=[F.desc("total_value"), "address"])
 
 
 # --- table maintenance ----------------------------------------------------------------
@@ -396,12 +396,13 @@ def approx_heavy_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
 # present are consumed, then returns the result table.
 
 
-def _stream_source(tables_dir: str, table: str) -> tuple[str, str | None]:
+def _stream_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
     """Folder and file-name filter to stream one table from: the table's own
     folder when it is a directory of part files, else the tables folder filtered
     to the table's single file."""
     path = table_path(tables_dir, table)
-    if "://" in path or os.path.isdir(path):
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isDirectory():
         return path, None
     return tables_dir, os.path.basename(path)
 
@@ -419,7 +420,7 @@ def _run(query) -> None:
 def stream_monthly_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly transaction counts kept by a restartable stream over the transactions."""
     output, checkpoint = _stream_paths(spark, "stream_monthly_transaction_count")
-    source, glob = _stream_source(tables_dir, "transactions")
+    source, glob = _stream_source(spark, tables_dir, "transactions")
     _run(streaming.start_monthly_transaction_count(spark, source, output, checkpoint, glob))
     return streaming.read_monthly_transaction_count(spark, output)
 
@@ -427,7 +428,7 @@ def stream_monthly_transaction_count(spark: SparkSession, tables_dir: str) -> Da
 def stream_recipient_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-recipient running totals kept by a restartable stream over the transactions."""
     output, checkpoint = _stream_paths(spark, "stream_recipient_totals")
-    source, glob = _stream_source(tables_dir, "transactions")
+    source, glob = _stream_source(spark, tables_dir, "transactions")
     _run(streaming.start_recipient_totals(spark, source, output, checkpoint, glob))
     return streaming.read_recipient_totals(spark, output)
 
@@ -435,7 +436,7 @@ def stream_recipient_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_scam_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for non-zero transfers to scam addresses, appended exactly once by a stream."""
     output, checkpoint = _stream_paths(spark, "stream_scam_transfers")
-    source, glob = _stream_source(tables_dir, "transactions")
+    source, glob = _stream_source(spark, tables_dir, "transactions")
     query = streaming.start_scam_transfers(spark, source, _scams(spark, tables_dir), output, checkpoint, glob)
     _run(query)
     return streaming.read_scam_transfers(spark, output)
@@ -445,7 +446,7 @@ def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction lines parsed by a restartable stream into the typed table and the quarantine."""
     typed, checkpoint = _stream_paths(spark, "stream_line_ingest")
     quarantine = new_result_path(spark, "stream_line_quarantine")
-    source, glob = _stream_source(tables_dir, "export_lines")
+    source, glob = _stream_source(spark, tables_dir, "export_lines")
     _run(streaming.start_line_ingest(spark, source, typed, quarantine, checkpoint, glob))
     return streaming.read_line_ingest(spark, typed)
 
@@ -453,7 +454,7 @@ def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_gas_price_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily floored mean gas price from a stream that closes days after one day of lateness."""
     output, checkpoint = _stream_paths(spark, "stream_daily_gas_price_watermark")
-    source, glob = _stream_source(tables_dir, "transactions")
+    source, glob = _stream_source(spark, tables_dir, "transactions")
     _run(streaming.start_daily_gas_price_watermark(spark, source, output, checkpoint, file_glob=glob))
     return streaming.read_daily_gas_price_watermark(spark, output)
 

@@ -20,12 +20,12 @@ def with_month(tx: DataFrame) -> DataFrame:
 def write_transactions_by_month(tx: DataFrame, path: str) -> DataFrame:
     """Write the transactions as Parquet partitioned by month and return the table as read back.
 
-    No shuffle precedes the write: each task writes the months it holds, and
-    because the export arrives roughly in chain order a task holds few months.
+    Rows are rebalanced by month first: small months, and rows without one, end up in a
+    few files, and Spark splits months that are too large for one.
     Rows without a timestamp land in the default (null) partition.  Queries on
     the table that filter on `month` read only the matching folders.
     """
-    with_month(tx).write.mode("errorifexists").partitionBy("month").parquet(path)
+    with_month(tx).hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(path)
     return read_transactions_by_month(tx.sparkSession, path)
 
 

@@ -8,7 +8,7 @@ distributed; nothing is collected to the driver except fitted coefficients.
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from weiscope.checkpoints import checkpointed
 from weiscope.plans.activity import daily_average_gas_price
 
+HALF_LIFE_DAYS = 14
+
 ADDRESS_FEATURES = [
     "log_received",
     "log_value_received",
@@ -162,37 +164,39 @@ def _daily_log_prices(tx: DataFrame) -> DataFrame:
     )
 
 
-def gas_price_forecast(tx: DataFrame, horizon_days: int = 30, history_days: int = 56) -> DataFrame:
+def gas_price_forecast(tx: DataFrame, horizon_days: int = 30) -> DataFrame:
     """Forecast the daily mean gas price for `horizon_days` after the last day with data.
 
-    A linear regression of the log daily mean on time and weekday, fitted on the
-    last `history_days` days of the daily series (a recent window follows level
-    changes; over 30-day backtests, 56 days did better than 14, 28, 90 or 365).  Columns: day, forecast (wei,
-    a double).
+    A linear regression of the log daily mean on time and weekday over all days.  A day's
+    weight halves every `HALF_LIFE_DAYS`, so the trend follows changes of level.
+    Columns: day, forecast (wei, a double).
     """
-    daily = _daily_log_prices(tx)
+    daily = checkpointed(_daily_log_prices(tx))  # one row per day
     last = daily.agg(F.max("day")).first()[0]
     if last is None:
         return daily.sparkSession.createDataFrame([], "day date, forecast double")
-    recent = daily.where(F.col("day") > F.lit(last - dt.timedelta(days=history_days)))
-    model = _trend_pipeline().fit(_time_features(recent))
     future = daily.sparkSession.range(1, horizon_days + 1).select(
         F.date_add(F.lit(last), F.col("id").cast("int")).alias("day")
     )
-    return model.transform(_time_features(future)).select("day", F.exp("prediction").alias("forecast"))
+    return _fit_trend(daily, last).transform(_time_features(future)).select("day", F.exp("prediction").alias("forecast"))
 
 
-def backtest_gas_price_forecast(tx: DataFrame, holdout_days: int = 30, history_days: int = 56) -> DataFrame:
+def backtest_gas_price_forecast(tx: DataFrame, holdout_days: int = 30) -> DataFrame:
     """Fit on all but the last `holdout_days` days and compare with what happened.
     Columns: day, actual, forecast."""
-    daily = _daily_log_prices(tx)
+    daily = checkpointed(_daily_log_prices(tx))
     cut = daily.agg(F.max("day")).first()[0] - dt.timedelta(days=holdout_days)
-    train = daily.where((F.col("day") <= F.lit(cut)) & (F.col("day") > F.lit(cut - dt.timedelta(days=history_days))))
-    model = _trend_pipeline().fit(_time_features(train))
+    model = _fit_trend(daily.where(F.col("day") <= F.lit(cut)), cut)
     later = daily.where(F.col("day") > F.lit(cut))
     return model.transform(_time_features(later)).select("day", "actual", F.exp("prediction").alias("forecast"))
 
 
+def _fit_trend(daily: DataFrame, last: dt.date) -> PipelineModel:
+    """Fit the trend to the daily series, the days before `last` weighing less and less."""
+    age = F.datediff(F.lit(last), "day")
+    return _trend_pipeline().fit(_time_features(daily).withColumn("_weight", F.pow(F.lit(0.5), age / HALF_LIFE_DAYS)))
+
+
 def _time_features(df: DataFrame) -> DataFrame:
     return df.withColumn("_t", F.unix_date("day").cast("double")).withColumn(
         "_weekday", (F.pmod(F.unix_date("day") + 3, F.lit(7))).cast("double")
@@ -204,6 +208,6 @@ def _trend_pipeline() -> Pipeline:
         stages=[
             OneHotEncoder(inputCol="_weekday", outputCol="_weekday_vec", handleInvalid="keep"),
             VectorAssembler(inputCols=["_t", "_weekday_vec"], outputCol="_features"),
-            LinearRegression(featuresCol="_features", labelCol="_log_price", regParam=0.0),
+            LinearRegression(featuresCol="_features", labelCol="_log_price", weightCol="_weight", regParam=0.0),
         ]
     )

@@ -50,12 +50,17 @@ def read_landing_lines(spark: SparkSession, root: str, pattern: str = "*/*") ->
 
 
 def read_export(spark: SparkSession, root: str, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined lines of one export kind (`transactions`,
-    `blocks` or `contracts`) from the text files under `<root>/<kind>/`.
+    """Typed rows and quarantined lines of one export kind (`transactions`, `blocks`,
+    `contracts` or `scams`) from the text files under `<root>/<kind>/`.
 
-    `root` is the landing folder (its last path element, e.g. `landing`, starts
-    the reported paths).  Rows keep their file path and line number.
+    `root` may be any folder.  Rows keep their line number and a path of the form
+    `landing/<kind>/<file>`.
     """
-    from weiscope.sources.export_lines import ingest_lines
+    from weiscope.sources.export_lines import folder_prefix, ingest_lines, parse_scam_lines
 
-    return ingest_lines(read_landing_lines(spark, root, f"{kind}/*"), kind)
+    file = F.substring_index("path", "/", -1)
+    lines = read_landing_lines(spark, root, f"{kind}/*").withColumn("path", F.concat(F.lit(folder_prefix(kind)), file))
+    if kind != "scams":
+        return ingest_lines(lines, kind)
+    listed = parse_scam_lines(lines)
+    return listed, lines.join(listed, ["path", "line_no"], "left_anti")

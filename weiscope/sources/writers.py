@@ -9,14 +9,19 @@ on a cluster either must name shared storage.
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 RESULTS_DIR_CONF = "spark.weiscope.results.dir"
 
 
 def results_root(spark: SparkSession) -> str:
     """Folder under which result tables are written (see the module description)."""
-    root = spark.conf.get(RESULTS_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get(RESULTS_DIR_CONF, None)
+    if root is None:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        local = spark.sparkContext.master.startswith("local")
+        if not local and (root.startswith("file:") or "://" not in root):
+            raise RuntimeError(f"set {RESULTS_DIR_CONF} to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -49,16 +54,17 @@ def save_result(
     df: DataFrame,
     name: str,
     partition_by: list[str] | None = None,
-    sort_by: list[str] | None = None,
+    sort_by: list[str | Column] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Write a result table under the results root and return it as read back.
 
-    Reading back gives callers a short lineage and the stored types.  `sort_by`
-    re-applies the order of a sorted report after reading.
+    Reading back gives callers a short lineage and the stored types.  With
+    `sort_by` the files hold the rows in that order, and so does the returned table.
     """
     spark = df.sparkSession
     path = new_result_path(spark, name)
+    df = df.orderBy(*sort_by) if sort_by else df
     write_result(df, path, fmt=fmt, partition_by=partition_by)
     reader = spark.read.format(fmt).schema(df.schema)
     if fmt == "csv":

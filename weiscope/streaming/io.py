@@ -93,6 +93,9 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list
     )
 
 
+COMPACTED_BATCH = -1
+
+
 def compact_batches(spark: SparkSession, source: str, target: str, schema: T.StructType, keys: list[str]) -> None:
     """Rebuild an upsert log into a fresh one holding only the newest row per key.
 
@@ -100,10 +103,8 @@ def compact_batches(spark: SparkSession, source: str, target: str, schema: T.Str
     into a new folder `target`, and start the stream again with `target` as its
     output and the same checkpoint.  The running state lives in the checkpoint,
     so the next micro-batches simply add newer rows to `target`.  `source` is
-    left as it is for the caller to retire.
+    left as it is for the caller to retire.  The compacted rows get an id below all
+    batches, so a stream that repeats its last batch replaces that batch only.
     """
-    newest = read_latest(spark, source, schema, keys)
-    last = read_batches(spark, source, schema).agg(F.max(BATCH_COL)).first()[0]
     ensure_batch_table(spark, target, schema)
-    if last is not None:
-        write_batch_partition(newest, target, last)
+    write_batch_partition(read_latest(spark, source, schema, keys), target, COMPACTED_BATCH)
