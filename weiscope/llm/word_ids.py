@@ -20,7 +20,7 @@ _WORDS_AT_ONCE = 2_000  # the library's results take far more memory than the id
 
 # White space as the tokenizers see it, and the runs that start with it.
 _SPACED_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_MARKED_WORDS = re.compile(r" +[^ ]*")
+_MARKED_WORDS = re.compile(r"[ ▁]+[^ ▁]*")  # the marker itself counts as a space
 # A word that ends in one plain punctuation mark, which the tokenizers always cut off.
 _ENDS_WITH_MARK = re.compile(r"[A-Za-z][.,;:!?]$")
 
