@@ -88,7 +88,7 @@ def refused_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
     return (
         documents.select("doc_id", text_counts(F.col("text")).alias("counts"))
-        .select("doc_id", *[counts[c] for c in COUNTS], failed.alias("base_failed"), quality_rules.matched_rule(rules, counts).alias("rule"))
+        .select("doc_id", *[counts[c].alias(c) for c in COUNTS], failed.alias("base_failed"), quality_rules.matched_rule(rules, counts).alias("rule"))
         .select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
     )
 
