@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from weiscope.sources.writers import RESULTS_DIR_CONF
 
-LEDGER_TABLES = ("transactions", "blocks", "contracts", "scams", "export_lines")
+LEDGER_TABLES = ("transactions", "blocks", "contracts", "scams", "export_lines", "receipts", "scam_reports")
 
 
 @pytest.fixture(scope="session")

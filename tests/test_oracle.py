@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck
-from weiscope.plans import activity, blocks, forks, jobs, rankings, scams
+from weiscope.plans import accounts, activity, blocks, forks, jobs, rankings, scams
 
 CASES = [
     ("recipient_value_totals", rankings.RECIPIENT_VALUE_TOTALS_SQL),
@@ -53,6 +53,12 @@ CASES = [
     ("scam_victim_category_counts", scams.SCAM_VICTIM_CATEGORY_COUNTS_SQL),
     ("monthly_contract_traffic_share", rankings.MONTHLY_CONTRACT_TRAFFIC_SHARE_SQL),
     ("monthly_scam_value_share", scams.MONTHLY_SCAM_VALUE_SHARE_SQL),
+    ("monthly_fees_paid", accounts.MONTHLY_FEES_PAID_SQL),
+    ("address_balances", accounts.ADDRESS_BALANCES_SQL),
+    ("contract_creator_activity", accounts.CONTRACT_CREATOR_ACTIVITY_SQL),
+    ("sender_retention", accounts.SENDER_RETENTION_SQL),
+    ("two_way_transfers", accounts.TWO_WAY_TRANSFERS_SQL),
+    ("scam_first_seen_lag", scams.SCAM_FIRST_SEEN_LAG_SQL),
 ]
 
 

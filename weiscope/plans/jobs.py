@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weiscope import streaming
-from weiscope.plans import activity, approx, blocks, forks, graphs, maintenance, models, rankings, scams
+from weiscope.plans import accounts, activity, approx, blocks, forks, graphs, maintenance, models, rankings, scams
 from weiscope.sources import export_lines, new_result_path, read_table, save_result, table_path
 from weiscope.streaming.io import new_checkpoint_path
 
@@ -559,6 +559,43 @@ def monthly_contract_traffic_share(spark: SparkSession, tables_dir: str) -> Data
     return rankings.monthly_contract_traffic_share(_tx(spark, tables_dir), _contracts(spark, tables_dir))
 
 
+def _receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "receipts")
+
+
+def monthly_fees_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gas really used and fees really paid per UTC month."""
+    return accounts.monthly_fees_paid(_receipts(spark, tables_dir), _blocks(spark, tables_dir))
+
+
+def address_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value received and sent, fees paid and earned, and the net change of every address, written
+    as a table keyed by address."""
+    balances = accounts.address_balances(_tx(spark, tables_dir), _receipts(spark, tables_dir), _blocks(spark, tables_dir))
+    return save_result(balances, "address_balances")
+
+
+def contract_creator_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per creator of contracts: how many, and the transactions and value they later received."""
+    return accounts.contract_creator_activity(_receipts(spark, tables_dir), _tx(spark, tables_dir))
+
+
+def sender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Senders still active in each month after the one they first sent in."""
+    return accounts.sender_retention(_tx(spark, tables_dir))
+
+
+def two_way_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of addresses that send value back and forth."""
+    return accounts.two_way_transfers(_tx(spark, tables_dir))
+
+
+def scam_first_seen_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from each scam address's first incoming transfer to the report that listed it."""
+    reports = read_table(spark, tables_dir, "scam_reports")
+    return scams.scam_first_seen_lag(_tx(spark, tables_dir), _scams(spark, tables_dir), reports)
+
+
 def monthly_scam_value_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month: non-zero transfers and value, those to scam addresses, and the scam share of value."""
     return scams.monthly_scam_value_share(_tx(spark, tables_dir), _scams(spark, tables_dir))

@@ -209,6 +209,42 @@ SELECT t.month, count(*) AS transfers, count(s.address) AS scam_transfers,
 FROM t LEFT JOIN s ON t.to_address = s.address GROUP BY 1
 """
 
+
+def scam_first_seen_lag(
+    tx: DataFrame, scams: DataFrame, reports: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per listed address: its first non-zero incoming transfer, the earliest report that
+    listed it, and the seconds between them (negative if the report came first).  Addresses
+    without transfers or without a dated report keep nulls."""
+    first = (
+        _ScamList(scams, broadcast_rows)
+        .nonzero_transfers(tx, "block_timestamp")
+        .groupBy(F.col("to_address").alias("address"))
+        .agg(F.min("block_timestamp").alias("first_transfer_at"))
+    )
+    return (
+        scams.select("address", "report_id")
+        .join(reports, "report_id", "left")
+        .groupBy("address")
+        .agg(F.min("reported_at").alias("reported_at"))
+        .join(first, "address", "left")
+        .select(
+            "address", "first_transfer_at", "reported_at",
+            (F.col("reported_at") - F.col("first_transfer_at")).alias("lag_seconds"),
+        )
+    )
+
+
+SCAM_FIRST_SEEN_LAG_SQL = """
+WITH f AS (SELECT to_address AS address, min(block_timestamp) AS first_transfer_at FROM transactions
+           WHERE value IS NOT NULL AND value <> 0 GROUP BY 1),
+r AS (SELECT s.address, min(p.reported_at) AS reported_at
+      FROM scams s LEFT JOIN scam_reports p USING (report_id) GROUP BY 1)
+SELECT address, first_transfer_at, reported_at, reported_at - first_transfer_at AS lag_seconds
+FROM r LEFT JOIN f USING (address)
+"""
+
+
 def scam_victim_category_counts(
     tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

@@ -63,7 +63,27 @@ EXPORT_LINES = T.StructType(
     ]
 )
 
+RECEIPTS = T.StructType(
+    [
+        T.StructField("block_number", T.LongType()),
+        T.StructField("transaction_index", T.LongType()),
+        T.StructField("from_address", T.StringType()),
+        T.StructField("contract_address", T.StringType()),
+        T.StructField("gas_used", T.LongType()),
+        T.StructField("gas_price", T.LongType()),
+    ]
+)
+
+SCAM_REPORTS = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("reported_at", T.LongType()),
+    ]
+)
+
 TABLES = {
+    "receipts": RECEIPTS,
+    "scam_reports": SCAM_REPORTS,
     "transactions": TRANSACTIONS,
     "blocks": BLOCKS,
     "contracts": CONTRACTS,

@@ -17,7 +17,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the ledger tables (`transactions`, `blocks`, `contracts`,
-    `scams`, `export_lines`) from `<tables_dir>/<name>.parquet`."""
+    `scams`, `export_lines`, `receipts`, `scam_reports`) from `<tables_dir>/<name>.parquet`."""
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {sorted(TABLES)}")
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
