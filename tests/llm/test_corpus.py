@@ -100,7 +100,9 @@ def test_best_fit_takes_the_fullest_bin():
 
 def test_pieces_decode_to_what_was_encoded(odd_documents):
     model = tokenizer_file("piece_bpe_32k.model")
-    rows = word_pieces.encode_pieces(odd_documents, model).withColumn("text", word_pieces.decode_pieces(F.col("ids"), model))
+    encoded = word_pieces.encode_pieces(odd_documents, model, with_decoded=True)
+    rows = encoded.withColumn("text", word_pieces.decode_pieces(F.col("ids"), model))
+    assert all(r.text == r.decoded for r in rows.collect())
     from sentencepiece import SentencePieceProcessor
 
     whole = SentencePieceProcessor(model_file=model)

@@ -117,10 +117,10 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all documents to sentencepiece ids and decode them again."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = word_pieces.encode_pieces(read_corpus_table(spark, sf_dir, "documents"), model)
+    encoded = word_pieces.encode_pieces(read_corpus_table(spark, sf_dir, "documents"), model, with_decoded=True)
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(word_pieces.decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

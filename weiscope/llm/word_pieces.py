@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 from weiscope.llm.word_ids import sentence_piece_model, sentence_piece_table, small_slices
 
 
-def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
+def _read(model, ids: bytes) -> str:
+    return model.decode(np.frombuffer(ids, dtype="<u4").tolist())
+
+
+def encode_pieces(documents: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
     """Each document's `doc_id` and `ids`, with the model's begin and end ids around them.
 
     Ids are stored as bytes, four per id, little endian.  `documents` needs `doc_id` and
     `text`; other columns are ignored.  A null or empty text gives the two marks alone.
+    `with_decoded` adds `decoded`, the text that the model reads from the ids, without
+    the second Python worker per task that `decode_pieces` would need.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,12 +36,14 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
         begin, end = (np.array([i], dtype="<u4").tobytes() for i in (model.bos_id(), model.eos_id()))
         for batch in batches:
             for part in small_slices(batch):
-                ids = table.ids([t or "" for t in part.column(1).to_pylist()])
-                column = pa.array([begin + i + end for i in ids], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), column], ["doc_id", "ids"])
+                ids = [begin + i + end for i in table.ids([t or "" for t in part.column(1).to_pylist()])]
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.binary())}
+                if with_decoded:
+                    columns["decoded"] = pa.array([_read(model, i) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     light = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return light.mapInArrow(encode, "doc_id long, ids binary")
+    return light.mapInArrow(encode, "doc_id long, ids binary" + (", decoded string" if with_decoded else ""))
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
@@ -44,6 +52,6 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
         model = sentence_piece_model(model_path)
-        return column.map(lambda i: model.decode(np.frombuffer(i, dtype="<u4").tolist()), na_action="ignore")
+        return column.map(lambda i: _read(model, i), na_action="ignore")
 
     return decode(ids)
