@@ -55,7 +55,7 @@ def test_word_tables_give_the_ids_of_whole_texts():
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
-    texts = [t or "" for t in TEXTS]
+    texts = [*[t or "" for t in TEXTS], "end*** end&&&. é}} 'İ_ İ. o'** 12%% x|> <|endoftext|>.. end end*** <|end"]
     for make, name in ((byte_pair_table, "byte_bpe_50k.json"), (lowercase_table, "word_bpe_49k.json")):
         whole = Tokenizer.from_file(tokenizer_file(name))
         for text, ids in zip(texts, make(tokenizer_file(name)).ids(texts)):

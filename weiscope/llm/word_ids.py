@@ -21,8 +21,9 @@ _WORDS_AT_ONCE = 2_000  # the library's results take far more memory than the id
 # White space as the tokenizers see it, and the runs that start with it.
 _SPACED_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _MARKED_WORDS = re.compile(r"[ ▁]+[^ ▁]*")  # the marker itself counts as a space
-# A word that ends in one plain punctuation mark, which the tokenizers always cut off.
-_ENDS_WITH_MARK = re.compile(r"[A-Za-z][.,;:!?]$")
+# ASCII marks at the end of a word, which the tokenizers always cut off after a letter.  An
+# apostrophe may belong to the letters around it, and a bar to the name of a special token.
+_FINAL_MARKS = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])[!-&(-/:-@\[-`{}~]+\Z")
 
 
 def small_slices(batch: pa.RecordBatch, max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
@@ -36,15 +37,15 @@ class WordTable:
     """Ids of distinct words, kept between batches and bounded in size.
 
     `split` cuts a text into words at boundaries that no token crosses; `encode`
-    gives the ids of a list of words.  With `cut_marks`, a final punctuation mark
-    is looked up on its own.  Once `max_words` are stored, further words are forgotten after
+    gives the ids of each word of a list, as bytes.  With `cut_marks`, the punctuation
+    marks that end a word are looked up on their own.  Once `max_words` are stored, further words are forgotten after
     each call; frequent words come early, so they are the ones that stay.
     """
 
     def __init__(
         self,
         split: Callable[[str], list],
-        encode: Callable[[list[str]], Iterable[list[int]]],
+        encode: Callable[[list[str]], Iterable[bytes]],
         cut_marks: bool = False,
         max_words: int = MAX_WORDS,
     ):
@@ -52,13 +53,18 @@ class WordTable:
         self.known: dict = {}
 
     def _learn(self, words: list) -> None:
-        texts = [w.decode() if isinstance(w, bytes) else w for w in words]
-        cut = [bool(self.cut_marks and _ENDS_WITH_MARK.search(t)) for t in texts]
-        parts = {t[:-1] if c else t for t, c in zip(texts, cut)} | {t[-1] for t, c in zip(texts, cut) if c}
-        parts = list(parts)
-        ids = {p: np.array(i, dtype="<u4").tobytes() for p, i in zip(parts, self.encode(parts))}
-        for word, text, c in zip(words, texts, cut):
-            self.known[word] = ids[text[:-1]] + ids[text[-1]] if c else ids[text]
+        """Encode the parts of `words` that are not known as words themselves."""
+        key = str.encode if words and isinstance(words[0], bytes) else str
+        parts = {w: self._parts(w.decode() if isinstance(w, bytes) else w) for w in words}
+        ids = {p: self.known.get(key(p)) for cut in parts.values() for p in cut}
+        new = [p for p, i in ids.items() if i is None]
+        ids.update(zip(new, self.encode(new)))
+        for word, cut in parts.items():
+            self.known[word] = b"".join([ids[p] for p in cut])
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        marks = _FINAL_MARKS.search(word) if self.cut_marks and not word[-1:].isalnum() else None
+        return (word[: marks.start()], marks[0]) if marks else (word,)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
@@ -91,16 +97,34 @@ def lowercase_table(path: str) -> WordTable:
     return WordTable(_lowered_words, _file_encoder(path), cut_marks=True)
 
 
-def _file_encoder(path: str) -> Callable[[list[str]], Iterable[list[int]]]:
+def _as_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
+
+
+def _file_encoder(path: str) -> Callable[[list[str]], Iterable[bytes]]:
+    """Encode words many at a time, as one text with a special token between them.
+
+    The tokenizer never merges across a special token, and one long result costs less than
+    one for each word.  Words that may hold such a token themselves are encoded alone.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    divider, token = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
+
+    def one_text(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def encode(words: list[str]) -> Iterator[list[int]]:
+    def encode(words: list[str]) -> Iterator[bytes]:
         for at in range(0, len(words), _WORDS_AT_ONCE):
-            for encoding in tokenizer.encode_batch_fast(words[at : at + _WORDS_AT_ONCE], add_special_tokens=False):
-                yield encoding.ids
+            some = words[at : at + _WORDS_AT_ONCE]
+            ids = one_text(token.join("" if "<|" in w else w for w in some))
+            ends = [*np.flatnonzero(ids == divider).tolist(), len(ids)]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, ends, strict=True):
+                yield one_text(word).tobytes() if "<|" in word else data[4 * start : 4 * end]
+                start = end + 1
 
     return encode
 
@@ -122,8 +146,8 @@ def sentence_piece_table(path: str) -> WordTable:
     model = sentence_piece_model(path)
     marker = model.piece_to_id("▁")
 
-    def encode(words: list[str]) -> Iterable[list[int]]:
-        return (ids or [marker] for ids in model.encode([w[1:] for w in words], num_threads=1))
+    def encode(words: list[str]) -> Iterable[bytes]:
+        return (_as_bytes(ids or [marker]) for ids in model.encode([w[1:] for w in words], num_threads=1))
 
     return WordTable(lambda text: _MARKED_WORDS.findall(" " + text) if text else [], encode)
 
