@@ -38,10 +38,14 @@ def keep_shared_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    first = near_copies(docs).select(F.col("class_id").alias("_first")).distinct()
+    """Keep one document of each group of near copies: the one with the largest id.
+
+    Shared lines, too, stay in the document with the largest id, so near copies that share a
+    line leave it in the one that is kept.
+    """
+    last = near_copies(docs).groupBy("class_id").agg(F.max("doc_id").alias("_last"))
     one = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    kept = docs.join(last, F.col("doc_id").eqNullSafe(F.col("_last")), "left_semi")
     return kept.withColumn("_row", F.row_number().over(one)).where("_row = 1").select(docs.columns)
 
 

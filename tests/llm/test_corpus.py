@@ -234,3 +234,11 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf001):
         before, docs = docs.count(), stored(stage(spark, docs, sf001), "stage")
         assert docs.columns == documents.columns and 0.5 * before < docs.count() <= before, name
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf001).select("doc_id").distinct().count() == docs.count()
+
+
+def test_a_line_that_near_copies_share_is_kept_once(spark):
+    texts = [f"{BASE} end{i}\n{SHARED}" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for stage in (corpus_pipeline.keep_shared_lines_once, corpus_pipeline.keep_one_of_near_copies):
+        docs = stored(stage(spark, docs, ""), "stage")
+    assert [r.text for r in docs.collect()] == [texts[4]]
