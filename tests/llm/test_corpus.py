@@ -155,6 +155,13 @@ def test_personal_data_matches_plain_patterns(spark, odd_documents, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_terms_inside_addresses_do_not_hide_them(spark):
+    text = "Acme: john.doe@acme.com, email jo@acme.com or +1 (301) 555-0146 by phone"  # made up for the test
+    terms = spark.createDataFrame([("acme",), ("email",), ("phone",)], "term string")
+    masked = personal_data.mask_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), terms)
+    assert masked.first().text == "[...]: [EMAIL], [...] [EMAIL] or [PHONE] by [...]"
+
+
 def test_a_word_that_only_goes_with_personal_data_discloses_it(spark):
     texts = [f"write{' soon' * (i % 40)} to reachme u{i}@example.org" if i % 4 == 0 else "plain words" + " soon" * (i % 40) for i in range(400)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

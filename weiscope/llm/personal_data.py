@@ -49,6 +49,7 @@ KINDS = [
     Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++"),
     Kind("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 ]
+NOT_A_LABEL = r"(?!(?<=\[)(?:%s)\])" % "|".join(k.name.upper() for k in KINDS)
 
 
 def _no_matches() -> Column:
@@ -187,10 +188,11 @@ def mask_personal_data(documents: DataFrame, terms: DataFrame | None = None) ->
     or `_own` are not supported.
     """
     marked = _with_own_terms(documents, stored(disclosing_terms(documents), "terms") if terms is None else terms)
-    text = F.when(F.col("_terms").isNotNull(), F.regexp_replace("text", F.col("_terms"), "[...]")).otherwise(F.col("text"))
-    marked = marked.withColumn("text", text)
     for kind in KINDS:
-        label = lambda m, kind=kind: F.when(kind.is_valid(m), F.lit(f"[{kind.name.upper()}]")).otherwise(m)
+        label = lambda m, kind=kind: F.when(m.isNotNull() & kind.is_valid(m), F.lit(f"[{kind.name.upper()}]")).otherwise(m)
         masked = _masked(F.col("text"), F.lit(kind.pattern), label)
         marked = marked.withColumn("text", F.when(F.col("text").rlike(kind.pattern), masked).otherwise(F.col("text")))
-    return marked.drop("_terms")
+    # Terms come last: they can be part of an address, which is not found without them.
+    own = F.concat(F.lit(NOT_A_LABEL), F.col("_terms"))
+    text = F.when(F.col("_terms").isNotNull(), F.regexp_replace("text", own, "[...]")).otherwise(F.col("text"))
+    return marked.withColumn("text", text).drop("_terms")
