@@ -2,11 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; `run` stores every result
 and reads it again before the next stage.  All stages but the last return the columns of
-the documents they get.  An id stands for one document: of rows that share an id and a
-text, one is left after the stage that removes near copies.
+the documents they get.  Every row is a document of its own, also when its id is null or
+found in other rows; of rows with equal texts, one is left after the stage that removes
+near copies.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weiscope.llm.line_dedup import drop_shared_lines
@@ -43,10 +44,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Shared lines, too, stay in the document with the largest id, so near copies that share a
     line leave it in the one that is kept.
     """
-    last = near_copies(docs).groupBy("class_id").agg(F.max("doc_id").alias("_last"))
-    one = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(last, F.col("doc_id").eqNullSafe(F.col("_last")), "left_semi")
-    return kept.withColumn("_row", F.row_number().over(one)).where("_row = 1").select(docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    order = F.struct("doc_id", F.xxhash64("text").alias("text"), "_row")
+    last = rows.select("_row", order.alias("_last")).join(groups, "_row").groupBy("class_id").agg(F.max("_last").alias("_last"))
+    return rows.join(last.select("_last._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mask_private_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

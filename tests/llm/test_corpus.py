@@ -249,3 +249,11 @@ def test_a_line_that_near_copies_share_is_kept_once(spark):
     for stage in (corpus_pipeline.keep_shared_lines_once, corpus_pipeline.keep_one_of_near_copies):
         docs = stored(stage(spark, docs, ""), "stage")
     assert [r.text for r in docs.collect()] == [texts[4]]
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[4]), (None, texts[4])]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), "ids")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [None, None, 7, 7, 8]))
