@@ -165,10 +165,18 @@ def test_terms_inside_addresses_do_not_hide_them(spark):
 def test_a_word_that_only_goes_with_personal_data_discloses_it(spark):
     texts = [f"write{' soon' * (i % 40)} to reachme u{i}@example.org" if i % 4 == 0 else "plain words" + " soon" * (i % 40) for i in range(400)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    terms = {r.term: r.kind for r in personal_data.disclosing_terms(documents, min_lengths=5).collect()}
+    terms = {r.term: r.kind for r in personal_data.disclosing_terms(documents, min_texts=5).collect()}
     assert terms == {"write": "email", "reachme": "email"}
 
 
+def test_terms_need_different_texts_but_no_different_lengths(spark):
+    names = ["".join("abcdefghij"[int(d)] for d in f"{i:04}") for i in range(60)]
+    texts = [f"{n} reachme u{i}@example.org" for i, n in enumerate(names)]  # made up for the test, like the next two
+    texts += [f"copied text u{i}@example.org" for i in range(60)] + [f"{n} plain words" for n in names]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.term for r in personal_data.disclosing_terms(documents).collect()] == ["reachme"]
+
+
 def test_counts_match_their_definition(odd_documents):
     rows = odd_documents.select("text", text_counts(F.col("text")).alias("c")).collect()
     for text, counts in ((r.text or "", r.c) for r in rows):

@@ -20,7 +20,7 @@ from weiscope.operators.joins import sized_broadcast
 
 MIN_DISCLOSURE = 0.95  # share of a kind's information content that a term may give away
 MIN_DOCUMENTS = 20  # documents that a term must share with a kind of data
-MIN_LENGTHS = 10  # different lengths of the texts it is found in there
+MIN_TEXTS = 10  # different texts it is found in there
 MIN_LETTERS = 3
 
 
@@ -85,23 +85,19 @@ def _terms(text: Column) -> Column:
     return F.split(F.lower(plain), r"[^\p{L}]+")
 
 
-def _length_bit(words: Column) -> Column:
-    """One of 64 bits by the number of words, the same within about five per cent."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.floor(20 * F.log(F.size(words))), F.lit(64)).cast("int"))
-
-
 def disclosing_terms(
     documents: DataFrame,
     min_disclosure: float = MIN_DISCLOSURE,
     min_documents: int = MIN_DOCUMENTS,
-    min_lengths: int = MIN_LENGTHS,
+    min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
     """Terms that give personal data away: `term`, the `kind` it discloses most, `disclosure`.
 
     Counts cover all documents: first those with personal data, which show the terms that
     are frequent enough there, then every document that holds one of these terms.  A term
-    must also be found in texts of `min_lengths` different lengths, because copies of a
-    single text say nothing about the term.
+    must also be found in `min_texts` different texts with personal data, because copies of
+    a single text say nothing about the term.  Texts are different if their words are;
+    addresses, numbers and punctuation do not count.
     """
     names = [k.name for k in KINDS]
     has = {k.name: (F.size(find_kind(F.col("text"), k)) > 0).cast("long") for k in KINDS}
@@ -109,18 +105,18 @@ def disclosing_terms(
     totals = [F.count("*").alias("documents"), *[F.sum(n).alias(n) for n in names]]
     words = _terms(F.col("text"))
     private = stored(
-        flagged.where(F.greatest(*names) > 0).select(*names, F.array_distinct(words).alias("terms"), _length_bit(words).alias("length")),
+        flagged.where(F.greatest(*names) > 0).select(*names, F.array_distinct(words).alias("terms"), F.xxhash64(words).alias("words")),
         "private",
     )
     number = documents.count()
     of_kind = private.agg(*totals).first()
     candidates = stored(
-        private.select(*names, "length", F.explode("terms").alias("term"))
+        private.select(*names, F.explode("terms").alias("term"))
         .where(F.length("term") >= MIN_LETTERS)
         .groupBy("term")
-        .agg(*totals, F.bit_count(F.bit_or("length")).alias("lengths"))
-        .where((F.col("documents") >= min_documents) & (F.col("lengths") >= min_lengths))
-        .drop("documents", "lengths"),
+        .agg(*totals)
+        .where(F.col("documents") >= min_documents)
+        .drop("documents"),
         "candidates",
     )
     everywhere = (
@@ -138,12 +134,21 @@ def disclosing_terms(
             shares.append(F.struct(F.when(enough, mutual / information).alias("disclosure"), F.lit(name).alias("kind")))
     if not shares:
         return candidates.select("term", F.lit("").alias("kind"), F.lit(0.0).alias("disclosure")).limit(0)
-    return (
+    disclosing = stored(
         candidates.join(everywhere, "term")
         .select("term", F.array_max(F.array(*shares)).alias("most"))
         .select("term", "most.kind", "most.disclosure")
-        .where(F.col("disclosure") >= min_disclosure)
+        .where(F.col("disclosure") >= min_disclosure),
+        "disclosing",
+    )
+    in_texts = (
+        private.select("words", F.explode("terms").alias("term"))
+        .join(sized_broadcast(disclosing.select("term")), "term", "left_semi")
+        .distinct()
+        .groupBy("term")
+        .agg(F.count("*").alias("texts"))
     )
+    return disclosing.join(in_texts.where(F.col("texts") >= min_texts), "term", "left_semi")
 
 
 def _with_own_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
