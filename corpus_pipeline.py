@@ -28,8 +28,14 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score low; the trees learn from the labelled ones."""
+    """Drop documents that score low; the trees learn from the labelled ones.
+
+    All documents stay if the labels are missing, too few or all the same, because the trees
+    then give every document the same score.
+    """
     model = fit_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
+    if model.is_constant():
+        return docs
     return with_score(docs, model).where(F.col("score") >= MIN_SCORE).select(docs.columns)
 
 

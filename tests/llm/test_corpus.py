@@ -265,3 +265,9 @@ def test_different_texts_stay_whatever_their_ids(spark):
     docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), "ids")
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [None, None, 7, 7, 8]))
+
+
+@pytest.mark.parametrize("labels", [[], [(-1, 1)], [(7, 0)], [(7, 0), (8, 1), (9, 1)]])
+def test_all_documents_stay_without_labels_to_learn_from(spark, odd_documents, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, odd_documents, str(tmp_path)).count() == odd_documents.count()

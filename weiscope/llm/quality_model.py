@@ -44,6 +44,10 @@ class BoostedTrees:
             total += leaf[node - len(feature)]
         return 1 / (1 + np.exp(-total))
 
+    def is_constant(self) -> bool:
+        """True when no node splits, so that all rows get the same score."""
+        return all(np.isinf(t).all() for t in self.threshold)
+
 
 def _best_splits(binned: np.ndarray, node: np.ndarray, nodes: int, gradient: np.ndarray, weight: np.ndarray):
     """For each node the feature and bin with the largest gain; bin BINS where none gains."""
