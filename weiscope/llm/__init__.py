@@ -13,5 +13,8 @@ library does not use this subpackage.
   quality_model     boosted trees over text statistics
   line_dedup        lines that many documents share, kept once
   token_files       token ids stored as Parquet list columns
+  host_trust        pages judged by URL rules and by the links of their hosts
+  whitening         uncorrelated components of vectors, through a block matrix
+  source_divergence how far the words of the sources differ
   word_pieces       encoding and decoding by a table of distinct words
 """

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weiscope.llm import line_dedup, packing, quality_model, quality_rules, resharding, token_files, vector_graph, word_pieces
+from weiscope.llm.host_trust import Rule, judge_pages
 from weiscope.llm.labelled import held_out
 from weiscope.llm.near_copies import near_copies
 from weiscope.llm.personal_data import KINDS, find_personal_data
+from weiscope.llm.source_divergence import divergence
 from weiscope.llm.tables import new_shared_path, read_corpus_table
 from weiscope.llm.text_stats import COUNTS, text_counts
+from weiscope.llm.whitening import whiten
 from weiscope.llm.word_ids import tokenizer_file
 
 SEQUENCE_TOKENS = 1024
@@ -24,6 +27,14 @@ NEAREST = 20
 MIN_SCORE = 0.7
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+URL_RULES = [
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+COMPONENTS = 8
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,3 +135,32 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page, by URL rules or by what its host is linked to."""
+    return judge_pages(read_corpus_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first whitened components of every vector, one row per vector and component.
+
+    Entries count in steps of 1/1024, moved up so that they are positive.
+    """
+    steps = F.transform("embedding", lambda v: F.floor(1024 * v.cast("double")) + 100_000)
+    result = whiten(read_corpus_table(spark, sf_dir, "embeddings"), COMPONENTS, steps)
+    explained = F.array(*[F.lit(e) for e in result.explained]).cast("array<double>")
+    return result.rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(result.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return divergence(read_corpus_table(spark, sf_dir, "documents"))
