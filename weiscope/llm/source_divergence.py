@@ -8,7 +8,7 @@ comparison starts from what two sources without any term would differ by, and co
 for the terms that one of them has.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +24,7 @@ MIN_DOCUMENTS = 30
 SMOOTHING = 5  # added to each term's count
 SHARE_UNIT = 1_000_000_000
 TOP_TERMS = 50
-COUNTS_AT_ONCE = 300_000  # counts that a task gathers before it passes them on
+COUNTS_AT_ONCE = 500_000  # counts that a task gathers before it passes them on
 TERMS_PER_BLOCK = 5_000
 
 _NOT_IN_TERMS = bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -38,33 +38,39 @@ def terms_of(text: str) -> list[bytes]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents and occurrences of every term by language and source."""
-    documents, occurrences = Counter(), Counter()
-
-    def gathered() -> pa.RecordBatch:
-        keys = list(occurrences)
-        lang, source, term = zip(*keys)
-        numbers = [[c[k] for k in keys] for c in (documents, occurrences)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array([t.decode() for t in term], pa.string()), *map(pa.array, numbers)],
-            ["lang", "source", "term", "documents", "count"],
-        )
+    documents: dict[tuple, Counter] = defaultdict(Counter)
+    occurrences: dict[tuple, Counter] = defaultdict(Counter)
+
+    def gathered() -> Iterator[pa.RecordBatch]:
+        for (lang, source), counts in occurrences.items():
+            terms = list(counts)
+            columns = [
+                pa.array([lang] * len(terms), pa.string()),
+                pa.array([source] * len(terms), pa.string()),
+                pa.array(terms, pa.binary()).cast(pa.string()),
+                pa.array(map(documents[lang, source].__getitem__, terms), pa.int64()),
+                pa.array(counts.values(), pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "documents", "count"])
+        documents.clear()
+        occurrences.clear()
 
     for batch in batches:
         for piece in small_slices(batch):
             for row in piece.to_pylist():
-                found = Counter(terms_of(row["text"]))
-                found.pop(b"", None)
+                terms = [t for t in terms_of(row["text"]) if t]
                 for group in row["sources"]:
-                    for term, count in found.items():
-                        key = (row["lang"], group["source"], term)
-                        documents[key] += group["copies"]
-                        occurrences[key] += group["copies"] * count
-                if len(occurrences) > COUNTS_AT_ONCE:
-                    yield gathered()
-                    documents.clear()
-                    occurrences.clear()
-    if occurrences:
-        yield gathered()
+                    key, copies = (row["lang"], group["source"]), group["copies"]
+                    if copies == 1:
+                        documents[key].update(set(terms))
+                        occurrences[key].update(terms)
+                    else:
+                        for term, count in Counter(terms).items():
+                            documents[key][term] += copies
+                            occurrences[key][term] += copies * count
+            if sum(map(len, occurrences.values())) > COUNTS_AT_ONCE:
+                yield from gathered()
+    yield from gathered()
 
 
 def collapsed_texts(documents: DataFrame) -> DataFrame:
@@ -125,8 +131,10 @@ def divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top_ter
     named = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     found = collapsed_texts(named).mapInArrow(_count_terms, "lang string, source string, term string, documents long, count long")
     by_term = Window.partitionBy("lang", "term")
+    # Dealt by term once, the rows are in place for the sums of each source and of the language.
     counts = stored(
-        found.groupBy("lang", "source", "term")
+        found.repartition("lang", "term")
+        .groupBy("lang", "source", "term")
         .agg(F.sum("documents").alias("documents"), F.sum("count").alias("count"))
         .withColumn("in_lang", F.sum("count").over(by_term))
         .withColumn("in_documents", F.sum("documents").over(by_term))
