@@ -16,7 +16,7 @@ from weiscope.llm import line_dedup, near_copies, packing, personal_data, qualit
 from weiscope.llm import resharding, token_files, vector_graph, word_pieces
 from weiscope.llm.tables import read_corpus_table, stored
 from weiscope.llm.text_stats import COUNTS, text_counts
-from weiscope.llm.word_ids import byte_pair_table, lowercase_table, sentence_piece_table, tokenizer_file
+from weiscope.llm.word_ids import byte_pair_encoder, lowercase_table, sentence_piece_table, tokenizer_file
 
 SHARED = "This line of more than forty characters is found in many documents."
 BASE = " ".join(f"word{i}" for i in range(200))
@@ -55,11 +55,14 @@ def test_word_tables_give_the_ids_of_whole_texts():
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
-    texts = [*[t or "" for t in TEXTS], "end*** end&&&. é}} 'İ_ İ. o'** 12%% x|> <|endoftext|>.. end end*** <|end"]
-    for make, name in ((byte_pair_table, "byte_bpe_50k.json"), (lowercase_table, "word_bpe_49k.json")):
+    texts = [*[t or "" for t in TEXTS], "end*** end&&&. é}} 'İ_ İ. o'** 12%% x|> <|endoftext|>.. end end*** <|end", "ΣΑΣ. ΣΑΣ aΣ\x01b e\u0301\u0085x\x1cy"]
+    letters = np.random.default_rng(1).choice(list("aabcdeefghiijklmnooprstuvwxyzÉéß'’0129.,!* \n<|"), size=(300, 200))
+    texts += ["".join(row) for row in letters] + ["a" * 30_000, "word" + " " * 200_000 + "word"]
+    encoder, lowered = byte_pair_encoder(tokenizer_file("byte_bpe_50k.json")), lowercase_table(tokenizer_file("word_bpe_49k.json"))
+    for name, found in (("byte_bpe_50k.json", map(encoder, texts)), ("word_bpe_49k.json", lowered.ids(texts))):
         whole = Tokenizer.from_file(tokenizer_file(name))
-        for text, ids in zip(texts, make(tokenizer_file(name)).ids(texts)):
-            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+        for text, ids in zip(texts, found):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:200]
     model = tokenizer_file("piece_bpe_32k.model")
     for text, ids in zip(texts, sentence_piece_table(model).ids(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == SentencePieceProcessor(model_file=model).encode(text), text

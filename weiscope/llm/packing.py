@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.llm.tables import stored
-from weiscope.llm.word_ids import byte_pair_table, small_slices
+from weiscope.llm.word_ids import byte_pair_encoder, small_slices
 
 NEARLY_FULL = 0.995
 SHARE = 50_000  # bins that one task packs at a time
@@ -38,13 +38,12 @@ def document_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = byte_pair_table(tokenizer)
+        encode = byte_pair_encoder(tokenizer)
         for batch in batches:
             for part in small_slices(batch):
                 rows = []
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), table.ids(texts)):
-                    ids += end
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = encode(text or "") + end
                     size = len(ids) // 4
                     first = size % capacity or capacity
                     for n, stop in enumerate(range(first, size + 1, capacity)):

@@ -8,22 +8,21 @@ endian, which Spark moves between the JVM and Python without touching each id.
 """
 
 import functools
+import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 MAX_WORDS = 400_000
-_WORDS_AT_ONCE = 2_000  # the library's results take far more memory than the ids
+MAX_WORD_CHARS = 100  # longer words are rare and are not kept
+_WORDS_AT_ONCE = 20_000
+_LONG_SPACE = 100_000
 
-# White space as the tokenizers see it, and the runs that start with it.
-_SPACED_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _MARKED_WORDS = re.compile(r"[ ▁]+[^ ▁]*")  # the marker itself counts as a space
-# ASCII marks at the end of a word, which the tokenizers always cut off after a letter.  An
-# apostrophe may belong to the letters around it, and a bar to the name of a special token.
-_FINAL_MARKS = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])[!-&(-/:-@\[-`{}~]+\Z")
 
 
 def small_slices(batch: pa.RecordBatch, max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
@@ -37,44 +36,23 @@ class WordTable:
     """Ids of distinct words, kept between batches and bounded in size.
 
     `split` cuts a text into words at boundaries that no token crosses; `encode`
-    gives the ids of each word of a list, as bytes.  With `cut_marks`, the punctuation
-    marks that end a word are looked up on their own.  Once `max_words` are stored, further words are forgotten after
-    each call; frequent words come early, so they are the ones that stay.
+    gives the ids of each word of a list, as bytes.  Once `max_words` are stored, further words
+    are forgotten after each call; frequent words come early, so they are the ones that stay.
     """
 
-    def __init__(
-        self,
-        split: Callable[[str], list],
-        encode: Callable[[list[str]], Iterable[bytes]],
-        cut_marks: bool = False,
-        max_words: int = MAX_WORDS,
-    ):
-        self.split, self.encode, self.cut_marks, self.max_words = split, encode, cut_marks, max_words
+    def __init__(self, split: Callable[[str], list], encode: Callable[[list], Iterable[bytes]], max_words: int = MAX_WORDS):
+        self.split, self.encode, self.max_words = split, encode, max_words
         self.known: dict = {}
 
-    def _learn(self, words: list) -> None:
-        """Encode the parts of `words` that are not known as words themselves."""
-        key = str.encode if words and isinstance(words[0], bytes) else str
-        parts = {w: self._parts(w.decode() if isinstance(w, bytes) else w) for w in words}
-        ids = {p: self.known.get(key(p)) for cut in parts.values() for p in cut}
-        new = [p for p, i in ids.items() if i is None]
-        ids.update(zip(new, self.encode(new)))
-        for word, cut in parts.items():
-            self.known[word] = b"".join([ids[p] for p in cut])
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        marks = _FINAL_MARKS.search(word) if self.cut_marks and not word[-1:].isalnum() else None
-        return (word[: marks.start()], marks[0]) if marks else (word,)
-
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         split = [self.split(t) for t in texts]
-        words = set().union(*split)
-        missing = words.difference(self.known)
-        self._learn(list(missing))
+        missing = list(set().union(*split).difference(self.known))
+        self.known.update(zip(missing, self.encode(missing), strict=True))
         ids = [b"".join(map(self.known.__getitem__, s)) for s in split]
-        if len(self.known) > self.max_words:
-            for word in missing:
+        full = len(self.known) > self.max_words
+        for word in missing:
+            if full or len(word) > MAX_WORD_CHARS:
                 del self.known[word]
         return ids
 
@@ -85,48 +63,80 @@ def _lowered_words(text: str) -> list[bytes]:
     return (data if b"<|" in data else data.lower()).split()
 
 
-@functools.cache
-def byte_pair_table(path: str) -> WordTable:
-    """Words for a byte-level tokenizer file, whose tokens may start with white space."""
-    return WordTable(_SPACED_WORDS.findall, _file_encoder(path), cut_marks=True)
+class _Vocabulary:
+    """The byte-pair vocabulary of a tokenizer file, for a faster encoder of the same ids.
 
+    The file writes each byte as a character: a visible one of Latin-1 as itself, the others
+    as characters from U+0100.  A token that ends a word ends with the character `END` here.
+    """
 
-@functools.cache
-def lowercase_table(path: str) -> WordTable:
-    """Words for a tokenizer file that ignores case and drops white space."""
-    return WordTable(_lowered_words, _file_encoder(path), cut_marks=True)
+    END = "\x01"
 
+    def __init__(self, path: str, pattern: str):
+        import tiktoken
+        from tokenizers import Tokenizer
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+        self.whole = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = sorted(set(range(256)).difference(visible))
+        values = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        special = {t.content: i for i, t in self.whole.get_added_tokens_decoder().items()}
+        suffix, ranks = model.get("end_of_word_suffix") or "\0", {}
+        for token, rank in model["vocab"].items():
+            if token not in special:
+                ends = token.endswith(suffix)
+                ranks[bytes(values[c] for c in token.removesuffix(suffix)) + self.END.encode() * ends] = rank
+        self.fast = tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
+    def slow_ids(self, text: str) -> bytes:
+        return _as_bytes(self.whole.encode(text, add_special_tokens=False).ids)
 
-def _file_encoder(path: str) -> Callable[[list[str]], Iterable[bytes]]:
-    """Encode words many at a time, as one text with a special token between them.
 
-    The tokenizer never merges across a special token, and one long result costs less than
-    one for each word.  Words that may hold such a token themselves are encoded alone.
-    """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-    from tokenizers import Tokenizer
+@functools.cache
+def byte_pair_encoder(path: str) -> Callable[[str], bytes]:
+    """Gives the ids of a text for a byte-level tokenizer file, as bytes."""
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    vocabulary = _Vocabulary(path, pattern)
 
-    tokenizer = Tokenizer.from_file(path)
-    divider, token = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
+    def encode(text: str) -> bytes:
+        # The fast encoder fails on endless white space.
+        if len(text) > _LONG_SPACE and re.search(r"\s{%d}" % _LONG_SPACE, text):
+            return vocabulary.slow_ids(text)
+        return vocabulary.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
-    def one_text(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+    return encode
 
-    def encode(words: list[str]) -> Iterator[bytes]:
+
+@functools.cache
+def lowercase_table(path: str) -> WordTable:
+    """Words for a tokenizer file that ignores case and drops white space."""
+    import regex
+
+    vocabulary = _Vocabulary(path, r"[^\x01]+\x01")
+    parts = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+    line_end = vocabulary.fast.encode_single_token("\n" + vocabulary.END)
+
+    def encode(words: list[bytes]) -> Iterator[bytes]:
         for at in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[at : at + _WORDS_AT_ONCE]
-            ids = one_text(token.join("" if "<|" in w else w for w in some))
-            ends = [*np.flatnonzero(ids == divider).tolist(), len(ids)]
+            some = [w.decode() for w in words[at : at + _WORDS_AT_ONCE]]
+            # Special tokens, the end character itself and a sigma, whose small form depends on
+            # its place in the word, are left to the library.
+            odd = {i for i, w in enumerate(some) if "<|" in w or vocabulary.END in w or "Σ" in w}
+            lines = "".join([("" if i in odd else w) + "\n" for i, w in enumerate(some)])
+            cut = parts.findall(unicodedata.normalize("NFC", lines).lower())
+            ids = vocabulary.fast.encode_to_numpy(vocabulary.END.join(cut) + vocabulary.END).astype("<u4")
             data, start = ids.tobytes(), 0
-            for word, end in zip(some, ends, strict=True):
-                yield one_text(word).tobytes() if "<|" in word else data[4 * start : 4 * end]
+            for i, end in enumerate(np.flatnonzero(ids == line_end).tolist()):
+                yield vocabulary.slow_ids(some[i]) if i in odd else data[4 * start : 4 * end]
                 start = end + 1
 
-    return encode
+    return WordTable(_lowered_words, encode)
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
 
 
 @functools.cache
