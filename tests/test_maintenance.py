@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import duck
@@ -82,7 +83,7 @@ def test_landing_reader_numbers_lines(spark, data_root):
 def test_read_export_from_text_files(spark, data_root):
     from compare import assert_same_rows as same
     from weiscope.sources import export_lines as el
-    from weiscope.sources.landing import read_export
+    from weiscope.sources.landing import load_export
 
     source = os.path.join(data_root, "sf0.001")
     rows = duck(source).execute(
@@ -97,7 +98,10 @@ def test_read_export_from_text_files(spark, data_root):
         os.makedirs(os.path.dirname(target), exist_ok=True)
         with open(target, "w", encoding="utf-8", newline="") as fh:
             fh.write("".join(line + "\n" for line in lines))
-    accepted, rejected = read_export(spark, root, "blocks")
+    # Paths are those of the files; below the landing folder they are the same.
+    accepted, rejected = (
+        part.withColumn("path", F.regexp_extract("path", "landing/blocks/.*", 0)) for part in load_export(spark, f"{root}/blocks", "blocks")
+    )
     lines = spark.read.parquet(f"{source}/export_lines.parquet")
     expected_accepted, expected_rejected = el.ingest_lines(lines, "blocks")
     same(accepted.collect(), expected_accepted.collect())

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck
-from weiscope.plans import accounts, activity, blocks, forks, jobs, rankings, scams
+from weiscope.plans import accounts, activity, blocks, forks, graphs, jobs, rankings, refresh, scams
 
 CASES = [
     ("recipient_value_totals", rankings.RECIPIENT_VALUE_TOTALS_SQL),
@@ -59,6 +59,11 @@ CASES = [
     ("sender_retention", accounts.SENDER_RETENTION_SQL),
     ("two_way_transfers", accounts.TWO_WAY_TRANSFERS_SQL),
     ("scam_first_seen_lag", scams.SCAM_FIRST_SEEN_LAG_SQL),
+    ("monthly_report_refresh", refresh.MONTHLY_REPORT_REFRESH_SQL),
+    ("address_statements", accounts.ADDRESS_STATEMENTS_SQL),
+    ("sender_sessions", accounts.SENDER_SESSIONS_SQL),
+    ("transfer_triangles", graphs.TRANSFER_TRIANGLES_SQL),
+    ("report_window_traffic", scams.REPORT_WINDOW_TRAFFIC_SQL),
 ]
 
 

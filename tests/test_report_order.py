@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from weiscope.functions.numbers import parse_long, parse_wei
 from weiscope.plans import jobs
-from weiscope.sources.landing import read_export
+from weiscope.sources.landing import load_export
 from weiscope.sources.writers import RESULTS_DIR_CONF
 
 
@@ -41,7 +41,7 @@ def test_export_of_every_kind_loads_from_any_folder(spark, tmp_path):
     for kind, line in made_up.items():
         (tmp_path / "exports" / kind).mkdir(parents=True)
         (tmp_path / "exports" / kind / "part.csv").write_text(line + "\nbroken\n")
-        accepted, refused = read_export(spark, str(tmp_path / "exports"), kind)
+        accepted, refused = load_export(spark, str(tmp_path / "exports" / kind), kind)
         assert (accepted.count(), refused.count()) == (1, 1), kind
 
 

@@ -6,7 +6,7 @@ edge tables, and its output is checkpointed to the session's checkpoint folder
 their plans nor recompute earlier rounds after a lost executor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.checkpoints import checkpointed
@@ -113,3 +113,128 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
         .join(labels, "address", "left")
         .select("address", F.coalesce("component", "address").alias("component"))
     )
+
+
+def pagerank(links: DataFrame, nodes: DataFrame, damping: float = 0.85, error: float = 0.005, max_rounds: int = 200) -> DataFrame:
+    """The `rank` of every node (`address`) in the graph of distinct `links` (`src`, `dst`).
+
+    Ranks sum to 1 and each is within `error`, relative, of the exact solution, in which nodes
+    without outgoing links pass their rank to all nodes alike.  That solution is a multiple of
+    the one where such rank is simply lost, so the rounds leave it out and scale at the end.
+
+    Each round passes on what the last one added.  What is still to come is below `error`
+    times the result once no node is passed more than `error` times its own starting rank.  Only
+    nodes with links both in and out take part in the rounds: nodes that nothing links to keep
+    their starting rank, and nodes without outgoing links are added up once at the end.
+    """
+    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("_links"))
+    weighted = checkpointed(
+        join_spread(links, degrees, "src", "dst").select("src", "dst", (F.lit(damping) / F.col("_links")).alias("_share"))
+    )
+    core = weighted.select(F.col("src").alias("address")).distinct().join(weighted.select(F.col("dst").alias("address")).distinct(), "address", "left_semi")
+    core = checkpointed(core)
+    inner = checkpointed(weighted.join(core.withColumnRenamed("address", "dst"), "dst", "left_semi"))
+
+    def passed_on(edges: DataFrame, amounts: DataFrame) -> DataFrame:
+        moved = join_spread(edges, amounts.withColumnRenamed("address", "src"), "src", "dst")
+        return moved.groupBy(F.col("dst").alias("address")).agg(F.sum(F.col("_share") * F.col("rank")).alias("rank"))
+
+    # Ranks are in units of a node's starting rank.
+    start = weighted.select(F.col("src").alias("address"), F.lit(1.0).alias("rank")).distinct()
+    total, added = start, start
+    for _ in range(max_rounds):
+        added = checkpointed(passed_on(inner, added))
+        total = checkpointed(total.unionByName(added).groupBy("address").agg(F.sum("rank").alias("rank")))
+        largest = added.agg(F.max("rank")).first()[0]
+        if largest is None or largest <= error:
+            break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
+    ends = weighted.join(core.withColumnRenamed("address", "dst"), "dst", "left_anti")
+    ranks = checkpointed(
+        nodes.select("address", F.lit(0.0).alias("rank"))
+        .unionByName(total.select("address", (F.col("rank") - 1).alias("rank")))
+        .unionByName(passed_on(ends, total))
+        .groupBy("address")
+        .agg((F.sum("rank") + 1).alias("rank"))
+    )
+    whole = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("address", (F.col("rank") / F.lit(whole)).alias("rank"))
+
+
+def earliest_arrivals(moves: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """When something that starts at the sources can first reach every other address, moving
+    along `moves` (`src`, `dst`, `at`) in order of time, and in how few moves.
+
+    A move can follow another at the same time.  Each round extends the paths by one move,
+    from the addresses whose arrival the last round brought forward, and keeps the earliest
+    arrival of each address.  Returns `address`, `arrived` and `hops`.
+    """
+    steps = checkpointed(moves.select("src", "dst", "at").distinct())
+    origins = checkpointed(sources.select("address").distinct())
+    newest = origins.withColumn("arrived", F.lit(None).cast("bigint"))
+    best = None
+    for hops in range(1, max_rounds + 1):
+        from_newest = join_spread(steps, newest.select(F.col("address").alias("src"), "arrived"), "src", "dst")
+        reached = (
+            from_newest.where(F.col("arrived").isNull() | (F.col("at") >= F.col("arrived")))
+            .groupBy(F.col("dst").alias("address"))
+            .agg(F.min("at").alias("_now"))
+            .join(origins, "address", "left_anti")
+        )
+        known = best if best is not None else origins.select("address", F.lit(0).cast("bigint").alias("arrived"), F.lit(0).alias("hops")).limit(0)
+        merged = checkpointed(
+            known.join(reached, "address", "full_outer").select(
+                "address",
+                F.least("arrived", "_now").alias("arrived"),
+                F.coalesce("hops", F.lit(hops)).alias("hops"),
+                (F.col("_now").isNotNull() & (F.col("arrived").isNull() | (F.col("_now") < F.col("arrived")))).alias("_earlier"),
+            )
+        )
+        newest, best = merged.where("_earlier").select("address", "arrived"), merged.drop("_earlier")
+        if newest.isEmpty():
+            return best
+    raise RuntimeError(f"paths of more than {max_rounds} moves")
+
+
+def directed_triangles(links: DataFrame) -> DataFrame:
+    """All circles of three different nodes: `a` links to `b`, `b` to `c` and `c` to `a`, with `a`
+    the smallest, and the `weight` of the links as `ab`, `bc` and `ca`.
+
+    `links` has distinct pairs `src`, `dst` with a `weight`.  Every pair is looked at from its
+    node with fewer neighbours, so a hub never lists its neighbours; the pairs of neighbours
+    that remain are at most the number of links to the power of 1.5.
+    """
+    forward = F.col("src") < F.col("dst")
+    pairs = checkpointed(
+        links.where(F.col("src") != F.col("dst"))
+        .groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+        .agg(F.max(F.when(forward, F.col("weight"))).alias("uv"), F.max(F.when(~forward, F.col("weight"))).alias("vu"))
+    )
+    degrees = checkpointed(pairs.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n")))
+    ranked = join_spread(pairs, degrees.select(F.col("node").alias("u"), F.col("n").alias("nu")), "u", "v")
+    ranked = join_spread(ranked, degrees.select(F.col("node").alias("v"), F.col("n").alias("nv")), "v", "u")
+    from_u = F.struct("nu", "u") < F.struct("nv", "v")
+
+    def side(low: str, high: str, out: str, back: str) -> Column:
+        return F.struct(F.col(low).alias("low"), F.col(high).alias("high"), F.col(out).alias("out"), F.col(back).alias("back"))
+
+    arms = checkpointed(ranked.select(F.when(from_u, side("u", "v", "uv", "vu")).otherwise(side("v", "u", "vu", "uv")).alias("e")).select("e.*"))
+    first, second = arms.alias("p"), arms.alias("q")
+    # Both arms start at the same node; a circle enters by one and leaves by the other.
+    wedges = first.join(second, (F.col("p.low") == F.col("q.low")) & (F.col("p.high") < F.col("q.high"))).select(
+        F.col("p.low").alias("x"), F.col("p.high").alias("u"), F.col("q.high").alias("v"),
+        F.col("p.out").alias("xu"), F.col("p.back").alias("ux"), F.col("q.out").alias("xv"), F.col("q.back").alias("vx"),
+    )
+    closed = wedges.where((F.col("xu").isNotNull() & F.col("vx").isNotNull()) | (F.col("xv").isNotNull() & F.col("ux").isNotNull())).join(pairs, ["u", "v"])
+
+    def circle(nodes: tuple, weights: tuple) -> Column:
+        """The circle through x, written from its smallest node."""
+        turns = [F.struct(*[F.col(nodes[(i + j) % 3]).alias(n) for j, n in enumerate("abc")], *[F.col(weights[(i + j) % 3]).alias(n) for j, n in enumerate(("ab", "bc", "ca"))]) for i in range(3)]
+        complete = F.lit(True)
+        for w in weights:
+            complete = complete & F.col(w).isNotNull()
+        return F.when(complete, F.least(*turns))
+
+    circles = F.array(circle(("x", "u", "v"), ("xu", "uv", "vx")), circle(("x", "v", "u"), ("xv", "vu", "ux")))
+    return closed.select(F.explode(F.filter(circles, lambda c: c.isNotNull())).alias("t")).select("t.*")

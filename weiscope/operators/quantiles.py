@@ -20,6 +20,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weiscope.checkpoints import checkpointed
+
 # Rows per range partition of the (group, value) counts aimed at by default.
 DEFAULT_ROWS_PER_SLICE = 2_000_000
 
@@ -38,7 +40,8 @@ def nearest_rank_quantiles(
     """
     spark = df.sparkSession
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (
+    # Stored, so that both uses below see the same slices.
+    counts = checkpointed(
         df.where(F.col(value).isNotNull())
         .groupBy(*group_keys, value)
         .agg(F.count(F.lit(1)).alias("_n"))

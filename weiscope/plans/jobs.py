@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weiscope import streaming
-from weiscope.plans import accounts, activity, approx, blocks, forks, graphs, maintenance, models, rankings, scams
+from weiscope.plans import accounts, activity, approx, blocks, forks, graphs, maintenance, models, nightly, rankings, refresh, scams
 from weiscope.sources import export_lines, new_result_path, read_table, save_result, table_path
 from weiscope.streaming.io import new_checkpoint_path
 
@@ -599,3 +599,81 @@ def scam_first_seen_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_scam_value_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month: non-zero transfers and value, those to scam addresses, and the scam share of value."""
     return scams.monthly_scam_value_share(_tx(spark, tables_dir), _scams(spark, tables_dir))
+
+
+def _accepted_rows(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """The landed lines of one kind as typed rows, with the file they are from.
+
+    Refused lines are written to a quarantine table with their reason."""
+    lines = _lines(spark, tables_dir)
+    if kind == "scams":
+        listed, refused = export_lines.ingest_scam_list(lines.where(F.col("path").startswith(export_lines.folder_prefix(kind))))
+        save_result(refused, "refused_scams")
+        return listed
+    return export_lines.write_ingested(lines, kind, new_result_path(spark, f"ingested_{kind}"))[0]
+
+
+def monthly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly overview, stored for the transactions and then brought up to date with the
+    newly landed transaction files; other months are not touched."""
+    path = new_result_path(spark, "monthly_overview_sums")
+    refresh.create_monthly_overview(_tx(spark, tables_dir), path)
+    refresh.apply_files(_accepted_rows(spark, tables_dir, "transactions").withColumnRenamed("path", "file"), path)
+    return refresh.read_monthly_overview(spark, path)
+
+
+def ledger_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly run: merge the newly landed lines into the tables, write all eleven standing
+    reports as tables and return them as one."""
+    tables = {
+        name: nightly.with_new_rows(read_table(spark, tables_dir, name), _accepted_rows(spark, tables_dir, name), name)
+        for name in ("transactions", "contracts", "scams")
+    }
+    return nightly.all_measures(nightly.write_reports(tables | {"blocks": blocks_upsert(spark, tables_dir)}, save_result))
+
+
+def address_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What came in and went out of every address in each block, and its balance afterwards,
+    written as a table keyed by address and block."""
+    tables = (_tx(spark, tables_dir), _receipts(spark, tables_dir), _blocks(spark, tables_dir))
+    return save_result(accounts.address_statements(*tables), "address_statements")
+
+
+def sender_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of sending without a pause of 30 minutes, per sender."""
+    return accounts.sender_sessions(_tx(spark, tables_dir))
+
+
+def address_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The importance of every address in the network of transfers."""
+    return graphs.address_pagerank(_tx(spark, tables_dir))
+
+
+def scam_fund_reach_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where money from scam addresses can have gone in order of time, and when it arrived first."""
+    return graphs.scam_fund_reach_in_time(_tx(spark, tables_dir), _scams(spark, tables_dir))
+
+
+def transfer_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money passed round three addresses and back to the first."""
+    return graphs.transfer_triangles(_tx(spark, tables_dir))
+
+
+def report_window_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments to reported addresses, and all traffic, in the week before and after each scam report."""
+    reports = read_table(spark, tables_dir, "scam_reports")
+    return scams.report_window_traffic(_tx(spark, tables_dir), _scams(spark, tables_dir), reports)
+
+
+def contract_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts in five types by how they are used."""
+    return models.contract_types(_tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
+def stream_transactions_with_miner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions with the miner and difficulty of their block, from two streams that may arrive in
+    any order."""
+    output, checkpoint = _stream_paths(spark, "stream_transactions_with_miner")
+    (tx, tx_glob), (mined, mined_glob) = (_stream_source(spark, tables_dir, name) for name in ("transactions", "blocks"))
+    _run(streaming.start_transactions_with_miner(spark, tx, mined, output, checkpoint, tx_glob, mined_glob))
+    return streaming.read_transactions_with_miner(spark, output)

@@ -10,10 +10,12 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weiscope.checkpoints import checkpointed
@@ -211,3 +213,48 @@ def _trend_pipeline() -> Pipeline:
             LinearRegression(featuresCol="_features", labelCol="_log_price", weightCol="_weight", regParam=0.0),
         ]
     )
+
+
+USE_FEATURES = ["tx_count", "senders", "total_value"]
+TYPE_SEEDS = 20  # starting points tried until every type has contracts
+
+
+def contract_types(tx: DataFrame, contracts: DataFrame, k: int = 5) -> DataFrame:
+    """Group contracts into `k` types by how they are used: the transactions and the exact value
+    they received, and from how many senders.
+
+    The three are compared on a logarithmic scale, each with mean 0 and deviation 1.  Many
+    contracts are used alike (most not at all), so clusters are learned from the different
+    uses, each weighted by its contracts; equal use gives the same type.  With fewer than
+    `k` different uses, each is a type of its own.
+    """
+    received = tx.select("to_address", "from_address", "value").where(F.col("to_address").isNotNull())
+    per_sender = received.groupBy("to_address", "from_address").agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_value"))
+    totals = per_sender.groupBy(F.col("to_address").alias("address")).agg(
+        F.sum("_n").alias("tx_count"), F.count("from_address").alias("senders"), F.sum("_value").alias("total_value")
+    )
+    used = checkpointed(
+        contracts.select("address").distinct().join(totals, "address", "left").select(
+            "address", *[F.coalesce(c, F.lit(0)).cast("decimal(38,0)" if c == "total_value" else "bigint").alias(c) for c in USE_FEATURES]
+        )
+    )
+    logs = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) for c in USE_FEATURES]
+    scale = used.agg(*[f(x) for x in logs for f in (F.avg, F.stddev_pop)]).first()
+    scaled = [
+        ((x - F.lit(scale[2 * i] or 0.0)) / F.lit(scale[2 * i + 1])) if scale[2 * i + 1] else F.lit(0.0) for i, x in enumerate(logs)
+    ]
+    uses = used.groupBy(*USE_FEATURES).agg(F.count(F.lit(1)).cast("double").alias("_contracts"))
+    points = checkpointed(uses.withColumn("_features", array_to_vector(F.array(*scaled))))
+    few = points.limit(k + 1).count()
+    if few <= k:
+        typed = points.withColumn("type", F.row_number().over(Window.orderBy(*USE_FEATURES)) - 1)  # at most k rows
+    else:
+        for seed in range(TYPE_SEEDS):
+            model = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9, featuresCol="_features", predictionCol="type", weightCol="_contracts").fit(points)
+            typed = checkpointed(model.transform(points))
+            if typed.select("type").distinct().count() == k:
+                break
+        else:
+            raise RuntimeError(f"found no {k} types of contracts")
+    types = typed.select(*USE_FEATURES, F.col("type").cast("int"))
+    return used.join(types, USE_FEATURES).select("address", *USE_FEATURES, "type")

@@ -10,10 +10,12 @@ multiplies each partial sum by the number of listings: exact, each transfer
 touched once, and a busy recipient never meets the join row by row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weiscope.checkpoints import checkpointed
 from weiscope.functions import exact_sum, month_labelled, utc_month_start
+from weiscope.functions.calendar import SECONDS_PER_DAY
 from weiscope.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from weiscope.operators.topk import top_k
 
@@ -245,6 +247,89 @@ FROM r LEFT JOIN f USING (address)
 """
 
 
+def report_window_traffic(
+    tx: DataFrame, scams: DataFrame, reports: DataFrame, days: int = 7, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per dated report: all transactions in the `days` before and after it, and those that
+    paid one of the addresses it listed.  Windows may overlap, so a payment can count for
+    many reports; a report filed again counts by its first date.
+
+    The traffic of a window is the difference of two running counts, taken from one row per
+    day and, within the days where a window begins or ends, from one row per second.
+    Payments meet the reports through the listed addresses.
+    """
+    width = days * SECONDS_PER_DAY
+    dated = checkpointed(reports.where(F.col("reported_at").isNotNull()).groupBy("report_id").agg(F.min("reported_at").alias("reported_at")))
+    day = lambda at: F.floor(F.col(at) / SECONDS_PER_DAY).alias("_day")
+
+    per_second = tx.where(F.col("block_timestamp").isNotNull()).groupBy(F.col("block_timestamp").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    per_second = checkpointed(per_second.withColumn("_day", day("_at")))
+    # The number of transactions before a bound is that of all earlier days, which a running
+    # count over the days gives, and that of earlier seconds of its own day.
+    bounds = checkpointed(
+        dated.select(F.explode(F.array(F.col("reported_at") - width + 1, F.col("reported_at"), F.col("reported_at") + width)).alias("_bound"))
+        .distinct()
+        .withColumn("_day", day("_bound"))
+    )
+    days_seen = per_second.groupBy("_day").agg(F.sum("_n").alias("_n")).unionByName(bounds.select("_day", F.lit(0).cast("long").alias("_n")))
+    running = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
+    earlier_days = days_seen.groupBy("_day").agg(F.sum("_n").alias("_n")).select("_day", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_n"))
+    same_day = per_second.join(bounds, "_day").where(F.col("_at") < F.col("_bound")).select("_bound", "_n")
+    before = same_day.unionByName(bounds.join(earlier_days, "_day").select("_bound", "_n")).groupBy("_bound").agg(F.sum("_n").alias("_n"))
+    before = checkpointed(before)
+
+    def until(bound: Column, name: str) -> DataFrame:
+        return dated.select("report_id", bound.alias("_bound")).join(before, "_bound").select("report_id", F.col("_n").alias(name))
+
+    paid = (
+        _ScamList(scams, broadcast_rows)
+        .nonzero_transfers(tx, "block_timestamp")
+        .groupBy(F.col("to_address").alias("address"), "block_timestamp")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    listed = scams.select("report_id", "address").distinct().join(dated, "report_id")
+    since = F.col("block_timestamp") - F.col("reported_at")
+    victims = (
+        paid.join(listed, "address")
+        .where((since > -width) & (since < width))
+        .groupBy("report_id")
+        .agg(F.sum(F.when(since < 0, F.col("_n"))).alias("_scam_before"), F.sum(F.when(since >= 0, F.col("_n"))).alias("_scam_after"))
+    )
+    at = F.col("reported_at")
+    return (
+        dated.join(until(at - width + 1, "_start"), "report_id")
+        .join(until(at, "_report"), "report_id")
+        .join(until(at + width, "_end"), "report_id")
+        .join(victims, "report_id", "left")
+        .select(
+            "report_id",
+            "reported_at",
+            (F.col("_report") - F.col("_start")).alias("tx_before"),
+            (F.col("_end") - F.col("_report")).alias("tx_after"),
+            F.coalesce("_scam_before", F.lit(0)).alias("scam_tx_before"),
+            F.coalesce("_scam_after", F.lit(0)).alias("scam_tx_after"),
+        )
+    )
+
+
+REPORT_WINDOW_TRAFFIC_SQL = """
+WITH r AS (SELECT report_id, min(reported_at) AS reported_at FROM scam_reports WHERE reported_at IS NOT NULL GROUP BY 1),
+l AS (SELECT DISTINCT report_id, address FROM scams),
+t AS (SELECT block_timestamp AS sent_at, count(*) AS n FROM transactions WHERE block_timestamp IS NOT NULL GROUP BY 1),
+a AS (
+  SELECT r.report_id, sum(n) FILTER (WHERE sent_at < reported_at) AS before, sum(n) FILTER (WHERE sent_at >= reported_at) AS after
+  FROM r JOIN t ON sent_at > reported_at - 604800 AND sent_at < reported_at + 604800 GROUP BY 1),
+s AS (
+  SELECT r.report_id, count(*) FILTER (WHERE block_timestamp < reported_at) AS before,
+         count(*) FILTER (WHERE block_timestamp >= reported_at) AS after
+  FROM r JOIN l USING (report_id) JOIN transactions x ON x.to_address = l.address AND x.value <> 0
+   AND block_timestamp > reported_at - 604800 AND block_timestamp < reported_at + 604800 GROUP BY 1)
+SELECT r.report_id, r.reported_at, CAST(coalesce(a.before, 0) AS BIGINT) AS tx_before, CAST(coalesce(a.after, 0) AS BIGINT) AS tx_after,
+       coalesce(s.before, 0) AS scam_tx_before, coalesce(s.after, 0) AS scam_tx_after
+FROM r LEFT JOIN a USING (report_id) LEFT JOIN s USING (report_id)
+"""
+
+
 def scam_victim_category_counts(
     tx: DataFrame, scams: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

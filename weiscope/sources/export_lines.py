@@ -51,8 +51,14 @@ def _is_header(kind: str) -> Column:
 
 
 def classify_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """Lines of one export kind with a `_status`: 'accepted', 'header' or 'field_count'."""
-    own = _split(lines.where(F.col("path").startswith(folder_prefix(kind))))
+    """Lines from the landing folder of one export kind, with a `_status`."""
+    return classified_as(lines.where(F.col("path").startswith(folder_prefix(kind))), kind)
+
+
+def classified_as(lines: DataFrame, kind: str) -> DataFrame:
+    """All lines, wherever they are from, taken as one export kind, with a `_status`:
+    'accepted', 'header' or 'field_count'."""
+    own = _split(lines)
     right_count = F.col("_n") == FIELD_COUNTS[kind]
     status = (
         F.when(~right_count, F.lit("field_count"))
@@ -199,29 +205,33 @@ def route_mixed_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_scam_lines(lines: DataFrame) -> DataFrame:
-    """Scam-list rows from headerless CSV lines under 'landing/scams/'.
+    """Scam-list rows from the CSV lines under 'landing/scams/' (see `ingest_scam_list`)."""
+    return ingest_scam_list(lines.where(F.col("path").startswith(folder_prefix("scams"))))[0]
+
+
+def ingest_scam_list(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows and refused lines of a scam list, which is CSV without a header.
 
     Commas inside double-quoted fields do not separate; a wholly quoted field
     loses its quotes; empty fields become null.  Empty lines and lines with fewer
-    than three fields are left out.
+    than three fields are refused, with the reason 'empty' or 'field_count'.
     """
     text = strip_cr(F.col("line"))
-    parts = lines.where(F.col("path").startswith(folder_prefix("scams"))).select(
-        "path", "line_no", text.alias("_text"), split_quoted(text).alias("_fields")
-    )
-    kept = parts.where((F.col("_text") != "") & (F.size("_fields") >= 3))
+    reason = F.when(text == "", "empty").when(F.size(split_quoted(text)) < 3, "field_count")
+    refused = lines.select("path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    kept = lines.where(reason.isNull()).select("path", "line_no", split_quoted(text).alias("_fields"))
 
     def field(i: int) -> Column:
         return F.nullif(unquote(F.get(F.col("_fields"), i)), F.lit(""))
 
-    return kept.select(
-        "path",
-        "line_no",
-        field(0).alias("address"),
-        field(1).alias("category"),
-        field(2).alias("status"),
-        field(3).alias("subcategory"),
-    )
+    names = ("address", "category", "status", "subcategory")
+    return kept.select("path", "line_no", *[field(i).alias(name) for i, name in enumerate(names)]), refused
+
+
+def typed_by_field_count(lines: DataFrame) -> dict[str, DataFrame]:
+    """One bag of lines of any origin as a typed table per kind, told apart by field count."""
+    count = F.size(split_fields(strip_cr(F.col("line"))))
+    return {kind: accepted_rows(classified_as(lines.where(count == FIELD_COUNTS[kind]), kind), kind) for kind in KINDS}
 
 
 def contract_ranking_from_lines(lines: DataFrame, k: int = 10) -> DataFrame:

@@ -13,11 +13,13 @@ from weiscope.streaming.jobs import (
     read_monthly_transaction_count,
     read_recipient_totals,
     read_scam_transfers,
+    read_transactions_with_miner,
     start_daily_gas_price_watermark,
     start_line_ingest,
     start_monthly_transaction_count,
     start_recipient_totals,
     start_scam_transfers,
+    start_transactions_with_miner,
 )
 
 __all__ = [
@@ -26,9 +28,11 @@ __all__ = [
     "read_monthly_transaction_count",
     "read_recipient_totals",
     "read_scam_transfers",
+    "read_transactions_with_miner",
     "start_daily_gas_price_watermark",
     "start_line_ingest",
     "start_monthly_transaction_count",
     "start_recipient_totals",
     "start_scam_transfers",
+    "start_transactions_with_miner",
 ]

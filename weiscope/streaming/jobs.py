@@ -14,9 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weiscope.functions import exact_sum, floor_div, month_label, utc_day, utc_month_start
 from weiscope.operators.joins import sized_broadcast
-from weiscope.schemas import EXPORT_LINES, QUARANTINE, TRANSACTIONS, WEI
+from weiscope.schemas import BLOCKS, EXPORT_LINES, QUARANTINE, TRANSACTIONS, WEI
 from weiscope.sources import export_lines
-from weiscope.streaming.io import batch_writer, ensure_batch_table, read_batches, read_latest, stream_folder
+from weiscope.streaming.io import (
+    BATCH_COL,
+    batch_writer,
+    ensure_batch_table,
+    read_batches,
+    read_latest,
+    stream_folder,
+    write_batch_partition,
+)
 
 MONTHLY_COUNT_SCHEMA = T.StructType(
     [T.StructField("month", T.StringType()), T.StructField("tx_count", T.LongType())]
@@ -187,6 +195,78 @@ def read_daily_gas_price_watermark(spark: SparkSession, output: str) -> DataFram
     return spark.read.schema(DAILY_GAS_PRICE_SCHEMA).parquet(output)
 
 
+MINED_TRANSACTION_SCHEMA = T.StructType(
+    [f for f in TRANSACTIONS.fields if f.name in ("block_number", "from_address", "to_address", "value", "block_timestamp")]
+    + [f for f in BLOCKS.fields if f.name in ("miner", "difficulty")]
+)
+_MINER_SCHEMA = T.StructType([f for f in BLOCKS.fields if f.name in ("block_number", "miner", "difficulty")])
+_WAITING_SCHEMA = T.StructType(MINED_TRANSACTION_SCHEMA.fields[:5])
+
+
+def start_transactions_with_miner(
+    spark: SparkSession, transactions: str, blocks: str, output: str, checkpoint: str,
+    transactions_glob: str | None = None, blocks_glob: str | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append every transaction with the miner and difficulty of its block, as soon as both
+    have arrived, in either order and however far apart.
+
+    `output` gets three tables, each written per micro-batch: the `matched` rows, the blocks
+    seen so far and the transactions that were `waiting` for their block on arrival.  A
+    micro-batch only looks at what earlier ones wrote, and a block counts as new once, so
+    a repeated micro-batch writes the same rows again and nothing is matched twice.  Nothing
+    is kept in the stream's own state.
+    """
+    tx = stream_folder(spark, transactions, TRANSACTIONS, transactions_glob, max_files_per_trigger)
+    mined = stream_folder(spark, blocks, BLOCKS, blocks_glob, max_files_per_trigger)
+    names = _WAITING_SCHEMA.fieldNames()
+    no_block = [F.lit(None).cast(f.dataType).alias(f.name) for f in MINED_TRANSACTION_SCHEMA.fields[5:]]
+    no_tx = [F.lit(None).cast(f.dataType).alias(f.name) for f in _WAITING_SCHEMA.fields[1:]]
+    both = tx.select(*names, *no_block, F.lit(False).alias("_is_block")).unionByName(
+        mined.select("block_number", *no_tx, "miner", "difficulty", F.lit(True).alias("_is_block"))
+    )
+    tables = {
+        "matched": (f"{output}/matched", MINED_TRANSACTION_SCHEMA),
+        "blocks": (f"{output}/blocks", _MINER_SCHEMA),
+        "waiting": (f"{output}/waiting", _WAITING_SCHEMA),
+    }
+    for path, schema in tables.values():
+        ensure_batch_table(spark, path, schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def earlier(name: str) -> DataFrame:
+            return read_batches(batch.sparkSession, *tables[name]).where(F.col(BATCH_COL) < batch_id).drop(BATCH_COL)
+
+        batch.persist()
+        try:
+            arrived = batch.where(~F.col("_is_block")).select(*names)
+            new = batch.where("_is_block").select(*_MINER_SCHEMA.fieldNames()).dropDuplicates(["block_number"])
+            new = new.join(earlier("blocks").select("block_number"), "block_number", "left_anti")
+            write_batch_partition(new, tables["blocks"][0], batch_id)
+            new = read_batches(batch.sparkSession, *tables["blocks"]).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+            known = earlier("blocks").unionByName(new)
+            write_batch_partition(arrived.join(known, "block_number", "left_anti").select(*names), tables["waiting"][0], batch_id)
+            matched = arrived.join(known, "block_number").unionByName(earlier("waiting").join(new, "block_number"))
+            write_batch_partition(matched.select(*MINED_TRANSACTION_SCHEMA.fieldNames()), tables["matched"][0], batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start_batches(both, write, checkpoint, available_now, "append")
+
+
+def read_transactions_with_miner(spark: SparkSession, output: str) -> DataFrame:
+    """All transactions matched with their block so far."""
+    return read_batches(spark, f"{output}/matched", MINED_TRANSACTION_SCHEMA).drop(BATCH_COL)
+
+
+STREAM_TRANSACTIONS_WITH_MINER_SQL = """
+SELECT t.block_number, t.from_address, t.to_address, t.value, t.block_timestamp, b.miner, b.difficulty
+FROM transactions t
+JOIN (SELECT block_number, any_value(miner) AS miner, any_value(difficulty) AS difficulty FROM blocks GROUP BY 1) b
+  ON t.block_number = b.block_number
+"""
+
+
 # DuckDB reference SQL for the final content of the streaming results (the
 # watermark job has none: what it drops depends on arrival order).
 STREAM_SCAM_TRANSFERS_SQL = """
