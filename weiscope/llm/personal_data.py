@@ -22,6 +22,7 @@ MIN_DISCLOSURE = 0.95  # share of a kind's information content that a term may g
 MIN_DOCUMENTS = 20  # documents that a term must share with a kind of data
 MIN_TEXTS = 10  # different texts it is found in there
 MIN_LETTERS = 3
+MATCHES_PER_PART = 300
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class Kind:
 KINDS = [
     Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Kind("ip", "[0-9]", r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"),
-    Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++"),
+    # Only runs of 16 to 19 digits, from the start to the end of the run.
+    Kind("card", "[0-9]", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])"),
     Kind("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 ]
 NOT_A_LABEL = r"(?!(?<=\[)(?:%s)\])" % "|".join(k.name.upper() for k in KINDS)
@@ -68,7 +70,18 @@ def _matches(text: Column, pattern: Column) -> Column:
         span = F.struct(match["value"].alias("value"), start.alias("start"), end.alias("end"))
         return F.struct(end.alias("end"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(sizes, F.struct(F.lit(0).alias("end"), _no_matches().alias("spans")), add, lambda a: a["spans"])
+    # Adding to an array copies it, so a text with very many matches is done in parts.
+    # As the argument of a function, the list is made once and not once per part.
+    def parts(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(MATCHES_PER_PART))
+        return F.transform(starts, lambda i: F.slice(whole, i, MATCHES_PER_PART))
+
+    def add_part(done: Column, matches: Column) -> Column:
+        start = F.struct(F.element_at(done, -1)["end"].alias("end"), _no_matches().alias("spans"))
+        return F.concat(done, F.array(F.aggregate(matches, start, add)))
+
+    nothing = F.array(F.struct(F.lit(0).alias("end"), _no_matches().alias("spans")))
+    spans = F.aggregate(F.transform(F.array(sizes), parts)[0], nothing, add_part, lambda done: F.flatten(done["spans"]))
     return F.when(F.size(found) > 0, spans).otherwise(_no_matches())
 
 
