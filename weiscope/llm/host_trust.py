@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weiscope.llm.tables import stored
-from weiscope.operators.joins import sized_broadcast
+from weiscope.operators.joins import join_spread, sized_broadcast
 
 DAMPING = 0.75
 ROUNDS = 16  # further rounds would add 0.75 ** 16, one per cent of the score
 ROUNDS_PER_TABLE = 4
 MIN_DISTRUST_RATIO = 2.0  # a host is blocked if its distrust exceeds its trust by this factor
 MIN_ARTICLE_CHARS = 200
+KINDS = ("trust", "distrust")
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -84,35 +85,35 @@ def spread_scores(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING,
     of 1, so their sizes do not matter.  A node passes on its score in proportion to the
     weights of its edges: trust along them, distrust against them.
     """
-    ways = [("trust", "src", "dst"), ("distrust", "dst", "src")]
-    directed = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(a).alias("node"), F.col(b).alias("to"), "weight") for kind, a, b in ways]))
-    out = edges.select(directed.alias("edge")).select("edge.*")
-    total = out.groupBy("kind", "node").agg(F.sum("weight").alias("total"))
-    shares = stored(out.join(total, ["kind", "node"]).select("kind", "node", "to", (damping * F.col("weight") / F.col("total")).alias("share")), "shares")
-    start = stored(
-        seeds.select(F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), "node", F.col(k).alias("score")) for k, _, _ in ways])).alias("s"))
-        .select("s.*")
-        .where(F.col("score") > 0),
-        "seeds",
-    )
+    # Trust and distrust spread in the same rounds, over nodes of their own.
+    own = lambda kind, node: F.concat(F.lit(f"{kind} "), F.col(node))
+    ways = [F.struct(own("trust", "src").alias("node"), own("trust", "dst").alias("to"), "weight")]
+    ways.append(F.struct(own("distrust", "dst").alias("node"), own("distrust", "src").alias("to"), "weight"))
+    out = edges.select(F.explode(F.array(*ways)).alias("edge")).select("edge.*")
+    total = out.groupBy("node").agg(F.sum("weight").alias("total"))
+    shares = stored(join_spread(out, total, "node", "to").select("node", "to", (damping * F.col("weight") / F.col("total")).alias("share")), "shares")
+    each = F.array(*[F.struct(own(kind, "node").alias("node"), F.col(kind).alias("score")) for kind in KINDS])
+    start = stored(seeds.select(F.explode(each).alias("seed")).select("seed.*").where(F.col("score") > 0), "seeds")
     scores = start
     for done in range(1, rounds + 1):
-        moved = scores.join(shares, ["kind", "node"]).select("kind", F.col("to").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-        scores = start.unionByName(moved).groupBy("kind", "node").agg(F.sum("score").alias("score"))
+        # The edges of a busy host are dealt to several tasks.
+        moved = join_spread(shares, scores, "node", "to").select(F.col("to").alias("node"), (F.col("score") * F.col("share")).alias("score"))
+        scores = start.unionByName(moved).groupBy("node").agg(F.sum("score").alias("score"))
         if done % ROUNDS_PER_TABLE == 0 or done == rounds:
             scores = stored(scores, "scores")
+    named = F.split("node", " ", 2)
+    scores = scores.select(named[0].alias("kind"), named[1].alias("node"), "score")
     # Score that reaches a node without edges is lost; scaling the sums makes up for it.
     sums = scores.groupBy("kind").agg(F.sum("score").alias("sum"))
     scaled = scores.join(F.broadcast(sums), "kind").select("node", "kind", (F.col("score") / F.col("sum")).alias("score"))
-    return scaled.groupBy("node").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k, _, _ in ways])
+    return scaled.groupBy("node").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind) for kind in KINDS])
 
 
 def _with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add `rule` and `ruled`, the longest rule that fits each page and its verdict, or nulls."""
-    listed = pages.sparkSession.createDataFrame(
-        [(r.host, len(r.host + r.path), r.path, r.host + r.path, r.verdict) for r in rules],
-        "suffix string, size int, start string, rule string, ruled string",
-    )
+    rows = [F.struct(*map(F.lit, (r.host, len(r.host + r.path), r.path, r.host + r.path, r.verdict))) for r in rules]
+    table = F.array(*rows).cast("array<struct<suffix:string,size:int,start:string,rule:string,ruled:string>>")
+    listed = pages.sparkSession.range(1).select(F.inline(table))
     labels, count = F.split("host", r"\."), F.size(F.split("host", r"\."))
     suffixes = F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(labels, i, count), "."))
     # As many rows per host as rules fit it.
