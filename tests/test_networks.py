@@ -7,7 +7,7 @@ import numpy as np
 from compare import assert_same_rows
 from conftest import duck
 from weiscope.operators.sequence import running_total, with_session_start
-from weiscope.plans import activity, graphs, jobs
+from weiscope.plans import activity, gas, graphs, jobs
 
 TX = "from_address string, to_address string, value decimal(38,0), block_number long"
 
@@ -90,3 +90,25 @@ def test_exact_quantiles_without_reused_exchanges(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert_same_rows(got, duck(sf001).execute(activity.MONTHLY_GAS_PRICE_QUANTILES_SQL).fetchall())
+
+
+def test_scam_money_reaches_the_same_addresses_and_shares_ignore_the_unit(spark, odd):
+    tx, listed = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("transactions", "scams"))
+    shares = {r.address: r.scam_share for r in graphs.scam_money_share(tx, listed).collect()}
+    assert set(shares) == {r.address for r in graphs.scam_fund_reach(tx, listed).collect()}
+    tenfold = graphs.scam_money_share(tx.withColumn("value", (tx.value * 10).cast("decimal(38,0)")), listed)
+    assert all(abs(r.scam_share - shares[r.address]) < 1e-12 for r in tenfold.collect())
+
+
+def test_price_advice_does_not_depend_on_stretches(spark):
+    rng = np.random.default_rng(8)
+    rows = [(int(b), int(p)) for b, p in zip(rng.integers(0, 400, 300), rng.integers(0, 50, 300))]
+    tx = spark.createDataFrame(rows + [(401, None)], "block_number long, gas_price long")
+    entries = {b: min(p for x, p in rows if x == b and p) for b in sorted({b for b, p in rows if p})}
+    expected, past = [], []
+    for block, price in entries.items():
+        last = sorted(past[-20:])
+        expected.append((block, price, *[last[-(-share * len(last) // 100) - 1] if last else None for share in (35, 60, 90)]))
+        past.append(price)
+    for per_task in (20, 33, 10**6):
+        assert_same_rows(gas.gas_price_advice(tx, 20, per_task).collect(), expected)

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck
-from weiscope.plans import accounts, activity, blocks, forks, graphs, jobs, rankings, refresh, scams
+from weiscope.plans import accounts, activity, blocks, forks, gas, graphs, jobs, rankings, refresh, scams
 
 CASES = [
     ("recipient_value_totals", rankings.RECIPIENT_VALUE_TOTALS_SQL),
@@ -63,6 +63,9 @@ CASES = [
     ("address_statements", accounts.ADDRESS_STATEMENTS_SQL),
     ("sender_sessions", accounts.SENDER_SESSIONS_SQL),
     ("transfer_triangles", graphs.TRANSFER_TRIANGLES_SQL),
+    ("scam_money_share", graphs.SCAM_MONEY_SHARE_SQL),
+    ("gas_price_advice", gas.GAS_PRICE_ADVICE_SQL),
+    ("contract_gas_consumption", gas.CONTRACT_GAS_CONSUMPTION_SQL),
     ("report_window_traffic", scams.REPORT_WINDOW_TRAFFIC_SQL),
 ]
 

@@ -162,6 +162,30 @@ def pagerank(links: DataFrame, nodes: DataFrame, damping: float = 0.85, error: f
     return ranks.select("address", (F.col("rank") / F.lit(whole)).alias("rank"))
 
 
+def inflow_shares(links: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
+    """How much of what each node received came from the sources, within `max_hops` links.
+
+    `links` has distinct pairs `src`, `dst` with a positive `weight`.  What a node passes on is
+    mixed like what it received; sources always pass on their own.  Returns `address`, the whole
+    weight `received` and the `share` of every node with a share above 0, sources excluded.
+    """
+    received = checkpointed(links.groupBy(F.col("dst").alias("address")).agg(F.sum("weight").alias("received")))
+    origins = checkpointed(sources.select("address").distinct())
+    parts = join_spread(links, received.withColumnRenamed("address", "dst"), "dst", "src")
+    parts = checkpointed(
+        parts.join(origins.withColumnRenamed("address", "dst"), "dst", "left_anti")
+        .select("src", "dst", (F.col("weight").cast("double") / F.col("received").cast("double")).alias("_part"))
+    )
+    from_sources = origins.withColumn("share", F.lit(1.0))
+    mixed = from_sources.limit(0)
+    for _ in range(max_hops):
+        passing = from_sources.unionByName(mixed).withColumnRenamed("address", "src")
+        moved = join_spread(parts, passing, "src", "dst")
+        mixed = checkpointed(moved.groupBy(F.col("dst").alias("address")).agg(F.sum(F.col("_part") * F.col("share")).alias("share")))
+    # Rounding can carry a sum of parts just above the whole.
+    return mixed.join(received, "address").select("address", "received", F.least("share", F.lit(1.0)).alias("share"))
+
+
 def earliest_arrivals(moves: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """When something that starts at the sources can first reach every other address, moving
     along `moves` (`src`, `dst`, `at`) in order of time, and in how few moves.

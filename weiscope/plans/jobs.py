@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weiscope import streaming
-from weiscope.plans import accounts, activity, approx, blocks, forks, graphs, maintenance, models, nightly, rankings, refresh, scams
+from weiscope.plans import accounts, activity, approx, blocks, forks, gas, graphs, maintenance, models, nightly, rankings, refresh, scams
 from weiscope.sources import export_lines, new_result_path, read_table, save_result, table_path
 from weiscope.streaming.io import new_checkpoint_path
 
@@ -654,6 +654,21 @@ def scam_fund_reach_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.scam_fund_reach_in_time(_tx(spark, tables_dir), _scams(spark, tables_dir))
 
 
+def scam_money_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of the money each address received that came from scams within three transfers."""
+    return graphs.scam_money_share(_tx(spark, tables_dir), _scams(spark, tables_dir))
+
+
+def gas_price_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gas prices that were enough for 35, 60 and 90 % of the 200 blocks before each block."""
+    return gas.gas_price_advice(_tx(spark, tables_dir))
+
+
+def contract_gas_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gas used and fees paid by the transactions sent to each contract."""
+    return gas.contract_gas_consumption(_receipts(spark, tables_dir), _tx(spark, tables_dir), _contracts(spark, tables_dir))
+
+
 def transfer_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money passed round three addresses and back to the first."""
     return graphs.transfer_triangles(_tx(spark, tables_dir))
