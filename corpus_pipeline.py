@@ -36,12 +36,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = fit_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
     if model.is_constant():
         return docs
-    return with_score(docs, model).where(F.col("score") >= MIN_SCORE).select(docs.columns)
+    return with_score(docs, model, "_quality").where(F.col("_quality") >= MIN_SCORE).select(docs.columns)
 
 
 def keep_shared_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share from all but one of them."""
-    return _like(docs, drop_shared_lines(docs))
+    return _like(docs, drop_shared_lines(docs, with_counts=False))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

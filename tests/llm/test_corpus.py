@@ -254,6 +254,14 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf001):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf001).select("doc_id").distinct().count() == docs.count()
 
 
+def test_stages_leave_columns_of_the_documents_alone(spark, sf001):
+    own = {"score": F.lit("own"), "n_lines": F.lit(-1), "n_dropped": F.lit(-2)}
+    docs = stored(read_corpus_table(spark, sf001, "documents").withColumns(own), "own")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf001), "stage")
+        assert docs.select(*own).distinct().collect() == [("own", -1, -2)], name
+
+
 def test_a_line_that_near_copies_share_is_kept_once(spark):
     texts = [f"{BASE} end{i}\n{SHARED}" for i in range(5)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

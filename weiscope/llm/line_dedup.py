@@ -180,12 +180,13 @@ def drop_shared_lines(
     min_chars: int = MIN_CHARS,
     min_documents: int = MIN_DOCUMENTS,
     max_probed_lines: int = MAX_PROBED_LINES,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Drop shared lines from every document but the one with the largest `doc_id`.
 
     `documents` needs `doc_id` and `text`.  Returns all rows and columns with the new `text`,
     `n_lines` (before dropping) and `n_dropped`; existing columns of these names are
-    replaced.  A null or empty text is one empty line and comes back empty.  Each row counts
+    replaced, or left alone if `with_counts` is false.  A null or empty text is one empty line and comes back empty.  Each row counts
     as a document of its own; rows that repeat the largest id all keep the line, and a
     null id is smaller than any other.
     """
@@ -195,4 +196,5 @@ def drop_shared_lines(
         rows = documents.withColumn("_new", _by_index(documents.sparkSession, lines, count, min_chars))
     else:
         rows = _marked_by_join(documents, lines, min_chars).withColumn("_new", _by_marks(min_chars)).drop("_dropped")
-    return rows.withColumns({c: F.col("_new")[c] for c in ("text", "n_lines", "n_dropped")}).drop("_new")
+    changed = ("text", "n_lines", "n_dropped") if with_counts else ("text",)
+    return rows.withColumns({c: F.col("_new")[c] for c in changed}).drop("_new")

@@ -100,10 +100,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LAB
     return fit_trees(rows[list(FEATURES)].to_numpy(dtype=float), rows["quality"].to_numpy(dtype=float))
 
 
-def with_score(documents: DataFrame, model: BoostedTrees) -> DataFrame:
-    """Add `score`, from 0 to 1 and higher for better quality, to every row.
+def with_score(documents: DataFrame, model: BoostedTrees, name: str = "score") -> DataFrame:
+    """Add the column `name`, from 0 to 1 and higher for better quality, to every row.
 
-    `documents` needs `text`; an existing column `score` is replaced.  Null and empty texts
+    `documents` needs `text`; an existing column of that name is replaced.  Null and empty texts
     get the score of a text without words.  Repeated rows are scored alike.
     """
 
@@ -111,4 +111,4 @@ def with_score(documents: DataFrame, model: BoostedTrees) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(feature_rows(count_rows(texts))))
 
-    return documents.withColumn("score", score("text"))
+    return documents.withColumn(name, score("text"))
