@@ -39,7 +39,7 @@ ADDRESS_FEATURES = [
 def address_features(tx: DataFrame) -> DataFrame:
     """Behaviour of every named address: how much and from how many it receives,
     how much and to how many it sends, the gas prices it pays and how long it is
-    active.  Counterparty counts are HyperLogLog estimates."""
+    active.  Counterparties are counted exactly."""
     sides = tx.select(
         "block_timestamp",
         "gas_price",
@@ -61,18 +61,28 @@ def address_features(tx: DataFrame) -> DataFrame:
         ).alias("s"),
     ).select("block_timestamp", "gas_price", "s.*")
     named = sides.where(F.col("address").isNotNull() & (F.col("address") != ""))
+    # One row per counterparty first, so that counting them needs no set of them per address.
+    pairs = named.groupBy("address", "other", "incoming").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("value").alias("value"),
+        F.count(F.when(F.col("value") == 0, 1)).alias("zeros"),
+        F.sum(F.col("gas_price").cast("double")).alias("prices"),
+        F.count("gas_price").alias("priced"),
+        F.min("block_timestamp").alias("first_seen"),
+        F.max("block_timestamp").alias("last_seen"),
+    )
     inc, out = F.col("incoming"), ~F.col("incoming")
-    agg = named.groupBy("address").agg(
-        F.count(F.when(inc, 1)).alias("received"),
+    agg = pairs.groupBy("address").agg(
+        F.sum(F.when(inc, F.col("n"))).alias("received"),
         F.sum(F.when(inc, F.col("value"))).alias("value_received"),
-        F.approx_count_distinct(F.when(inc, F.col("other"))).alias("senders"),
-        F.count(F.when(inc & (F.col("value") == 0), 1)).alias("zero_received"),
-        F.count(F.when(out, 1)).alias("sent"),
+        F.count(F.when(inc, F.col("other"))).alias("senders"),
+        F.sum(F.when(inc, F.col("zeros"))).alias("zero_received"),
+        F.sum(F.when(out, F.col("n"))).alias("sent"),
         F.sum(F.when(out, F.col("value"))).alias("value_sent"),
-        F.approx_count_distinct(F.when(out, F.col("other"))).alias("recipients"),
-        F.avg(F.when(out, F.col("gas_price").cast("double"))).alias("gas_price"),
-        F.min("block_timestamp").alias("first_seen"),
-        F.max("block_timestamp").alias("last_seen"),
+        F.count(F.when(out, F.col("other"))).alias("recipients"),
+        F.try_divide(F.sum(F.when(out, F.col("prices"))), F.sum(F.when(out, F.col("priced")))).alias("gas_price"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
     def log1p(c):
