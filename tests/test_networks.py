@@ -6,6 +6,7 @@ import numpy as np
 
 from compare import assert_same_rows
 from conftest import duck
+from weiscope.operators.joins import fits_broadcast
 from weiscope.operators.sequence import running_total, with_session_start
 from weiscope.plans import activity, gas, graphs, jobs
 
@@ -112,3 +113,10 @@ def test_price_advice_does_not_depend_on_stretches(spark):
         past.append(price)
     for per_task in (20, 33, 10**6):
         assert_same_rows(gas.gas_price_advice(tx, 20, per_task).collect(), expected)
+
+
+def test_wide_tables_are_not_broadcast(spark):
+    rows = [("x" * 1000, [1, 2], Decimal(i)) for i in range(50)] + [(None, None, None)]
+    table = spark.createDataFrame(rows, "name string, parts array<int>, amount decimal(38,0)")
+    assert fits_broadcast(table) and fits_broadcast(table, 51, 60_000) and fits_broadcast(table.limit(0), 0)
+    assert not fits_broadcast(table, 50) and not fits_broadcast(table, 51, 50_000)
