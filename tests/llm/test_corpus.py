@@ -3,6 +3,7 @@
 All texts are made up for the tests; some are deliberately odd.
 """
 
+import itertools
 import re
 import zlib
 from collections import defaultdict
@@ -226,6 +227,25 @@ def test_shards_are_even_and_slots_gapless(spark, sf001, odd_documents, nothing)
     assert resharding.reshard(nothing, F.lit(0), 2, size).count() == 0
 
 
+def test_blocks_larger_than_a_file_are_numbered_in_parts(spark):
+    rows = spark.range(3000).select((F.col("id") % 40).alias("doc_id"), F.repeat(F.lit("x"), F.col("id").cast("int")).alias("text"))
+    size = F.length("text") + 1
+    placed = resharding.reshard(rows, F.lit(0), 3, size, file_bytes=1_000).select("doc_id", "shard", "slot", "text").toPandas()
+    assert sorted(placed["text"].str.len()) == list(range(3000))
+    assert all(sorted(s) == list(range(len(s))) for _, s in placed.groupby("shard")["slot"])
+
+
+def test_the_flow_moves_the_fewest_bytes():
+    random = np.random.default_rng(4)
+    for _ in range(30):
+        supply = random.integers(0, 5, 2).tolist()
+        capacity = np.bincount(random.integers(0, 3, sum(supply)), minlength=3).tolist()
+        cost = random.integers(0, 4, (2, 3)).astype(float)
+        first = [f for f in itertools.product(*[range(c + 1) for c in capacity]) if sum(f) == supply[0]]
+        least = min((cost[0] * f + cost[1] * (np.array(capacity) - f)).sum() for f in map(np.array, first))
+        assert (resharding.cheapest_flow(supply, capacity, cost) * cost).sum() == least
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(3000, 16))

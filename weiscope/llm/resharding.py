@@ -4,7 +4,8 @@ The present shards are summed up in blocks, hash ranges of document ids, so that
 works on a table whose size depends on the number of shards only.  A minimum-cost flow
 from the present shard sizes to the new capacities says how many bytes go from where to
 where; blocks are then chosen to fill each transfer, and only the shards that give or
-take blocks are written anew.
+take blocks are written anew.  A block of more bytes than a file is numbered in parts, so
+what a task sorts doesn't grow with the shards.
 """
 
 import heapq
@@ -15,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weiscope.llm.tables import new_shared_path
+from weiscope.llm.tables import new_shared_path, stored
+from weiscope.operators.joins import sized_broadcast
 
 BLOCKS = 2048  # per present shard
 FILE_BYTES = 32 * 1024 * 1024
@@ -139,6 +141,23 @@ def _block() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
 
 
+def _number_rows(placed: DataFrame) -> DataFrame:
+    """Add `slot`: rows count from `_first` in every `_file`, part by part.
+
+    Each part is numbered by a task of its own, after the rows of the parts before it.
+    """
+    earlier = Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        placed.groupBy("_file", "_part")
+        .agg(F.count("*").alias("_rows"))
+        .select("_file", "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier"))
+    )
+    place = Window.partitionBy("_file", "_part").orderBy("doc_id", "_size")
+    return placed.join(sized_broadcast(stored(starts, "part-starts")), ["_file", "_part"]).withColumn(
+        "slot", F.col("_first") + F.col("_earlier") + F.row_number().over(place) - 1
+    )
+
+
 def reshard(documents: DataFrame, present: Column, n_shards: int, size: Column, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Spread documents evenly over `n_shards` and write the shards that change.
 
@@ -153,17 +172,16 @@ def reshard(documents: DataFrame, present: Column, n_shards: int, size: Column,
     blocks = plan_shards(rows, F.col("_present"), F.col("_size"), n_shards, file_bytes)
     changed = {s for b in blocks if b.target != b.shard for s in (b.target, b.shard)}
     plan = spark.createDataFrame(
-        [(b.shard, b.block, b.target, b.file, b.first_slot) for b in blocks],
-        "_present int, _block int, shard int, _file int, _first long",
+        [(b.shard, b.block, b.target, b.file, b.first_slot, b.size // file_bytes + 1) for b in blocks],
+        "_present int, _block int, shard int, _file int, _first long, _parts long",
     )
-    place = Window.partitionBy("_file").orderBy("doc_id", "_size")
     # The plan has at most BLOCKS rows for each present shard.
     placed = (
         rows.withColumn("_block", _block())
         .join(F.broadcast(plan), ["_present", "_block"])
-        .withColumn("slot", F.col("_first") + F.row_number().over(place) - 1)
-        .drop("_present", "_block", "_size", "_file", "_first")
+        .withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("_parts")))
     )
+    placed = _number_rows(placed).drop("_present", "_block", "_size", "_file", "_first", "_parts", "_part", "_earlier")
     written = _write_shards(placed.where(F.col("shard").isin(changed)), new_shared_path(spark, "shards")) if changed else None
     if changed >= set(range(n_shards)):
         return written
