@@ -120,3 +120,21 @@ def test_wide_tables_are_not_broadcast(spark):
     table = spark.createDataFrame(rows, "name string, parts array<int>, amount decimal(38,0)")
     assert fits_broadcast(table) and fits_broadcast(table, 51, 60_000) and fits_broadcast(table.limit(0), 0)
     assert not fits_broadcast(table, 50) and not fits_broadcast(table, 51, 50_000)
+
+
+def test_communities_are_as_good_as_the_groups_behind_the_links(spark):
+    rng = np.random.default_rng(5)
+    pairs = [(f"n{a:02}", f"n{b:02}") for a in range(48) for b in range(48) if a != b and rng.random() < (0.5 if a % 6 == b % 6 else 0.02)]
+    rows = [*pairs, *pairs[:20], ("alone", None), ("self", "self"), ("empty", "")]
+    got = {r.address: r.community for r in graphs.address_communities(spark.createDataFrame(rows, "from_address string, to_address string")).collect()}
+    links = {(min(p), max(p)) for p in pairs}
+
+    def quality(group: dict) -> float:
+        ends = [group[n] for p in links for n in p]
+        inside = sum(group[a] == group[b] for a, b in links) / len(links)
+        return inside - sum((ends.count(g) / len(ends)) ** 2 for g in set(ends))
+
+    assert set(got) == {n for p in pairs for n in p} | {"alone", "self", "empty"}
+    assert all(got[n] == n for n in ("alone", "self", "empty"))
+    assert all(c == min(n for n in got if got[n] == c) for c in set(got.values()))
+    assert quality(got) >= 0.9 * quality({n: int(n[1:]) % 6 for p in pairs for n in p})

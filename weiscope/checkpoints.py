@@ -4,6 +4,8 @@ Checkpoints go to the folder the session names in `spark.checkpoint.dir`, which
 on a cluster must be shared storage; the library never picks a folder itself.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -14,3 +16,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table.  Spark then also forgets what it has inferred
+    about the columns, which would grow without end when many rounds join and rename them."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+    path = f"{context.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

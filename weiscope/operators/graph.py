@@ -9,8 +9,8 @@ their plans nor recompute earlier rounds after a lost executor.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weiscope.checkpoints import checkpointed
-from weiscope.operators.joins import join_spread
+from weiscope.checkpoints import checkpointed, written
+from weiscope.operators.joins import fits_broadcast, join_spread
 
 
 def hops_from_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
@@ -262,3 +262,85 @@ def directed_triangles(links: DataFrame) -> DataFrame:
 
     circles = F.array(circle(("x", "u", "v"), ("xu", "uv", "vx")), circle(("x", "v", "u"), ("xv", "vu", "ux")))
     return closed.select(F.explode(F.filter(circles, lambda c: c.isNotNull())).alias("t")).select("t.*")
+
+
+def _best_moves(links: DataFrame, places: DataFrame, ends: int, turn: int, is_small: bool) -> DataFrame:
+    """Put half of the nodes into the neighbouring community that gains most by them.
+
+    If all moved at once, neighbours would only change places.  `moved` tells who did.
+    `is_small` tells that `places` can be sent to every task.
+    """
+
+    def look_up(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
+        return many.join(F.broadcast(one), key) if is_small else join_spread(many, one, key, spread_by)
+
+    has_turn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
+    sizes = places.groupBy("community").agg(F.sum("degree").alias("_size"))
+    near = look_up(links.where(has_turn), places.select(F.col("node").alias("other"), "community"), "other", "node")
+    own = places.where(has_turn).select("node", "community", F.lit(0).cast("bigint").alias("weight"))
+    choices = near.select("node", "community", "weight").unionByName(own).groupBy("node", "community").agg(F.sum("weight").alias("weight"))
+    choices = look_up(choices, sizes, "community", "node")
+    choices = look_up(choices, places.select("node", "degree", F.col("community").alias("_own")), "node", "community")
+    stays = F.col("community") == F.col("_own")
+    others = F.col("_size") - F.when(stays, F.col("degree")).otherwise(0)
+    gain = F.col("weight") - F.col("degree").cast("double") * others / F.lit(ends) + F.when(stays, 1e-9).otherwise(0.0)
+    best = choices.groupBy("node").agg(F.max_by("community", gain).alias("_best"))
+    # Not a union of both halves: Spark would join the conditions of all rounds into one.
+    return places.join(F.broadcast(best) if is_small else best, "node", "left").select(
+        "node",
+        F.coalesce("_best", "community").alias("community"),
+        "degree",
+        F.coalesce(F.col("_best") != F.col("community"), F.lit(False)).alias("moved"),
+    )
+
+
+def _settle(links: DataFrame, places: DataFrame, ends: int, rounds: int) -> DataFrame:
+    """Repeat the best moves until hardly any node still moves."""
+    is_small = fits_broadcast(places)
+    for turn in range(rounds):
+        places = written(_best_moves(links, places, ends, turn, is_small))
+        moved, nodes = places.agg(F.count_if("moved"), F.count(F.lit(1))).first()
+        if moved <= 0.01 * nodes:
+            break
+    return places.drop("moved")
+
+
+def communities(edges: DataFrame, nodes: DataFrame, rounds: int = 6) -> DataFrame:
+    """Divide the graph so that far more links stay inside communities than chance would give.
+
+    `edges` has columns `a`, `b` (direction and repeats ignored), `nodes` a column `address`.
+    Returns every `address` with the smallest one of its `community`; a node without links is
+    its own.  Looks for a high modularity as Blondel et al., "Fast unfolding of communities in
+    large networks" (2008), do: nodes move between communities, then each community becomes one
+    node of a smaller graph, until no more of them merge.  At last, single nodes move once more.
+    """
+    numbered = written(nodes.select("address").distinct().withColumn("node", F.monotonically_increasing_id()))
+    pairs = join_spread(_normalized(edges), numbered.select(F.col("address").alias("u"), F.col("node").alias("a")), "u", "v")
+    pairs = join_spread(pairs, numbered.select(F.col("address").alias("v"), F.col("node").alias("b")), "v", "a")
+    directions = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other"))))
+    links = written(pairs.select(directions.alias("e")).select("e.*", F.lit(1).cast("bigint").alias("weight")))
+    degrees = written(links.groupBy("node").agg(F.sum("weight").alias("degree")))
+    ends = max(1, links.count())
+
+    # `home` says which node of the present, smaller graph each node has become part of.
+    home = degrees.withColumn("community", F.col("node"))
+    small_links, small_nodes, count = links, degrees, degrees.count()
+    while count:
+        places = _settle(small_links, small_nodes.withColumn("community", F.col("node")), ends, rounds)
+        merged = places.select("node", F.col("community").alias("_into"))
+        home = written(
+            join_spread(home.withColumnRenamed("node", "_node"), merged.withColumnRenamed("node", "community"), "community", "_node")
+            .select(F.col("_node").alias("node"), "degree", F.col("_into").alias("community"))
+        )
+        small_nodes = written(places.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")))
+        before, count = count, small_nodes.count()
+        if count > 0.9 * before:
+            break
+        joined = join_spread(small_links, merged, "node", "other").select(F.col("_into").alias("_from"), "other", "weight")
+        joined = join_spread(joined, merged.withColumnRenamed("node", "other"), "other", "_from").where(F.col("_from") != F.col("_into"))
+        small_links = written(joined.groupBy(F.col("_from").alias("node"), F.col("_into").alias("other")).agg(F.sum("weight").alias("weight")))
+    home = _settle(links, home, ends, rounds)
+
+    placed = written(numbered.join(home, "node", "left").select("address", F.coalesce("community", "node").alias("community")))
+    names = placed.groupBy("community").agg(F.min("address").alias("_name"))
+    return join_spread(placed, names, "community", "address").select("address", F.col("_name").alias("community"))

@@ -649,6 +649,11 @@ def address_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.address_pagerank(_tx(spark, tables_dir))
 
 
+def address_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community of every address: those that deal mostly among themselves."""
+    return graphs.address_communities(_tx(spark, tables_dir))
+
+
 def scam_fund_reach_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where money from scam addresses can have gone in order of time, and when it arrived first."""
     return graphs.scam_fund_reach_in_time(_tx(spark, tables_dir), _scams(spark, tables_dir))
