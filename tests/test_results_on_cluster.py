@@ -8,6 +8,7 @@ from weiscope.sources.writers import RESULTS_DIR_CONF
 
 JOBS = [
     "address_balances",
+    "address_statements",
 ]
 
 
