@@ -9,6 +9,7 @@ from weiscope.sources.writers import RESULTS_DIR_CONF
 JOBS = [
     "address_balances",
     "address_statements",
+    "block_tx_count_reconciliation",
 ]
 
 
