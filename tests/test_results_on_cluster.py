@@ -11,6 +11,7 @@ JOBS = [
     "address_statements",
     "block_tx_count_reconciliation",
     "contract_monthly_difficulty",
+    "blocks_upsert",
 ]
 
 
