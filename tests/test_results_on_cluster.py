@@ -12,6 +12,7 @@ JOBS = [
     "block_tx_count_reconciliation",
     "contract_monthly_difficulty",
     "blocks_upsert",
+    "dedup_transactions",
 ]
 
 
