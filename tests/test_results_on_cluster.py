@@ -14,6 +14,7 @@ JOBS = [
     "blocks_upsert",
     "dedup_transactions",
     "fork_daily_gas_price",
+    "ingest_block_lines",
 ]
 
 
