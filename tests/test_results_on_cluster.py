@@ -15,6 +15,7 @@ JOBS = [
     "dedup_transactions",
     "fork_daily_gas_price",
     "ingest_block_lines",
+    "contract_registry",
 ]
 
 
