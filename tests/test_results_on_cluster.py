@@ -16,6 +16,7 @@ JOBS = [
     "fork_daily_gas_price",
     "ingest_block_lines",
     "contract_registry",
+    "ingest_contract_lines",
 ]
 
 
