@@ -17,6 +17,7 @@ JOBS = [
     "ingest_block_lines",
     "contract_registry",
     "ingest_contract_lines",
+    "ingest_scam_lines",
 ]
 
 
