@@ -18,6 +18,7 @@ JOBS = [
     "contract_registry",
     "ingest_contract_lines",
     "ingest_scam_lines",
+    "ingest_transaction_lines",
 ]
 
 
