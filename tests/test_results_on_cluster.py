@@ -20,6 +20,7 @@ JOBS = [
     "ingest_scam_lines",
     "ingest_transaction_lines",
     "monthly_average_gas_price",
+    "ledger_reports",
 ]
 
 
