@@ -22,6 +22,7 @@ JOBS = [
     "monthly_average_gas_price",
     "ledger_reports",
     "monthly_average_value",
+    "monthly_overview",
 ]
 
 
