@@ -25,6 +25,7 @@ JOBS = [
     "monthly_overview",
     "monthly_contract_block_stats",
     "monthly_transaction_count",
+    "monthly_report_refresh",
 ]
 
 
