@@ -26,6 +26,7 @@ JOBS = [
     "monthly_contract_block_stats",
     "monthly_transaction_count",
     "monthly_report_refresh",
+    "orphan_transactions",
 ]
 
 
