@@ -27,6 +27,7 @@ JOBS = [
     "monthly_transaction_count",
     "monthly_report_refresh",
     "orphan_transactions",
+    "recipient_value_totals",
 ]
 
 
