@@ -3,9 +3,12 @@
 from decimal import Decimal
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import duck
+from weiscope.operators import graph
 from weiscope.operators.joins import fits_broadcast
 from weiscope.operators.sequence import running_total, with_session_start
 from weiscope.plans import activity, gas, graphs, jobs
@@ -138,3 +141,13 @@ def test_communities_are_as_good_as_the_groups_behind_the_links(spark):
     assert all(got[n] == n for n in ("alone", "self", "empty"))
     assert all(c == min(n for n in got if got[n] == c) for c in set(got.values()))
     assert quality(got) >= 0.9 * quality({n: int(n[1:]) % 6 for p in pairs for n in p})
+
+
+def _stop_and_name_type(links, *rest):
+    raise RuntimeError(f"nodes are {dict(links.dtypes)['src']}")
+
+
+def test_pagerank_moves_numbers_instead_of_addresses(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "pagerank", _stop_and_name_type)
+    with pytest.raises(RuntimeError, match="nodes are bigint"):
+        graphs.address_pagerank(spark.createDataFrame([("a", "b", Decimal(1), 1)], TX))
