@@ -151,3 +151,10 @@ def test_pagerank_moves_numbers_instead_of_addresses(spark, monkeypatch):
     monkeypatch.setattr(graphs, "pagerank", _stop_and_name_type)
     with pytest.raises(RuntimeError, match="nodes are bigint"):
         graphs.address_pagerank(spark.createDataFrame([("a", "b", Decimal(1), 1)], TX))
+
+
+def test_reach_in_time_moves_numbers_instead_of_addresses(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "earliest_arrivals", _stop_and_name_type)
+    sources = spark.createDataFrame([("a",)], "address string")
+    with pytest.raises(RuntimeError, match="nodes are bigint"):
+        graphs.scam_fund_reach_in_time(spark.createDataFrame([("a", "b", Decimal(1), 1)], TX), sources)
