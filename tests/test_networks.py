@@ -158,3 +158,9 @@ def test_reach_in_time_moves_numbers_instead_of_addresses(spark, monkeypatch):
     sources = spark.createDataFrame([("a",)], "address string")
     with pytest.raises(RuntimeError, match="nodes are bigint"):
         graphs.scam_fund_reach_in_time(spark.createDataFrame([("a", "b", Decimal(1), 1)], TX), sources)
+
+
+def test_triangles_move_numbers_instead_of_addresses(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "directed_triangles", _stop_and_name_type)
+    with pytest.raises(RuntimeError, match="nodes are bigint"):
+        graphs.transfer_triangles(spark.createDataFrame([("a", "b", Decimal(1), 1)], TX))
