@@ -164,3 +164,17 @@ def test_triangles_move_numbers_instead_of_addresses(spark, monkeypatch):
     monkeypatch.setattr(graphs, "directed_triangles", _stop_and_name_type)
     with pytest.raises(RuntimeError, match="nodes are bigint"):
         graphs.transfer_triangles(spark.createDataFrame([("a", "b", Decimal(1), 1)], TX))
+
+
+def test_only_small_tables_of_communities_are_sent_to_every_task(spark, monkeypatch):
+    sent = []
+
+    def no_moves(links, places, ends, turn, is_small):
+        sent.append(is_small)
+        return places.withColumn("moved", F.lit(False))
+
+    monkeypatch.setattr(graph, "_best_moves", no_moves)
+    for nodes in (1000, 300_000):
+        places = spark.range(nodes).select(F.col("id").alias("node"), F.col("id").alias("community"), F.lit(1).alias("degree"))
+        graph._settle(places, places, nodes, 1)
+    assert sent == [True, False]
