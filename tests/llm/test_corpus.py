@@ -265,6 +265,35 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert vector_graph.nearest(table.limit(0), table.limit(0), 10).count() == 0
 
 
+def test_a_vector_search_looks_at_no_vector_twice():
+    read = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, at):
+            read.extend(np.ravel(at).tolist())
+            return np.asarray(self)[at]
+
+    index = vector_graph.VectorGraph(np.random.default_rng(5).normal(size=(400, 8)))
+    index.points = index.points.view(Watched)
+    index.search(np.ones((1, 8)))
+    assert len(read) == len(set(read)) <= 400
+
+
+def test_searching_together_finds_what_single_searches_find():
+    random = np.random.default_rng(6)
+    index = vector_graph.VectorGraph(random.normal(size=(2000, 16)))
+    queries, links = random.normal(size=(40, 17)).astype(np.float32), index.levels[-1]
+    found, near = index._walk(links, queries, np.zeros((40, 1), dtype=np.int64), 50)
+    for query, ids in zip(queries, found):
+        scores = index.points @ query
+        seen, left = {0}, set()
+        while ahead := [i for i in sorted(seen, key=lambda i: -scores[i])[:50] if i not in left]:
+            left.add(ahead[0])
+            seen.update(i for i in links[ahead[0]].tolist() if i >= 0)
+        assert ids.tolist() == sorted(seen, key=lambda i: -scores[i])[:50]
+    assert np.isfinite(near).all()
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf001):
     documents = read_corpus_table(spark, sf001, "documents")
     docs = documents

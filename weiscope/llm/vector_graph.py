op4_nearest_vectors: score each vector once per query in graph searches

Symptom: Building and searching the vector graphs took 3,793 Python CPU seconds per GB of input, far more than the rest of the query.
Evidence: A profile of one shard of 7,326 vectors showed nearly all of the time in following links: every step scored neighbours that had been seen before, ranked the whole beam again and carried along queries that were finished.
Fix: Score only vectors that are new to a query, rank the beam every eight steps and drop finished queries then. The order in which nodes are visited is unchanged, so graphs and matches are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 404 -> 370 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 11699 -> 7085 s, shuffle 24.46 -> 24.46 GB, spill 27.87 -> 27.32 GB, read 1.63 -> 1.63 GB, longest task 69 -> 52 s, peak JVM execution memory of a task 1846 -> 1846 MB; with hot keys, at 0.6 GB of input CPU 344 -> 275 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -23,6 +23,7 @@ LINKS = 32
 BUILD_BEAM = 64
 SEARCH_BEAM = 160
 _BATCH = 256
+_STEPS = 8
 
 
 class VectorGraph:
@@ -64,12 +65,14 @@ class VectorGraph:
         chosen = np.full((len(ids), LINKS // 2), -1, dtype=np.int64)
         scores = np.full(chosen.shape, -np.inf, dtype=np.float32)
         count, rows = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        chosen_points = np.zeros((*chosen.shape, self.points.shape[1]), dtype=np.float32)
         for at in range(ids.shape[1]):
             candidate = self.points[ids[:, at]]
-            to_chosen = np.einsum("bkd,bd->bk", self.points[chosen], candidate)
+            to_chosen = np.einsum("bkd,bd->bk", chosen_points, candidate)
             nearer = ((to_chosen > near[:, at, None]) & (chosen >= 0)).any(1)
             take = rows[~nearer & (count < chosen.shape[1]) & np.isfinite(near[:, at])]
             chosen[take, count[take]], scores[take, count[take]] = ids[take, at], near[take, at]
+            chosen_points[take, count[take]] = candidate[take]
             count[take] += 1
         return chosen, scores
 
@@ -100,28 +103,38 @@ class VectorGraph:
     def _walk(self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Follow links from the entries, always from the nearest node not yet left, until
         none of the `beam` nearest is open.  All queries take their steps together."""
-        rows = np.arange(len(queries))[:, None]
+        rows = np.arange(len(queries))
         seen = np.zeros((len(queries), len(links) + 1), dtype=bool)
         seen[:, -1] = True  # stands for a missing link
-        seen[rows, entries] = True
-        ids = np.zeros((len(queries), beam), dtype=np.int64)
-        near = np.full(ids.shape, -np.inf, dtype=np.float32)
-        ids[:, : entries.shape[1]] = entries
-        near[:, : entries.shape[1]] = np.einsum("bkd,bd->bk", self.points[entries], queries)
-        is_open = np.isfinite(near)
-        while is_open.any():
-            at = np.where(is_open, near, -np.inf).argmax(1)[:, None]
-            going = np.take_along_axis(is_open, at, 1)
-            np.put_along_axis(is_open, at, False, 1)
-            nodes = np.where(going, links[np.take_along_axis(ids, at, 1)[:, 0]], -1).astype(np.int64)
-            fresh = ~seen[rows, nodes]
-            seen[rows, nodes] = True
-            scores = np.where(fresh, np.einsum("bkd,bd->bk", self.points[nodes], queries), -np.inf)
-            near, ids = np.hstack([near, scores]), np.hstack([ids, nodes])
-            is_open = np.hstack([is_open, fresh])
+        seen[rows[:, None], entries] = True
+        best_ids = np.zeros((len(queries), beam), dtype=np.int64)
+        best_near = np.full(best_ids.shape, -np.inf, dtype=np.float32)
+        best_ids[:, : entries.shape[1]] = entries
+        best_near[:, : entries.shape[1]] = np.einsum("bkd,bd->bk", self.points[entries], queries)
+        kept_open = best_near
+        while len(rows):
+            # The nodes found in the next steps get places behind the nearest ones so far.
+            places = ((0, 0), (0, _STEPS * LINKS))
+            ids = np.pad(best_ids[rows], places)
+            near = np.pad(best_near[rows], places, constant_values=-np.inf)
+            open_near = np.pad(kept_open, places, constant_values=-np.inf)
+            lines = np.arange(len(rows))
+            for place in range(beam, near.shape[1], LINKS):
+                at = open_near.argmax(1)
+                score = open_near[lines, at]
+                open_near[lines, at] = -np.inf
+                going = np.isfinite(score) & (np.count_nonzero(near[:, :place] > score[:, None], axis=1) < beam)
+                nodes = np.where(going[:, None], links[ids[lines, at]], -1)
+                line, link = np.nonzero(~seen[rows[:, None], nodes])
+                fresh, row = nodes[line, link], rows[line]
+                seen[row, fresh] = True
+                ids[line, place + link] = fresh
+                scores = np.einsum("nd,nd->n", self.points[fresh], queries[row])
+                near[line, place + link] = open_near[line, place + link] = scores
             best = np.argpartition(-near, beam - 1, axis=1)[:, :beam]
-            near, ids, is_open = (np.take_along_axis(x, best, 1) for x in (near, ids, is_open))
-        return _best(ids, near, beam)
+            best_ids[rows], best_near[rows] = np.take_along_axis(ids, best, 1), np.take_along_axis(near, best, 1)
+            rows, kept_open = rows[going], np.take_along_axis(open_near, best, 1)[going]
+        return _best(best_ids, best_near, beam)
 
     def search(self, queries: np.ndarray, beam: int = SEARCH_BEAM) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of up to `beam` near vectors for each query, and which are real."""
