@@ -11,7 +11,7 @@ from conftest import duck
 from weiscope.operators import graph
 from weiscope.operators.joins import fits_broadcast
 from weiscope.operators.sequence import running_total, with_session_start
-from weiscope.plans import activity, gas, graphs, jobs
+from weiscope.plans import accounts, activity, gas, graphs, jobs
 
 TX = "from_address string, to_address string, value decimal(38,0), block_number long"
 
@@ -87,6 +87,29 @@ def test_running_totals_and_sessions_do_not_depend_on_ranges(spark):
         assert sessions == dict(zip(times.tolist(), np.maximum.accumulate(starts).tolist()))
 
 
+def test_sessions_are_summed_up_where_their_rows_are(spark):
+    table = spark.createDataFrame([("k", 1, "x"), (None, 2, "x"), ("k", None, "x")], "key string, at long, other string")
+    started = with_session_start(table, "key", "at", 10, 100)
+    summed = started.groupBy("key", "time_range", "session_start", "other").count()
+    shuffles = [d._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for d in (started, summed)]
+    assert shuffles[0] == shuffles[1] > 0
+    assert [tuple(r) for r in started.collect()] == [("k", 1, "x", 1, 0, False)]
+
+
+def test_sessions_with_repeated_rows_and_missing_names(spark):
+    day = 86_400
+    rows = [("a", "x", day - 10), ("a", "x", day - 10), ("a", "y", day + 10), ("a", "x", day + 20), ("a", None, day + 4000)]
+    rows += [("a", "", day + 4001), ("b", "x", None), (None, "x", 5), ("", "x", 2 * day - 1), ("", "x", 2 * day + 1799)]
+    tx = spark.createDataFrame(rows, "from_address string, to_address string, block_timestamp long")
+    got = sorted(tuple(r) for r in accounts.sender_sessions(tx).collect())
+    assert got == [
+        ("", 2 * day - 1, 2 * day - 1, 1, 1),
+        ("", 2 * day + 1799, 2 * day + 1799, 1, 1),
+        ("a", day - 10, day + 20, 4, 2),
+        ("a", day + 4000, day + 4001, 2, 0),
+    ]
+
+
 def test_exact_quantiles_without_reused_exchanges(spark, sf001):
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
