@@ -183,6 +183,26 @@ def test_reach_in_time_moves_numbers_instead_of_addresses(spark, monkeypatch):
         graphs.scam_fund_reach_in_time(spark.createDataFrame([("a", "b", Decimal(1), 1)], TX), sources)
 
 
+def test_triangles_are_only_looked_for_where_money_can_go_round(spark, monkeypatch):
+    kept, keep = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: kept.append(keep(df)) or kept[-1])
+    one_way = [(i, 1, 9) for i in range(10, 40)] + [(1, i, 9) for i in range(40, 70)]
+    links = spark.createDataFrame([(2, 3, 5), (3, 1, 6), (1, 2, 4), (2, 2, 7), *one_way], "src long, dst long, weight long")
+    assert [tuple(r) for r in graph.directed_triangles(links).collect()] == [(1, 2, 3, 4, 5, 6)]
+    assert kept[-1].count() == 3
+
+
+def test_triangles_of_dense_links_match_brute_force(spark):
+    rng = np.random.default_rng(9)
+    weights = {(int(a), int(b)): i for i, (a, b) in enumerate(rng.integers(0, 25, (250, 2)) ** 2 // 25)}
+    found = graph.directed_triangles(spark.createDataFrame([(*k, w) for k, w in weights.items()], "src long, dst long, weight long"))
+    expected = [
+        (a, b, c, weights[a, b], weights[b, c], weights[c, a])
+        for a, b in weights for c in range(25) if a < min(b, c) and b != c and (b, c) in weights and (c, a) in weights
+    ]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected) and len(expected) > 100
+
+
 def test_triangles_move_numbers_instead_of_addresses(spark, monkeypatch):
     monkeypatch.setattr(graphs, "directed_triangles", _stop_and_name_type)
     with pytest.raises(RuntimeError, match="nodes are bigint"):

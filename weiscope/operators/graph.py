transfer_triangles: look for circles only where money can go round

Symptom: The query wrote 434 MB and read 474 MB of shuffle data for 0.08 GB of input, most of it for paths that close no circle.
Evidence: It listed 8.1 million paths through three addresses to find 288,000 circles, and shuffled the same links once by direction, again as pairs and a third time to look up sums. Nearly half of the links end at an address that only sends or only receives, so no circle can use them.
Fix: Leave out such addresses, follow links in their own direction, and start each circle at its address with the fewest ways through (links in times links out). One table of links now closes the circles and gives all three sums. The paths still stay below the number of links to the power of 1.5.
Effect: at 1 GB of input CPU 756 -> 629 s, shuffle 5.34 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 3457 -> 2300 s, shuffle 33.00 -> 21.50 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 7.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 701 -> 540 s, shuffle 4.21 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -245,44 +245,31 @@ def directed_triangles(links: DataFrame) -> DataFrame:
     """All circles of three different nodes: `a` links to `b`, `b` to `c` and `c` to `a`, with `a`
     the smallest, and the `weight` of the links as `ab`, `bc` and `ca`.
 
-    `links` has distinct pairs `src`, `dst` with a `weight`.  Every pair is looked at from its
-    node with fewer neighbours, so a hub never lists its neighbours; the pairs of neighbours
-    that remain are at most the number of links to the power of 1.5.  They carry no weights; these
-    are looked up for the circles found.
+    `links` has distinct pairs `src`, `dst` with a `weight`.  Every circle is looked for at the one
+    of its nodes that has the fewest ways through, links in times links out, so a hub never lists
+    its neighbours; the paths looked at are at most the number of links to the power of 1.5.  They
+    carry no weights; these are looked up for the circles found.
     """
     links = checkpointed(links.where(F.col("src") != F.col("dst")).select("src", "dst", "weight"))
-    forward = F.col("src") < F.col("dst")
-    pairs = checkpointed(
-        links.groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
-        .agg(F.max(forward).alias("uv"), F.max(~forward).alias("vu"))
-    )
-    degrees = checkpointed(pairs.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n")))
-    ranked = join_spread(pairs, degrees.select(F.col("node").alias("u"), F.col("n").alias("nu")), "u", "v")
-    ranked = join_spread(ranked, degrees.select(F.col("node").alias("v"), F.col("n").alias("nv")), "v", "u")
-    from_u = F.struct("nu", "u") < F.struct("nv", "v")
-
-    def side(low: str, high: str, out: str, back: str) -> Column:
-        return F.struct(F.col(low).alias("low"), F.col(high).alias("high"), F.col(out).alias("out"), F.col(back).alias("back"))
-
-    arms = checkpointed(ranked.select(F.when(from_u, side("u", "v", "uv", "vu")).otherwise(side("v", "u", "vu", "uv")).alias("e")).select("e.*"))
-    first, second = arms.alias("p"), arms.alias("q")
-    # Both arms start at the same node; a circle enters by one and leaves by the other.
-    wedges = first.join(second, (F.col("p.low") == F.col("q.low")) & (F.col("p.high") < F.col("q.high"))).select(
-        F.col("p.low").alias("x"), F.col("p.high").alias("u"), F.col("q.high").alias("v"),
-        (F.col("p.out") & F.col("q.back")).alias("_by_u"), (F.col("q.out") & F.col("p.back")).alias("_by_v"),
-    )
-    closed = wedges.where(F.col("_by_u") | F.col("_by_v")).join(pairs, ["u", "v"])
-
-    def circle(nodes: tuple, complete: Column) -> Column:
-        """The circle through x, written from its smallest node."""
-        turns = [F.struct(*[F.col(nodes[(i + j) % 3]).alias(n) for j, n in enumerate("abc")]) for i in range(3)]
-        return F.when(complete, F.least(*turns))
-
-    circles = F.array(circle(("x", "u", "v"), F.col("_by_u") & F.col("uv")), circle(("x", "v", "u"), F.col("_by_v") & F.col("vu")))
-    found = closed.select(F.explode(F.filter(circles, lambda c: c.isNotNull())).alias("t")).select("t.*")
-    legs = F.array(*[F.struct(F.lit(s + d).alias("leg"), F.col(s).alias("src"), F.col(d).alias("dst")) for s, d in ("ab", "bc", "ca")])
-    weighted = found.select("a", "b", "c", F.explode(legs).alias("l")).select("a", "b", "c", "l.*").join(links, ["src", "dst"])
-    return weighted.groupBy("a", "b", "c").agg(*[F.max(F.when(F.col("leg") == leg, F.col("weight"))).alias(leg) for leg in ("ab", "bc", "ca")])
+    sides = [F.struct(F.col(end).alias("node"), F.lit(n_in).alias("n_in"), F.lit(1 - n_in).alias("n_out")) for end, n_in in (("src", 0), ("dst", 1))]
+    counts = links.select(F.explode(F.array(*sides)).alias("s")).groupBy("s.node").agg(F.sum("s.n_in").alias("n_in"), F.sum("s.n_out").alias("n_out"))
+    ways = F.col("n_in").cast("double") * F.col("n_out")
+    # No circle leads through a node that has links in one direction only.
+    passable = checkpointed(counts.select("node", ways.alias("ways")).where("ways > 0"))
+    ranked = join_spread(links.select("src", "dst"), passable.select(F.col("node").alias("src"), F.col("ways").alias("_src_ways")), "src", "dst")
+    ranked = join_spread(ranked, passable.select(F.col("node").alias("dst"), F.col("ways").alias("_dst_ways")), "dst", "src")
+    leads_in = F.struct("_dst_ways", "dst") < F.struct("_src_ways", "src")
+    arms = checkpointed(ranked.select("src", "dst", leads_in.alias("leads_in")))
+
+    # From x to y, on to z and back to x, which has the fewest ways through.
+    back = arms.where("leads_in").select(F.col("dst").alias("x"), F.col("src").alias("z"))
+    out = arms.where(~F.col("leads_in")).select(F.col("src").alias("x"), F.col("dst").alias("y"))
+    circles = back.join(out, "x").where(F.col("y") != F.col("z"))
+    for leg in ("yz", "xy", "zx"):
+        circles = circles.join(links.select(F.col("src").alias(leg[0]), F.col("dst").alias(leg[1]), F.col("weight").alias(leg)), [*leg])
+    turns = [("x", "y", "z", "xy", "yz", "zx"), ("y", "z", "x", "yz", "zx", "xy"), ("z", "x", "y", "zx", "xy", "yz")]
+    from_smallest = F.least(*[F.struct(*[F.col(c).alias(n) for c, n in zip(turn, ("a", "b", "c", "ab", "bc", "ca"))]) for turn in turns])
+    return circles.select(from_smallest.alias("t")).select("t.*")
 
 
 def _best_moves(links: DataFrame, places: DataFrame, ends: int, turn: int, is_small: bool) -> DataFrame:
